@@ -89,11 +89,13 @@ def deduplicate(df: DataFrame, key_cols: Sequence[str], order_col: str, keep: st
     """
     cols = df.columns
     row = F.struct(*[F.col(c) for c in cols])
+    # Ordering by (order column, whole row) makes the pick among ties deterministic.
+    ordered = F.struct(F.col(order_col).alias("__o"), row.alias("__r"))
     grouped = df.groupBy(*key_cols)
     if keep == "first":
-        picked = grouped.agg(F.min_by(row, F.col(order_col)).alias("__r"))
+        picked = grouped.agg(F.min(ordered).alias("__m")).select(F.col("__m.__r").alias("__r"))
     elif keep == "last":
-        picked = grouped.agg(F.max_by(row, F.col(order_col)).alias("__r"))
+        picked = grouped.agg(F.max(ordered).alias("__m")).select(F.col("__m.__r").alias("__r"))
     elif keep == "none":
         picked = grouped.agg(F.count(F.lit(1)).alias("__n"), F.any_value(row).alias("__r")).where("__n = 1")
     else:

@@ -89,7 +89,9 @@ class TreeEnsemble:
             # Only the current tree's open nodes hold weights at any time.
             weight = {int(tree_order[0]): np.ones((n_sets, n))}
             for j in tree_order:
-                w = weight.pop(int(j))
+                w = weight.pop(int(j), None)
+                if w is None:
+                    continue
                 f = self.feature[j]
                 if f < 0:
                     values += w * self.leaf_value[j]
@@ -102,8 +104,8 @@ class TreeEnsemble:
                 share_l = self.cover[l] / c if c > 0 else 0.5
                 share_r = self.cover[r] / c if c > 0 else 0.5
                 follow = in_set[:, f][:, None]
-                weight[l] = w * np.where(follow, go_left[None, :], share_l)
-                weight[r] = w * np.where(follow, ~go_left[None, :], share_r)
+                weight[l] = weight.get(l, 0.0) + w * np.where(follow, go_left[None, :], share_l)
+                weight[r] = weight.get(r, 0.0) + w * np.where(follow, ~go_left[None, :], share_r)
         return values
 
 
@@ -121,44 +123,60 @@ def shapley_from_subsets(values: np.ndarray, m: int) -> np.ndarray:
 
 
 def _flatten(model_row: dict, nodes: pd.DataFrame) -> TreeEnsemble:
+    """Flat arrays of one model's node table.
+
+    Tolerates damaged tables: a node without a split feature is a leaf; a
+    missing leaf value counts as 0; a missing child leads to an extra dead-end
+    leaf worth 0; a missing threshold or default direction sends values right.
+    """
     nodes = nodes.sort_values(["tree_id", "node_id"]).reset_index(drop=True)
     features = list(model_row["features"])
     fidx = {f: i for i, f in enumerate(features)}
     key = {(t, n): i for i, (t, n) in enumerate(zip(nodes.tree_id, nodes.node_id))}
     size = len(nodes)
-    feature = np.full(size, -1, dtype=np.int64)
-    left = np.arange(size)
-    right = np.arange(size)
+    dead = size  # the shared dead-end leaf
+    feature = np.full(size + 1, -1, dtype=np.int64)
+    left = np.arange(size + 1)
+    right = np.arange(size + 1)
+
+    def child(t, c):
+        if c is None or pd.isna(c):
+            return dead
+        return key.get((t, int(c)), dead)
+
     for i, (t, sf, lc, rc) in enumerate(zip(nodes.tree_id, nodes.split_feature, nodes.left_child, nodes.right_child)):
-        if sf is not None and not (isinstance(sf, float) and np.isnan(sf)) and not pd.isna(lc):
-            if sf not in fidx:
-                raise ValueError(f"model {model_row['model_id']} splits on unknown feature {sf!r}")
-            feature[i] = fidx[sf]
-            left[i] = key[(t, int(lc))]
-            right[i] = key[(t, int(rc))]
+        if sf is None or (isinstance(sf, float) and np.isnan(sf)):
+            continue
+        if sf not in fidx:
+            raise ValueError(f"model {model_row['model_id']} splits on unknown feature {sf!r}")
+        feature[i] = fidx[sf]
+        left[i] = child(t, lc)
+        right[i] = child(t, rc)
     tree_ids = sorted(nodes.tree_id.unique())
-    roots = np.array([key[(t, 0)] for t in tree_ids])
+    roots = np.array([key.get((t, 0), dead) for t in tree_ids])
     tree_pos = {t: k for k, t in enumerate(tree_ids)}
-    tree_of = np.array([tree_pos[t] for t in nodes.tree_id])
+    tree_of = np.array([tree_pos[t] for t in nodes.tree_id] + [-1])
     # Breadth-first order per tree gives parents before children; also the depth.
     order, depth = [], 0
     for root in roots:
-        tree_order, level, frontier = [], 0, [root]
+        tree_order, level, frontier, seen = [], 0, [root], set()
         while frontier:
+            frontier = [j for j in frontier if j not in seen or j == dead]
+            seen.update(frontier)
             tree_order.extend(frontier)
             frontier = [c for j in frontier if feature[j] >= 0 for c in (left[j], right[j])]
             if frontier:
                 level += 1
         order.append(np.array(tree_order))
         depth = max(depth, level)
+    threshold = np.append(nodes.threshold.astype("float64").to_numpy(), np.nan)
+    default_left = np.append(nodes.default_left.astype("boolean").fillna(False).to_numpy(dtype=bool), False)
+    leaf_value = np.append(nodes.leaf_value.astype("float64").fillna(0.0).to_numpy(), 0.0)
+    cover = np.append(nodes.cover.astype("float64").fillna(0.0).to_numpy(), 0.0)
     return TreeEnsemble(
         model_id=int(model_row["model_id"]), name=model_row["name"], expm1=bool(model_row["expm1"]),
-        features=features, feature=feature,
-        threshold=nodes.threshold.fillna(0.0).to_numpy(dtype=float),
-        default_left=nodes.default_left.astype("boolean").fillna(False).to_numpy(dtype=bool),
-        left=left, right=right,
-        leaf_value=np.where(feature < 0, nodes.leaf_value.fillna(0.0).to_numpy(dtype=float), 0.0),
-        cover=nodes.cover.fillna(0).to_numpy(dtype=float),
+        features=features, feature=feature, threshold=threshold, default_left=default_left,
+        left=left, right=right, leaf_value=np.where(feature < 0, leaf_value, 0.0), cover=cover,
         roots=roots, depth=depth, tree_of=tree_of, order=order)
 
 

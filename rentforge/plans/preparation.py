@@ -11,6 +11,7 @@ from rentforge.functions.quantiles import approx_quantiles
 from rentforge.operators import cleaning, mapping, quality
 from rentforge.operators.preprocess import category_vocabulary as vocabulary
 from rentforge.plans import common as C
+from rentforge.plans import sql_fragments as Q
 from rentforge.session import scratch_path
 from rentforge.sources import sinks, tables
 
@@ -213,3 +214,155 @@ def _union(parts: list[DataFrame]) -> DataFrame:
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+# ----- DuckDB statements computing the same results, used by the tests -----
+
+
+_MAPPED_NAMES = ["scout_id", "state", "district_path", "district", "postal_code", "living_space", "rooms",
+                 "floor", "year_constructed", "has_kitchen", "has_balcony", "has_garden", "cellar", "condition",
+                 "interior_qual", "heating_type", "firing_types", "base_rent", "service_charge", "total_rent",
+                 "scraped_at", "description"]
+_DOUBLES = {"living_space", "rooms", "base_rent", "service_charge", "total_rent"}
+
+METRO_OFFERS_SQL = f"SELECT * FROM rental_offers WHERE state = '{P.DEFAULT_REGION}'"
+
+DISTRICT_COUNTS_SQL = (f"SELECT district_path, {Q.district_sql('district_path')} AS district, count(*) AS n "
+                       f"FROM rental_offers GROUP BY district_path")
+
+MAPPED_OFFERS_SQL = f"WITH {Q.MAPPED_CTE} SELECT * FROM mapped"
+
+MISSING_SHARES_SQL = f"WITH {Q.MAPPED_CTE} " + " UNION ALL ".join(
+    f"SELECT '{c}' AS column_name, avg(({Q.missing_sql(c) if c in _DOUBLES else c + ' IS NULL'})::DOUBLE) AS null_share, "
+    f"avg(({Q.missing_sql(c) if c in _DOUBLES else c + ' IS NULL'})::DOUBLE) > 0.5 AS flagged FROM mapped"
+    for c in _MAPPED_NAMES)
+
+DUPLICATE_COUNTS_SQL = """
+SELECT 'whole_row' AS key_set, n_rows, n_rows - n_distinct AS duplicates, (n_rows - n_distinct) / n_rows AS share
+FROM (SELECT (SELECT count(*) FROM rental_offers) AS n_rows,
+             (SELECT count(*) FROM (SELECT DISTINCT * FROM rental_offers)) AS n_distinct)
+UNION ALL
+SELECT 'content', n_rows, n_rows - n_distinct, (n_rows - n_distinct) / n_rows
+FROM (SELECT (SELECT count(*) FROM rental_offers) AS n_rows,
+             (SELECT count(*) FROM (SELECT DISTINCT * EXCLUDE (scout_id, scraped_at) FROM rental_offers)) AS n_distinct)
+"""
+
+RANGE_VIOLATION_COUNTS_SQL = f"WITH {Q.MAPPED_CTE} " + " UNION ALL ".join(
+    f"SELECT '{c}' AS column_name, {lo}::DOUBLE AS min_val, {hi}::DOUBLE AS max_val, "
+    f"count_if({c} < {lo}) AS n_below, count_if({c} > {hi}) AS n_above, "
+    f"count_if({c} < {lo}) + count_if({c} > {hi}) AS n_violations FROM mapped"
+    for c, lo, hi in P.VALUE_RANGES)
+
+TARGET_SUMMARY_SQL = f"""WITH {Q.MAPPED_CTE}
+SELECT count(base_rent) AS count, count_if(base_rent IS NULL) AS missing, min(base_rent) AS min,
+       max(base_rent) AS max, avg(base_rent) AS mean, quantile_cont(base_rent, 0.5) AS median,
+       stddev_samp(base_rent) AS std, count_if(base_rent < 0) AS n_negative, count_if(base_rent = 0) AS n_zero
+FROM mapped"""
+
+REQUEST_VERDICTS_SQL = """
+WITH r AS (SELECT * FROM quote_requests QUALIFY row_number() OVER (PARTITION BY request_id) = 1),
+v AS (
+  SELECT request_id, list_filter([
+    CASE WHEN living_space IS NULL OR isnan(living_space) OR living_space < 10 OR living_space > 500
+         THEN 'living_space' END,
+    CASE WHEN rooms IS NULL OR isnan(rooms) OR rooms < 0.5 OR rooms > 20 THEN 'rooms' END,
+    CASE WHEN floor IS NOT NULL AND (floor < 0 OR floor > 50) THEN 'floor' END,
+    CASE WHEN year_constructed IS NOT NULL AND (year_constructed < 1800 OR year_constructed > 2030)
+         THEN 'year_constructed' END], lambda x: x IS NOT NULL) AS reasons
+  FROM r)
+SELECT request_id, len(reasons) = 0 AS accepted, reasons FROM v"""
+
+
+def _fill(c: str, value: str) -> str:
+    return f"CASE WHEN {Q.missing_sql(c)} THEN {value} ELSE {c}::DOUBLE END"
+
+
+_NUM = P.IMPUTE_NUMERIC
+NUMERIC_FILLS_SQL = f"""WITH {Q.MAPPED_CTE},
+med AS (SELECT {', '.join(f'quantile_cont({c}, 0.5) FILTER (WHERE NOT {Q.missing_sql(c)}) AS {c}' for c in _NUM)} FROM mapped),
+mea AS (SELECT {', '.join(f'avg({c}) FILTER (WHERE NOT {Q.missing_sql(c)}) AS {c}' for c in _NUM)} FROM mapped)
+SELECT 'median' AS mode, scout_id, scraped_at, {', '.join(f"{_fill('mapped.' + c, 'med.' + c)} AS {c}" for c in _NUM)}
+FROM mapped, med
+UNION ALL
+SELECT 'mean', scout_id, scraped_at, {', '.join(f"{_fill('mapped.' + c, 'mea.' + c)}" for c in _NUM)}
+FROM mapped, mea
+UNION ALL
+SELECT 'drop', scout_id, scraped_at, {', '.join(f'{c}::DOUBLE' for c in _NUM)}
+FROM mapped WHERE {' AND '.join(f'NOT {Q.missing_sql(c)}' for c in _NUM)}"""
+
+_CAT = P.IMPUTE_CATEGORICAL
+CATEGORY_FILLS_SQL = f"""WITH {Q.MAPPED_CTE},
+modes AS (SELECT {', '.join(f"(SELECT v FROM (SELECT {c} AS v, count(*) AS k FROM mapped WHERE {c} IS NOT NULL GROUP BY 1) ORDER BY k DESC, v LIMIT 1) AS {c}" for c in _CAT)})
+SELECT 'mode' AS mode, scout_id, scraped_at, {', '.join(f'coalesce(mapped.{c}, modes.{c}) AS {c}' for c in _CAT)}
+FROM mapped, modes
+UNION ALL
+SELECT 'unknown', scout_id, scraped_at, {', '.join(f"coalesce({c}, 'unknown')" for c in _CAT)} FROM mapped"""
+
+FIRST_LAST_SINGLE_SCRAPES_SQL = """
+(SELECT 'first' AS mode, * FROM rental_offers
+ QUALIFY row_number() OVER (PARTITION BY scout_id ORDER BY scraped_at) = 1)
+UNION ALL
+(SELECT 'last' AS mode, * FROM rental_offers
+ QUALIFY row_number() OVER (PARTITION BY scout_id ORDER BY scraped_at DESC) = 1)
+UNION ALL
+(SELECT 'none' AS mode, * FROM rental_offers QUALIFY count(*) OVER (PARTITION BY scout_id) = 1)"""
+
+
+def _fence_sql(fences: str) -> str:
+    return f"""WITH {Q.MAPPED_CTE},
+f AS ({fences}),
+outside AS (SELECT count(*) > 0 AS has FROM mapped, f WHERE base_rent < lo OR base_rent > hi)
+SELECT 'cap' AS mode, scout_id, scraped_at,
+       CASE WHEN base_rent < lo THEN lo WHEN base_rent > hi THEN hi ELSE base_rent END AS base_rent,
+       lo AS lower, hi AS upper
+FROM mapped, f
+UNION ALL
+SELECT 'remove', scout_id, scraped_at, base_rent, lo, hi FROM mapped, f, outside
+WHERE NOT has OR (base_rent IS NOT NULL AND base_rent >= lo AND base_rent <= hi)"""
+
+
+IQR_FENCED_RENTS_SQL = _fence_sql(
+    "SELECT q1 - 3 * (q3 - q1) AS lo, q3 + 3 * (q3 - q1) AS hi FROM "
+    "(SELECT quantile_cont(base_rent, 0.25) AS q1, quantile_cont(base_rent, 0.75) AS q3 FROM mapped)")
+
+ZSCORE_FENCED_RENTS_SQL = _fence_sql(
+    "SELECT m - 3 * s AS lo, m + 3 * s AS hi FROM (SELECT avg(base_rent) AS m, stddev_samp(base_rent) AS s FROM mapped)")
+
+AREA_RANGE_SQL = f"""WITH {Q.MAPPED_CTE}
+SELECT 'remove' AS mode, scout_id, scraped_at, living_space FROM mapped
+WHERE living_space >= 10 AND living_space <= 500
+UNION ALL
+SELECT 'cap', scout_id, scraped_at,
+       CASE WHEN living_space < 10 THEN 10.0 WHEN living_space > 500 THEN 500.0 ELSE living_space END FROM mapped
+UNION ALL
+SELECT 'nan', scout_id, scraped_at,
+       CASE WHEN living_space >= 10 AND living_space <= 500 THEN living_space END FROM mapped"""
+
+CLEANED_OFFERS_SQL = f"WITH {Q.MAPPED_CTE},{Q.CLEANED_CTE} SELECT * FROM cleaned"
+
+CLEANING_STEP_COUNTS_SQL = f"""WITH {Q.MAPPED_CTE},{Q.CLEANED_CTE},
+c AS (SELECT
+  count(*) AS t, count_if(step = 1) AS r1, count_if(step = 2) AS r2, count_if(step = 3) AS r3,
+  count_if(step = 4) AS r4,
+  (SELECT count(*) FROM survivors, fences WHERE base_rent < lo OR base_rent > hi) AS r5,
+  (SELECT count(*) FROM capped) - (SELECT count(*) FROM cleaned) AS r6
+  FROM tagged),
+steps AS (
+  SELECT 1 AS step_no, 'missing_target' AS step, t AS rows_before, r1 AS rows_affected FROM c
+  UNION ALL SELECT 2, 'range_base_rent', t - r1, r2 FROM c
+  UNION ALL SELECT 3, 'range_living_space', t - r1 - r2, r3 FROM c
+  UNION ALL SELECT 4, 'range_rooms', t - r1 - r2 - r3, r4 FROM c
+  UNION ALL SELECT 5, 'cap_base_rent', t - r1 - r2 - r3 - r4, r5 FROM c
+  UNION ALL SELECT 6, 'duplicates', t - r1 - r2 - r3 - r4, r6 FROM c)
+SELECT step_no::INT AS step_no, step, rows_before, rows_affected FROM steps WHERE rows_affected > 0"""
+
+OFFER_FEATURES_SQL = f"""WITH {Q.MAPPED_CTE}, f AS ({Q.features_select('mapped')})
+SELECT scout_id, scraped_at, building_age, age_bin, size_bin, log_size, rooms_per_m2, amenity_score FROM f"""
+
+MODELLING_TABLE_SQL = f"WITH {Q.BASE_CTES} SELECT * FROM modelling"
+
+CATEGORY_COUNTS_SQL = f"""WITH {Q.BASE_CTES},
+long AS ({' UNION ALL '.join(f"SELECT '{c}' AS feature, {c}::VARCHAR AS category FROM modelling" for c in P.CATEGORICAL_FEATURES)}),
+counted AS (SELECT feature, category, count(*) AS n FROM long WHERE category IS NOT NULL GROUP BY ALL)
+SELECT feature, category, (row_number() OVER (PARTITION BY feature ORDER BY category))::INT AS position, n
+FROM counted"""

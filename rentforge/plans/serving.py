@@ -18,6 +18,7 @@ from rentforge.operators import intervals as I
 from rentforge.operators.splits import MAX_BROADCAST_GROUPS
 from rentforge.operators.trees import score_ensembles
 from rentforge.plans import common as C
+from rentforge.plans import sql_fragments as Q
 from rentforge.session import scratch_path
 from rentforge.sources import sinks, tables
 
@@ -150,3 +151,104 @@ def unseen_postcode_baseline_errors(spark: SparkSession, base_dir: str, top_k: i
 
 def served_model_name(spark: SparkSession, base_dir: str, model_id: int = P.SERVED_MODEL_ID) -> str:
     return tables.read_tree_models(spark, base_dir).where(F.col("model_id") == model_id).first()["name"]
+
+
+# ----- DuckDB statements computing the same results, used by the tests -----
+
+_SERVED = f"WITH RECURSIVE {Q.BASE_CTES}, {Q.served_ctes('modelling')}, {Q.SPLIT_SCORED_CTES}"
+
+ENSEMBLE_SCORES_SQL = f"""WITH RECURSIVE
+inp AS (SELECT row_number() OVER () AS rid, scout_id, scraped_at, living_space AS f_living_space,
+               no_rooms AS f_rooms, floor::DOUBLE AS f_floor, year_constructed::DOUBLE AS f_year_constructed
+        FROM rental_offers),
+{Q.tree_walk_ctes('inp')}
+SELECT s.model_id, i.scout_id, i.scraped_at, s.raw_sum,
+       CASE WHEN m.expm1 THEN exp(s.raw_sum) - 1 ELSE s.raw_sum END AS estimate
+FROM scores s JOIN inp i ON i.rid = s.rid JOIN tree_models m ON m.model_id = s.model_id"""
+
+SERVED_ACCURACY_SQL = f"{_SERVED} {Q.metrics_select('ev')}"
+
+CONFORMAL_RADIUS_SQL = f"{_SERVED}, {Q.radius_cte('cal')} SELECT n, alpha, level, q FROM radius"
+
+_INTERVALS = f"""{_SERVED}, {Q.radius_cte('cal')},
+iv AS (SELECT ev.*, exp(ln(1 + estimate) - q) - 1 AS interval_low, exp(ln(1 + estimate) + q) - 1 AS interval_high
+       FROM ev, radius)"""
+
+EVALUATION_INTERVALS_SQL = f"{_INTERVALS} SELECT scout_id, scraped_at, actual, estimate, interval_low, interval_high FROM iv"
+
+INTERVAL_COVERAGE_SQL = f"""{_INTERVALS},
+seg AS (SELECT 'ALL' AS segment, * FROM iv UNION ALL SELECT district AS segment, * FROM iv WHERE district IS NOT NULL)
+SELECT segment, count(*) AS n, avg((interval_low <= actual AND actual <= interval_high)::DOUBLE) AS coverage,
+       quantile_cont(interval_high - interval_low, 0.5) AS median_width
+FROM seg GROUP BY segment"""
+
+def r2(x: str) -> str:
+    """Half-up rounding to cents of the shortest decimal form of a double, as Spark's ``round``."""
+    return f"round(({x})::DOUBLE::VARCHAR::DECIMAL(38, 17), 2)::DOUBLE"
+
+
+BATCH_SCORES_SQL = f"""WITH RECURSIVE {Q.BASE_CTES}, {Q.served_ctes('modelling')}, {Q.SPLIT_SCORED_CTES},
+{Q.radius_cte('cal')},
+inp2 AS (SELECT row_number() OVER () AS rid, scout_id, scraped_at, living_space, living_space AS f_living_space,
+                rooms AS f_rooms, floor::DOUBLE AS f_floor, year_constructed::DOUBLE AS f_year_constructed
+         FROM mapped),
+roots2 AS (SELECT DISTINCT model_id, tree_id FROM tree_nodes WHERE model_id = {P.SERVED_MODEL_ID}),
+walk2(rid, model_id, tree_id, node_id) AS (
+  SELECT i.rid, r.model_id, r.tree_id, 0 FROM inp2 i CROSS JOIN roots2 r
+  UNION ALL
+  SELECT w.rid, w.model_id, w.tree_id,
+    CASE WHEN v IS NULL OR isnan(v) THEN (CASE WHEN n.default_left THEN n.left_child ELSE n.right_child END)
+         WHEN v <= n.threshold THEN n.left_child ELSE n.right_child END
+  FROM walk2 w
+  JOIN tree_nodes n ON n.model_id = w.model_id AND n.tree_id = w.tree_id AND n.node_id = w.node_id
+  JOIN (SELECT rid, f_living_space, f_rooms, f_floor, f_year_constructed FROM inp2) i ON i.rid = w.rid,
+  LATERAL (SELECT CASE n.split_feature WHEN 'living_space' THEN i.f_living_space WHEN 'rooms' THEN i.f_rooms
+                  WHEN 'floor' THEN i.f_floor WHEN 'year_constructed' THEN i.f_year_constructed END AS v)
+  WHERE n.split_feature IS NOT NULL),
+est AS (
+  SELECT w.rid, exp(sum(n.leaf_value)) - 1 AS e FROM walk2 w
+  JOIN tree_nodes n ON n.model_id = w.model_id AND n.tree_id = w.tree_id AND n.node_id = w.node_id
+  WHERE n.split_feature IS NULL GROUP BY w.rid)
+SELECT i.scout_id, i.scraped_at, {r2('e')} AS predicted_rent,
+       {r2('exp(ln(1 + e) - q) - 1')} AS interval_low, {r2('exp(ln(1 + e) + q) - 1')} AS interval_high,
+       CASE WHEN i.living_space > 0 THEN {r2(r2('e') + ' / i.living_space')} END AS price_per_m2,
+       (SELECT name FROM tree_models WHERE model_id = {P.SERVED_MODEL_ID}) AS model_name
+FROM inp2 i JOIN est ON est.rid = i.rid, radius"""
+
+DISTRICT_ERRORS_SQL = f"{_SERVED} {Q.segments_select('ev', 'district')}"
+
+RESIDUAL_MOMENTS_SQL = f"""{_SERVED}
+SELECT count(*) AS n, avg(actual - estimate) AS mean, stddev_pop(actual - estimate) AS std,
+       min(actual - estimate) AS min, max(actual - estimate) AS max,
+       quantile_cont(actual - estimate, 0.25) AS q25, quantile_cont(actual - estimate, 0.5) AS q50,
+       quantile_cont(actual - estimate, 0.75) AS q75,
+       skewness(actual - estimate) AS skewness, kurtosis(actual - estimate) AS kurtosis
+FROM ev"""
+
+LARGEST_ERRORS_SQL = f"""{_SERVED}
+SELECT (row_number() OVER (ORDER BY abs(actual - estimate) DESC, scout_id, scraped_at))::INT AS rank,
+       scout_id, scraped_at, actual, estimate, abs(actual - estimate) AS abs_error, living_space, rooms
+FROM ev ORDER BY abs(actual - estimate) DESC, scout_id, scraped_at LIMIT 10"""
+
+BANDED_ERRORS_SQL = f"""{_SERVED},
+top AS (SELECT district FROM ev WHERE district IS NOT NULL GROUP BY district ORDER BY count(*) DESC, district LIMIT 10),
+long AS (
+  SELECT 'price' AS kind, {Q.bins_sql('actual', P.PRICE_EDGES, P.PRICE_LABELS)} AS seg, actual, estimate FROM ev
+  UNION ALL
+  SELECT 'area', {Q.bins_sql('living_space', P.AREA_EDGES, P.AREA_LABELS)}, actual, estimate FROM ev
+  UNION ALL
+  SELECT 'district', district, actual, estimate FROM ev WHERE district IN (SELECT district FROM top))
+{Q.segments_select('long', 'seg', 'kind')}"""
+
+UNSEEN_POSTCODE_ERRORS_SQL = f"""WITH {Q.BASE_CTES},
+codes AS (SELECT postal_code, row_number() OVER (ORDER BY postal_code) AS pos
+          FROM (SELECT DISTINCT postal_code FROM modelling WHERE postal_code IS NOT NULL)),
+held AS (SELECT postal_code FROM codes WHERE (pos - 1) % 5 = 0),
+labelled AS (SELECT m.*, postal_code IN (SELECT postal_code FROM held) AND postal_code IS NOT NULL AS is_test
+             FROM modelling m),
+base AS (SELECT quantile_cont(base_rent, 0.5) AS b FROM labelled WHERE NOT is_test),
+test AS (SELECT l.*, base_rent AS actual, b AS estimate FROM labelled l, base WHERE is_test AND district IS NOT NULL),
+top AS (SELECT district FROM test GROUP BY district ORDER BY count(*) DESC, district LIMIT 10),
+seg AS ({Q.segments_select('(SELECT * FROM test WHERE district IN (SELECT district FROM top))', 'district')})
+SELECT segment AS district, n, mean_actual, mae, median_ae, mean_error, std_error, (SELECT b FROM base) AS baseline
+FROM seg"""
