@@ -51,24 +51,29 @@ class TreeEnsemble:
 
     def leaves(self, X: np.ndarray) -> np.ndarray:
         """Flat leaf index reached by each row in each tree, shape ``(n, n_trees)``."""
+        return np.stack([self._walk(X, r) for r in self.roots], axis=1) if len(X) else \
+            np.zeros((0, self.n_trees), dtype=np.int64)
+
+    def _walk(self, X: np.ndarray, root: int) -> np.ndarray:
+        # Leaves point to themselves, so rows that reached one simply stay.
         n = X.shape[0]
-        node = np.broadcast_to(self.roots, (n, self.n_trees)).copy()
-        rows = np.arange(n)[:, None]
+        node = np.full(n, root, dtype=np.int64)
+        rows = np.arange(n)
         for _ in range(self.depth):
             f = self.feature[node]
-            is_split = f >= 0
-            if not is_split.any():
+            if not (f >= 0).any():
                 break
             x = X[rows, np.maximum(f, 0)]
-            missing = np.isnan(x)
             with np.errstate(invalid="ignore"):
-                go_left = np.where(missing, self.default_left[node], x <= self.threshold[node])
-            nxt = np.where(go_left, self.left[node], self.right[node])
-            node = np.where(is_split, nxt, node)
+                go_left = np.where(np.isnan(x), self.default_left[node], x <= self.threshold[node])
+            node = np.where(go_left, self.left[node], self.right[node])
         return node
 
     def raw_sum(self, X: np.ndarray) -> np.ndarray:
-        return self.leaf_value[self.leaves(X)].sum(axis=1)
+        total = np.zeros(X.shape[0])
+        for r in self.roots:
+            total += self.leaf_value[self._walk(X, r)]
+        return total
 
     def estimate(self, X: np.ndarray) -> np.ndarray:
         raw = self.raw_sum(X)
@@ -212,6 +217,18 @@ def load_ensembles_from_dir(spark: SparkSession, base_dir: str, model_ids: Seque
     return load_ensembles(read_tree_models(spark, base_dir), read_tree_nodes(spark, base_dir), model_ids)
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a frame over at least the cluster's default parallelism before a CPU-heavy kernel.
+
+    Large inputs already have many partitions and pass unchanged; a small
+    input held in one file would otherwise run the kernel in a single task.
+    """
+    target = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < target:
+        return df.repartition(target)
+    return df
+
+
 def feature_matrix(pdf: pd.DataFrame, columns: Sequence[str]) -> np.ndarray:
     """Float matrix of the given columns; null becomes NaN (missing)."""
     return np.column_stack([pd.to_numeric(pdf[c], errors="coerce").astype("float64").to_numpy()
@@ -266,16 +283,18 @@ def tree_shap(df: DataFrame, ensemble: TreeEnsemble, id_cols: Sequence[str],
     """Path-dependent Shapley contribution of every feature for every row.
 
     Output: ``id_cols``, ``feature``, ``contribution``, ``expected_value``
-    (``v`` of the empty set) and ``estimate`` (the model's raw-scale sum).
+    (``v`` of the empty set), ``raw_sum`` (the model's raw-scale sum) and
+    ``rank`` (1 = largest absolute contribution of the row, ties by name).
     """
     spark = df.sparkSession
     feature_cols = feature_cols or {f: f for f in ensemble.features}
     sources = [feature_cols.get(f, f) for f in ensemble.features]
-    inp = df.select(*list(dict.fromkeys(list(id_cols) + sources)))
+    inp = spread(df.select(*list(dict.fromkeys(list(id_cols) + sources))))
     in_fields = {f.name: f for f in inp.schema.fields}
     schema = T.StructType([in_fields[c] for c in id_cols] + [
         T.StructField("feature", T.StringType()), T.StructField("contribution", T.DoubleType()),
-        T.StructField("expected_value", T.DoubleType()), T.StructField("raw_sum", T.DoubleType())])
+        T.StructField("expected_value", T.DoubleType()), T.StructField("raw_sum", T.DoubleType()),
+        T.StructField("rank", T.IntegerType())])
     shared = spark.sparkContext.broadcast(ensemble)
     names = list(ensemble.features)
     ids = list(id_cols)
@@ -290,17 +309,32 @@ def tree_shap(df: DataFrame, ensemble: TreeEnsemble, id_cols: Sequence[str],
             v = ens.subset_values(X)
             phi = shapley_from_subsets(v, m)
             full = v[(1 << m) - 1]
-            for i, name in enumerate(names):
+            # Rank 1 is the largest absolute contribution; ties by feature name.
+            order = sorted(range(m), key=lambda i: names[i])
+            keys = np.stack([-np.abs(phi[i]) for i in order], axis=1)
+            ranks = np.empty((phi.shape[1], m), dtype=np.int32)
+            ranks[np.arange(phi.shape[1])[:, None], np.argsort(keys, axis=1, kind="stable")] = np.arange(1, m + 1)
+            for pos, i in enumerate(order):
                 out = pdf[ids].copy()
-                out["feature"] = name
+                out["feature"] = names[i]
                 out["contribution"] = phi[i]
                 out["expected_value"] = v[0]
                 out["raw_sum"] = full
+                out["rank"] = ranks[:, pos]
                 yield out
 
     return inp.mapInPandas(kernel, schema)
 
 
+def _distinct_rows(a: np.ndarray):
+    """Distinct rows of a float matrix (NaN equal to NaN) and the index of each row's copy."""
+    if a.shape[1] == 0:
+        return a[:1], np.zeros(a.shape[0], dtype=np.int64)
+    view = np.ascontiguousarray(a).view(np.dtype((np.void, a.dtype.itemsize * a.shape[1]))).ravel()
+    _, first, inverse = np.unique(view, return_index=True, return_inverse=True)
+    return a[first], inverse.ravel()
+
+
 def background_shapley(df: DataFrame, predict, background: np.ndarray, feature_cols: Sequence[str],
                        id_cols: Sequence[str]) -> DataFrame:
     """Exact Shapley values of any model against a fixed background sample.
@@ -308,11 +342,11 @@ def background_shapley(df: DataFrame, predict, background: np.ndarray, feature_c
     ``v(S)`` is the mean model output over background rows with the features
     outside ``S`` replaced by the background's values. ``predict`` maps a float
     matrix (columns in ``feature_cols`` order, NaN = missing) to outputs and is
-    treated as a black box; identical composite inputs are scored once.
+    treated as a black box; each distinct composite input is scored once.
     Output: ``id_cols``, ``feature``, ``contribution``, ``base_value``, ``value``.
     """
     spark = df.sparkSession
-    inp = df.select(*list(dict.fromkeys(list(id_cols) + list(feature_cols))))
+    inp = spread(df.select(*list(dict.fromkeys(list(id_cols) + list(feature_cols)))))
     in_fields = {f.name: f for f in inp.schema.fields}
     schema = T.StructType([in_fields[c] for c in id_cols] + [
         T.StructField("feature", T.StringType()), T.StructField("contribution", T.DoubleType()),
@@ -333,13 +367,17 @@ def background_shapley(df: DataFrame, predict, background: np.ndarray, feature_c
             values[0] = base
             values[(1 << m) - 1] = f(X)
             for s in range(1, (1 << m) - 1):
-                mask = np.array([(s >> j) & 1 for j in range(m)], dtype=bool)
-                comp = np.where(mask[None, None, :], X[:, None, :], B[None, :, :]).reshape(n * nb, m)
-                # Distinct composites only: coalitions of few features repeat a lot.
-                view = np.ascontiguousarray(comp).view(np.dtype((np.void, comp.dtype.itemsize * m)))
-                _, first, inverse = np.unique(view, return_index=True, return_inverse=True)
-                outs = f(comp[first])[inverse.ravel()]
-                values[s] = outs.reshape(n, nb).mean(axis=1)
+                inside = [j for j in range(m) if (s >> j) & 1]
+                outside = [j for j in range(m) if not (s >> j) & 1]
+                # Score each distinct pair (row values on S, background values off S) once.
+                xs, x_inv = _distinct_rows(X[:, inside])
+                bs, b_inv = _distinct_rows(B[:, outside])
+                b_weight = np.bincount(b_inv, minlength=len(bs)) / nb
+                comp = np.empty((len(xs) * len(bs), m))
+                comp[:, inside] = np.repeat(xs, len(bs), axis=0)
+                comp[:, outside] = np.tile(bs, (len(xs), 1))
+                outs = f(comp).reshape(len(xs), len(bs)) @ b_weight
+                values[s] = outs[x_inv]
             phi = shapley_from_subsets(values, m)
             for i, name in enumerate(names):
                 out = pdf[ids].copy()
@@ -350,3 +388,73 @@ def background_shapley(df: DataFrame, predict, background: np.ndarray, feature_c
                 yield out
 
     return inp.mapInPandas(kernel, schema)
+
+
+def sampled_shapley(df: DataFrame, predict, background: np.ndarray, feature_names: Sequence[str],
+                    vector_col: str, id_cols: Sequence[str], seed: int = 42, chunk: int = 256) -> DataFrame:
+    """Permutation-sampled Shapley values over many encoded features.
+
+    For every background row ``b`` one random order of the features where the
+    row and ``b`` differ is walked, switching features from ``b``'s value to
+    the row's; each switch credits the change of the model output to that
+    feature (Strumbelj and Kononenko, 2014). Features equal in both rows get
+    nothing, which keeps sparse one-hot vectors cheap. Averaged over all
+    background rows, contributions plus ``base_value`` (the mean output over
+    the background) equal the row's output exactly.
+
+    ``vector_col`` holds the encoded vector as ``array<double>``. Output:
+    ``id_cols``, ``feature``, ``contribution`` (non-zero ones only),
+    ``base_value`` and ``value``.
+    """
+    spark = df.sparkSession
+    inp = spread(df.select(*id_cols, vector_col))
+    in_fields = {f.name: f for f in inp.schema.fields}
+    schema = T.StructType([in_fields[c] for c in id_cols] + [
+        T.StructField("feature", T.StringType()), T.StructField("contribution", T.DoubleType()),
+        T.StructField("base_value", T.DoubleType()), T.StructField("value", T.DoubleType())])
+    shared = spark.sparkContext.broadcast((predict, np.asarray(background, dtype=float), list(feature_names)))
+    ids = list(id_cols)
+
+    def kernel(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        f, B, names = shared.value
+        base = float(np.mean(f(B)))
+        for pdf in batches:
+            if pdf.empty:
+                continue
+            for start in range(0, len(pdf), chunk):
+                part = pdf.iloc[start:start + chunk]
+                X = np.stack([np.asarray(v, dtype=float) for v in part[vector_col]])
+                n, d = X.shape
+                phi = np.zeros((n, d))
+                # Seed per chunk from the row ids so the result does not depend on partitioning.
+                key = int(pd.util.hash_pandas_object(part[ids], index=False).sum() % (2 ** 32))
+                rng = np.random.default_rng([seed, key])
+                for b in B:
+                    diff = X != b[None, :]
+                    width = int(diff.sum(axis=1).max()) if n else 0
+                    if width == 0:
+                        continue
+                    noise = rng.random((n, d))
+                    order = np.argsort(np.where(diff, noise, 2.0), axis=1)[:, :width]
+                    valid = np.take_along_axis(diff, order, axis=1)
+                    z = np.broadcast_to(b, (n, d)).copy()
+                    prev = f(z)
+                    rows = np.arange(n)
+                    for k in range(width):
+                        cols = order[:, k]
+                        ok = valid[:, k]
+                        z[rows[ok], cols[ok]] = X[rows[ok], cols[ok]]
+                        cur = f(z)
+                        np.add.at(phi, (rows[ok], cols[ok]), (cur - prev)[ok])
+                        prev = cur
+                phi /= len(B)
+                value = f(X)
+                r, c = np.nonzero(phi)
+                out = part[ids].iloc[r].reset_index(drop=True)
+                out["feature"] = [names[j] for j in c]
+                out["contribution"] = phi[r, c]
+                out["base_value"] = base
+                out["value"] = value[r]
+                yield out
+
+    return inp.mapInPandas(kernel, schema)
