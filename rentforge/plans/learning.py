@@ -14,6 +14,8 @@ from rentforge.operators.models import (ModelSpec, boosted_trees_spec, fit_bundl
                                         random_forest_spec)
 from rentforge.operators.preprocess import fit_preprocessor, infer_feature_roles
 from rentforge.plans import common as C
+from rentforge.plans import monitoring as _M
+from rentforge.plans import sql_fragments as Q
 
 IDS = list(P.IDENTITY)
 
@@ -176,3 +178,103 @@ def boosted_trees(spark: SparkSession, base_dir: str) -> DataFrame:
 def boosted_trees_depth6(spark: SparkSession, base_dir: str) -> DataFrame:
     """Gradient-boosted trees of depth 6, 100 trees, learning rate 0.1."""
     return _temporal_job(spark, base_dir, boosted_trees_spec(depth=6))
+
+
+# ----- DuckDB statements computing the same results, used by the tests -----
+
+_HOLDOUT_CTES = """
+holdout AS (SELECT DISTINCT district FROM modelling WHERE district IS NOT NULL ORDER BY district LIMIT 3),
+region_split AS (
+  SELECT *, CASE WHEN district IN (SELECT district FROM holdout) THEN 'test' ELSE 'train' END AS split
+  FROM modelling)"""
+
+_TEMPORAL_CTES = """
+cut AS (SELECT make_timestamp(floor(quantile_cont(epoch_us(scraped_at), 0.8))::BIGINT)::TIMESTAMPTZ AS cutoff
+        FROM modelling WHERE scraped_at IS NOT NULL),
+temporal_split AS (
+  SELECT m.*, CASE WHEN m.scraped_at >= cut.cutoff THEN 'test' ELSE 'train' END AS split, cut.cutoff
+  FROM modelling m, cut)"""
+
+REGION_HOLDOUT_SQL = f"WITH {Q.BASE_CTES}, {_HOLDOUT_CTES} SELECT scout_id, scraped_at, district, split FROM region_split"
+
+TEMPORAL_SPLIT_SQL = f"WITH {Q.BASE_CTES}, {_TEMPORAL_CTES} SELECT scout_id, scraped_at, split, cutoff FROM temporal_split"
+
+
+def _baseline_sql(split: str, fitted: str, back: str = "v") -> str:
+    """Metrics of a constant prediction fitted on the train rows of ``split``."""
+    return f"""
+fit AS (SELECT {fitted} AS v FROM {split} WHERE split = 'train'),
+scored AS (SELECT base_rent AS actual, {back} AS estimate FROM {split}, fit WHERE split = 'test')"""
+
+
+def _baseline_statement(fitted: str, back: str = "v") -> str:
+    return (f"WITH {Q.BASE_CTES}, {_TEMPORAL_CTES}, {_baseline_sql('temporal_split', fitted, back)} "
+            f"SELECT (SELECT count(*) FROM temporal_split WHERE split = 'train') AS n_train, n AS n_test, "
+            f"(SELECT {back} FROM fit) AS fitted_value, mae, rmse, r2, median_ae, pct_within_50, pct_within_100, "
+            f"pct_within_200 FROM ({Q.metrics_select('scored')})")
+
+
+MEAN_BASELINE_SQL = _baseline_statement("avg(base_rent)")
+MEDIAN_BASELINE_SQL = _baseline_statement("quantile_cont(base_rent, 0.5)")
+LOG_MEAN_BASELINE_SQL = _baseline_statement("avg(ln(1 + base_rent))", "exp(v) - 1")
+
+SPLIT_BASELINES_SQL = f"""WITH {Q.BASE_CTES}, {_TEMPORAL_CTES}, {_HOLDOUT_CTES},
+both_splits AS (
+  SELECT 'temporal' AS split_name, split, base_rent FROM temporal_split
+  UNION ALL SELECT 'region', split, base_rent FROM region_split),
+fits AS (
+  SELECT split_name, avg(base_rent) AS mean_v, quantile_cont(base_rent, 0.5) AS median_v
+  FROM both_splits WHERE split = 'train' GROUP BY split_name),
+scored AS (
+  SELECT 'mean' AS model, b.split_name, base_rent AS actual, f.mean_v AS estimate
+  FROM both_splits b JOIN fits f USING (split_name) WHERE split = 'test'
+  UNION ALL
+  SELECT 'median', b.split_name, base_rent, f.median_v
+  FROM both_splits b JOIN fits f USING (split_name) WHERE split = 'test')
+SELECT model, split_name AS split, n AS n_test, mae, rmse, r2, median_ae, pct_within_50, pct_within_100,
+       pct_within_200
+FROM ({Q.metrics_select('scored', 'model, split_name')})"""
+
+_CATS = P.CATEGORICAL_FEATURES
+_NUMS = P.NUMERIC_FEATURES
+
+_VOCAB_CTES = f"""
+cat_values AS ({' UNION ALL '.join(f"SELECT DISTINCT '{c}' AS feature, coalesce({c}::VARCHAR, 'unknown') AS category FROM modelling" for c in _CATS)}),
+cat_ranked AS (SELECT feature, category, row_number() OVER (PARTITION BY feature ORDER BY category) AS k FROM cat_values),
+feature_order AS (SELECT * FROM (VALUES {', '.join(f"('{c}', {i})" for i, c in enumerate(_CATS))}) t(feature, fo)),
+slots AS (
+  SELECT feature, category, {len(_NUMS)} - 1 + row_number() OVER (ORDER BY fo, category) AS position
+  FROM cat_ranked JOIN feature_order USING (feature) WHERE k > 1)"""
+
+FEATURE_SLOT_NAMES_SQL = f"""WITH {Q.BASE_CTES}, {_VOCAB_CTES}
+SELECT * FROM (VALUES {', '.join(f"({i}, 'num__{f}')" for i, f in enumerate(_NUMS))}) t(position, name)
+UNION ALL
+SELECT position::INT, 'cat__' || feature || '_' || category FROM slots"""
+
+_SCALING_CTES = f"""
+fit_long AS ({' UNION ALL '.join(f"SELECT '{f}' AS feature, {f}::DOUBLE AS v FROM modelling" for f in _NUMS)}),
+med AS (SELECT feature, quantile_cont(v, 0.5) FILTER (WHERE v IS NOT NULL AND NOT isnan(v)) AS m FROM fit_long GROUP BY feature),
+scale AS (
+  SELECT feature, any_value(m) AS m, avg(coalesce(v, m)) AS mu,
+         CASE WHEN stddev_pop(coalesce(v, m)) = 0 THEN 1.0 ELSE stddev_pop(coalesce(v, m)) END AS sd
+  FROM fit_long JOIN med USING (feature) GROUP BY feature),
+req AS ({Q.features_select('accepted')}),
+req_long AS ({' UNION ALL '.join(f"SELECT request_id, '{f}' AS feature, {i} AS position, {f}::DOUBLE AS v FROM req" for i, f in enumerate(_NUMS))}),
+scaled AS (
+  SELECT request_id, feature, position,
+         (CASE WHEN v IS NULL OR isnan(v) THEN s.m ELSE v END - s.mu) / s.sd AS value
+  FROM req_long JOIN scale s USING (feature))"""
+
+_ONE_HOT_CTES = f"""
+req_cats AS ({' UNION ALL '.join(f"SELECT request_id, '{c}' AS feature, coalesce({c}::VARCHAR, 'unknown') AS category FROM req" for c in _CATS)}),
+hot AS (SELECT request_id, feature, category, position FROM req_cats JOIN slots USING (feature, category))"""
+
+SCALED_REQUEST_NUMERICS_SQL = (f"WITH {Q.BASE_CTES}, {_M.ACCEPTED_CTES}, {_SCALING_CTES} "
+                               f"SELECT request_id, feature, value FROM scaled")
+
+REQUEST_SLOTS_SQL = (f"WITH {Q.BASE_CTES}, {_M.ACCEPTED_CTES}, {_VOCAB_CTES}, {_SCALING_CTES}, {_ONE_HOT_CTES} "
+                     f"SELECT request_id, feature, 'cat__' || feature || '_' || category AS slot FROM hot")
+
+REQUEST_VECTORS_SQL = (f"WITH {Q.BASE_CTES}, {_M.ACCEPTED_CTES}, {_VOCAB_CTES}, {_SCALING_CTES}, {_ONE_HOT_CTES} "
+                       f"SELECT request_id, position::INT AS position, value FROM scaled "
+                       f"UNION ALL SELECT request_id, position::INT, 1.0 FROM hot")

@@ -61,7 +61,7 @@ psi AS (
 SELECT feature, n_expected, n_actual, psi{status} FROM psi"""
 
 
-_ACCEPTED = """
+ACCEPTED_CTES = """
 acc_raw AS (SELECT * FROM quote_requests QUALIFY row_number() OVER (PARTITION BY request_id) = 1),
 accepted AS (
   SELECT * FROM acc_raw
@@ -70,7 +70,7 @@ accepted AS (
     AND NOT (floor IS NOT NULL AND (floor < 0 OR floor > 50))
     AND NOT (year_constructed IS NOT NULL AND (year_constructed < 1800 OR year_constructed > 2030)))"""
 
-REQUEST_DRIFT_SQL = f"WITH {Q.BASE_CTES}, {_ACCEPTED}, {psi_sql('modelling', 'accepted', P.DRIFT_FEATURES, True)}"
+REQUEST_DRIFT_SQL = f"WITH {Q.BASE_CTES}, {ACCEPTED_CTES}, {psi_sql('modelling', 'accepted', P.DRIFT_FEATURES, True)}"
 
 SNAPSHOT_DRIFT_SQL = (
     f"WITH {Q.BASE_CTES}, "

@@ -27,6 +27,8 @@ from rentforge.session import scratch_path
 from rentforge.sources.tables import REQUESTS_SCHEMA
 
 RETRY_DELAY = "1 day"
+# JSON logs keep timestamps to the microsecond (Spark's default keeps milliseconds).
+JSON_TIME = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 WEEK = ("7 days", "7 days", "4 days")  # epoch + 4 days is a Monday
 
 LOG_SCHEMA = T.StructType(list(REQUESTS_SCHEMA.fields) + [
@@ -78,9 +80,10 @@ def serve_requests(stream: DataFrame, ensemble: TreeEnsemble, radius, log_path:
     def handle(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
         accepted = batch.where("accepted").drop("accepted", "reasons")
-        scored_requests(accepted, ensemble, radius).write.mode("overwrite").json(f"{log_path}/batch_id={batch_id}")
-        (batch.where(~F.col("accepted")).drop("accepted")
-         .write.mode("overwrite").json(f"{quarantine_path}/batch_id={batch_id}"))
+        (scored_requests(accepted, ensemble, radius).write.mode("overwrite")
+         .option("timestampFormat", JSON_TIME).json(f"{log_path}/batch_id={batch_id}"))
+        (batch.where(~F.col("accepted")).drop("accepted").write.mode("overwrite")
+         .option("timestampFormat", JSON_TIME).json(f"{quarantine_path}/batch_id={batch_id}"))
         batch.unpersist()
 
     return _run(checked.writeStream.foreachBatch(handle), checkpoint, available_now)
@@ -88,7 +91,7 @@ def serve_requests(stream: DataFrame, ensemble: TreeEnsemble, radius, log_path:
 
 def read_log(spark: SparkSession, log_path: str) -> DataFrame:
     """The prediction log as a table (one row per logged request)."""
-    return spark.read.schema(LOG_SCHEMA).json(log_path)
+    return spark.read.schema(LOG_SCHEMA).option("timestampFormat", JSON_TIME).json(log_path)
 
 
 def serve_quotes_stream(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -168,3 +171,42 @@ def weekly_request_drift(spark: SparkSession, base_dir: str, out_dir: str | None
                                 f"{out_dir}/checkpoint")
     query.awaitTermination()
     return latest_batch(spark, f"{out_dir}/psi")
+
+
+# ----- DuckDB statement for the final served log, used by the tests -----
+
+def _served_log_sql() -> str:
+    from rentforge.plans import monitoring
+    from rentforge.plans import sql_fragments as Q
+
+    rounded = "round(({x})::DOUBLE::VARCHAR::DECIMAL(38, 17), 2)::DOUBLE"
+    return f"""WITH RECURSIVE {Q.BASE_CTES}, {Q.served_ctes('modelling')}, {Q.SPLIT_SCORED_CTES},
+{Q.radius_cte('cal')}, {monitoring.ACCEPTED_CTES},
+rq AS (SELECT row_number() OVER () AS rid, *, living_space AS f_living_space, rooms AS f_rooms,
+              floor::DOUBLE AS f_floor, year_constructed::DOUBLE AS f_year_constructed FROM accepted),
+rroots AS (SELECT DISTINCT model_id, tree_id FROM tree_nodes WHERE model_id = {P.SERVED_MODEL_ID}),
+rwalk(rid, model_id, tree_id, node_id) AS (
+  SELECT i.rid, r.model_id, r.tree_id, 0 FROM rq i CROSS JOIN rroots r
+  UNION ALL
+  SELECT w.rid, w.model_id, w.tree_id,
+    CASE WHEN v IS NULL OR isnan(v) THEN (CASE WHEN n.default_left THEN n.left_child ELSE n.right_child END)
+         WHEN v <= n.threshold THEN n.left_child ELSE n.right_child END
+  FROM rwalk w
+  JOIN tree_nodes n ON n.model_id = w.model_id AND n.tree_id = w.tree_id AND n.node_id = w.node_id
+  JOIN (SELECT rid, f_living_space, f_rooms, f_floor, f_year_constructed FROM rq) i ON i.rid = w.rid,
+  LATERAL (SELECT CASE n.split_feature WHEN 'living_space' THEN i.f_living_space WHEN 'rooms' THEN i.f_rooms
+                  WHEN 'floor' THEN i.f_floor WHEN 'year_constructed' THEN i.f_year_constructed END AS v)
+  WHERE n.split_feature IS NOT NULL),
+rest AS (
+  SELECT w.rid, exp(sum(n.leaf_value)) - 1 AS e FROM rwalk w
+  JOIN tree_nodes n ON n.model_id = w.model_id AND n.tree_id = w.tree_id AND n.node_id = w.node_id
+  WHERE n.split_feature IS NULL GROUP BY w.rid)
+SELECT request_id, ts, living_space, rooms, floor, year_constructed, postal_code, district,
+       {rounded.format(x='e')} AS predicted_rent,
+       {rounded.format(x='exp(ln(1 + e) - q) - 1')} AS interval_low,
+       {rounded.format(x='exp(ln(1 + e) + q) - 1')} AS interval_high,
+       (SELECT name FROM tree_models WHERE model_id = {P.SERVED_MODEL_ID}) AS model_name
+FROM rq JOIN rest USING (rid), radius"""
+
+
+SERVED_LOG_SQL = _served_log_sql()
