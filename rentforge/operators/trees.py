@@ -17,6 +17,7 @@ from math import factorial
 
 import numpy as np
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -351,11 +352,11 @@ def background_shapley(df: DataFrame, predict, background: np.ndarray, feature_c
     schema = T.StructType([in_fields[c] for c in id_cols] + [
         T.StructField("feature", T.StringType()), T.StructField("contribution", T.DoubleType()),
         T.StructField("base_value", T.DoubleType()), T.StructField("value", T.DoubleType())])
-    shared = spark.sparkContext.broadcast((predict, np.asarray(background, dtype=float)))
+    shared = spark.sparkContext.broadcast(cloudpickle.dumps((predict, np.asarray(background, dtype=float))))
     names, ids = list(feature_cols), list(id_cols)
 
     def kernel(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        f, B = shared.value
+        f, B = cloudpickle.loads(shared.value)
         m, nb = len(names), B.shape[0]
         base = float(np.mean(f(B))) if nb else float("nan")
         for pdf in batches:
@@ -412,11 +413,12 @@ def sampled_shapley(df: DataFrame, predict, background: np.ndarray, feature_name
     schema = T.StructType([in_fields[c] for c in id_cols] + [
         T.StructField("feature", T.StringType()), T.StructField("contribution", T.DoubleType()),
         T.StructField("base_value", T.DoubleType()), T.StructField("value", T.DoubleType())])
-    shared = spark.sparkContext.broadcast((predict, np.asarray(background, dtype=float), list(feature_names)))
+    shared = spark.sparkContext.broadcast(
+        cloudpickle.dumps((predict, np.asarray(background, dtype=float), list(feature_names))))
     ids = list(id_cols)
 
     def kernel(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        f, B, names = shared.value
+        f, B, names = cloudpickle.loads(shared.value)
         base = float(np.mean(f(B)))
         for pdf in batches:
             if pdf.empty:

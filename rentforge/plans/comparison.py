@@ -298,14 +298,25 @@ def export_tree_nodes(spark: SparkSession, bundle: PipelineModel, model_id: int,
     names = F.array(*[F.lit(n) for n in slot_names])
     nd = F.col("nodeData")
     is_split = nd["leftChild"] >= 0
+    split = nd["split"]
+    # One-hot slots are binary categorical features for MLlib: a split lists the
+    # categories going left. Category 0 left is "x <= 0.5"; category 1 left is
+    # the same threshold with the children swapped.
+    cats = split["leftCategoriesOrThreshold"]
+    is_cat = split["numCategories"] > 0
+    one_left = is_cat & F.array_contains(cats, 1.0)
+    zero_left = is_cat & F.array_contains(cats, 0.0)
+    threshold = (F.when(one_left & zero_left, F.lit(float("inf"))).when(is_cat, F.lit(0.5))
+                 .otherwise(cats[0]))
+    swap = one_left & ~zero_left
     return data.select(
         F.lit(model_id).cast("long").alias("model_id"), F.col("treeID").cast("int").alias("tree_id"),
         nd["id"].cast("int").alias("node_id"),
-        F.when(is_split, F.element_at(names, nd["split"]["featureIndex"] + 1)).alias("split_feature"),
-        F.when(is_split, nd["split"]["leftCategoriesOrThreshold"][0]).alias("threshold"),
+        F.when(is_split, F.element_at(names, split["featureIndex"] + 1)).alias("split_feature"),
+        F.when(is_split, threshold).alias("threshold"),
         F.when(is_split, F.lit(False)).alias("default_left"),
-        F.when(is_split, nd["leftChild"]).cast("int").alias("left_child"),
-        F.when(is_split, nd["rightChild"]).cast("int").alias("right_child"),
+        F.when(is_split, F.when(swap, nd["rightChild"]).otherwise(nd["leftChild"])).cast("int").alias("left_child"),
+        F.when(is_split, F.when(swap, nd["leftChild"]).otherwise(nd["rightChild"])).cast("int").alias("right_child"),
         F.when(~is_split, nd["prediction"] * wmap[F.col("treeID")]).alias("leaf_value"),
         nd["rawCount"].cast("long").alias("cover"))
 
