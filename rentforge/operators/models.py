@@ -39,7 +39,7 @@ class ModelSpec:
 def random_forest_spec(**overrides) -> ModelSpec:
     """100 bootstrap trees, depth up to 20, at least 4 rows per leaf, all features per split."""
     params = dict(numTrees=100, maxDepth=20, minInstancesPerNode=4, featureSubsetStrategy="all",
-                  subsamplingRate=1.0, bootstrap=True, maxBins=128, seed=P.SEED)
+                  subsamplingRate=1.0, bootstrap=True, maxBins=32, seed=P.SEED)
     params.update(overrides)
     return ModelSpec("random_forest", params)
 
@@ -56,7 +56,7 @@ def boosted_trees_spec(depth: int = 5, trees: int = 100, learning_rate: float =
     params = dict(maxIter=trees, stepSize=learning_rate / 2.0, maxDepth=depth,
                   minInstancesPerNode=min_rows_per_leaf, subsamplingRate=row_sample,
                   featureSubsetStrategy=str(column_sample) if column_sample < 1.0 else "all",
-                  maxBins=128, seed=P.SEED, lossType="squared")
+                  maxBins=32, seed=P.SEED, lossType="squared")
     params.update(overrides)
     return ModelSpec("boosted_trees", params, log_target=log_target)
 

@@ -45,6 +45,7 @@ class TreeEnsemble:
     depth: int                # longest root-to-leaf path
     tree_of: np.ndarray       # tree position of every node
     order: list               # per tree, its nodes in parent-before-child order
+    compiled: object = None   # lookup tables of the trees small enough to tabulate
 
     @property
     def n_trees(self) -> int:
@@ -71,9 +72,13 @@ class TreeEnsemble:
         return node
 
     def raw_sum(self, X: np.ndarray) -> np.ndarray:
-        total = np.zeros(X.shape[0])
-        for r in self.roots:
-            total += self.leaf_value[self._walk(X, r)]
+        """Sum of reached leaves; tabulated trees by lookup, the rest by walking."""
+        if self.compiled is None:
+            self.compiled = compile_trees(self)
+        comp = self.compiled
+        total = comp.raw_sum(X) if comp.trees.size else np.zeros(X.shape[0])
+        for k in comp.walked:
+            total += self.leaf_value[self._walk(X, self.roots[k])]
         return total
 
     def estimate(self, X: np.ndarray) -> np.ndarray:
@@ -115,6 +120,94 @@ class TreeEnsemble:
         return values
 
 
+# Trees whose lookup table would exceed this many cells are walked instead.
+MAX_TABLE_CELLS = 1 << 16
+
+
+@dataclass
+class CompiledTrees:
+    """Trees as lookup tables over per-feature threshold bins.
+
+    A value's bin is the number of the model's thresholds below it (NaN has a
+    bin of its own), found once per feature with a binary search. Each tree maps
+    those bins to its own coarser bins, combines them into a cell and reads the
+    leaf value of that cell. This replaces a level-by-level walk with a few
+    large gathers.
+    """
+
+    thresholds: list      # per feature, sorted distinct thresholds
+    maps: list            # per feature, (trees, len(thresholds) + 2) local bins
+    strides: list         # per feature, (trees,) cell strides
+    offsets: np.ndarray   # start of each tree's table in ``values``
+    values: np.ndarray
+    trees: np.ndarray     # tree positions held as tables
+    walked: np.ndarray    # tree positions left to walking
+
+    def raw_sum(self, X: np.ndarray, chunk_cells: int = 4_000_000) -> np.ndarray:
+        n = X.shape[0]
+        bins = []
+        for f, u in enumerate(self.thresholds):
+            x = X[:, f]
+            b = np.searchsorted(u, x, side="left")
+            b[np.isnan(x)] = len(u) + 1
+            bins.append(b)
+        total = np.zeros(n)
+        step = max(1, chunk_cells // max(1, len(self.trees)))
+        for start in range(0, n, step):
+            sl = slice(start, start + step)
+            cell = np.zeros((len(self.trees), min(step, n - start)), dtype=np.int64)
+            for f in range(len(self.thresholds)):
+                cell += self.maps[f][:, bins[f][sl]] * self.strides[f][:, None]
+            total[sl] = self.values[self.offsets[:, None] + cell].sum(axis=0)
+        return total
+
+
+def compile_trees(ens: "TreeEnsemble", max_cells: int = MAX_TABLE_CELLS) -> CompiledTrees:
+    m = len(ens.features)
+    per_tree = []
+    for k, nodes in enumerate(ens.order):
+        splits = [j for j in nodes if ens.feature[j] >= 0]
+        local = {}
+        ok = True
+        for j in splits:
+            t = ens.threshold[j]
+            if not np.isfinite(t):
+                ok = False
+                break
+            local.setdefault(int(ens.feature[j]), set()).add(float(t))
+        sizes = [len(local[f]) + 2 if f in local else 1 for f in range(m)]
+        cells = int(np.prod(sizes))
+        per_tree.append((k, ok and cells <= max_cells, {f: sorted(v) for f, v in local.items()}, sizes))
+    tab = [t for t in per_tree if t[1]]
+    walked = np.array([t[0] for t in per_tree if not t[1]], dtype=np.int64)
+    uniq = [np.array(sorted({v for t in tab for v in t[2].get(f, [])}), dtype=float) for f in range(m)]
+    maps = [np.zeros((len(tab), len(uniq[f]) + 2), dtype=np.int64) for f in range(m)]
+    strides = [np.zeros(len(tab), dtype=np.int64) for _ in range(m)]
+    offsets, values, pos = np.zeros(len(tab), dtype=np.int64), [], 0
+    for i, (k, _, local, sizes) in enumerate(tab):
+        reps = []
+        stride = 1
+        for f in reversed(range(m)):
+            strides[f][i] = stride
+            stride *= sizes[f]
+        for f in range(m):
+            if f in local:
+                idx = np.searchsorted(uniq[f], np.array(local[f]))
+                maps[f][i, :len(uniq[f]) + 1] = np.searchsorted(idx, np.arange(len(uniq[f]) + 1), side="left")
+                maps[f][i, len(uniq[f]) + 1] = len(local[f]) + 1
+                reps.append(np.array(local[f] + [np.inf, np.nan]))
+            else:
+                reps.append(np.array([0.0]))
+        grid = np.stack([g.ravel() for g in np.meshgrid(*reps, indexing="ij")], axis=1)
+        leaves = ens._walk(grid, ens.roots[k])
+        offsets[i] = pos
+        values.append(ens.leaf_value[leaves])
+        pos += len(leaves)
+    return CompiledTrees(uniq, maps, strides, offsets,
+                         np.concatenate(values) if values else np.zeros(0),
+                         np.array([t[0] for t in tab], dtype=np.int64), walked)
+
+
 def shapley_from_subsets(values: np.ndarray, m: int) -> np.ndarray:
     """Exact Shapley values of ``m`` players from ``v(S)`` for all subsets, shape ``(m, n)``."""
     phi = np.zeros((m, values.shape[1]))
@@ -197,15 +290,17 @@ def load_ensembles(models: DataFrame, nodes: DataFrame, model_ids: Sequence[int]
         ids = [int(m) for m in model_ids]
         models = models.where(F.col("model_id").isin(ids))
         nodes = nodes.where(F.col("model_id").isin(ids))
-    nodes = nodes.dropDuplicates(["model_id", "tree_id", "node_id"])
     n_nodes = nodes.count()
     if n_nodes > max_nodes:
         raise ValueError(f"{n_nodes} tree nodes exceed the broadcast bound of {max_nodes}")
-    node_pdf = nodes.toPandas()
+    # Rows repeating a (model, tree, node) key are copies; the table is bounded, so drop them here.
+    node_pdf = nodes.toPandas().drop_duplicates(["model_id", "tree_id", "node_id"])
     out = {}
     for row in models.collect():
         part = node_pdf[node_pdf.model_id == row["model_id"]]
-        out[int(row["model_id"])] = _flatten(row.asDict(), part)
+        ens = _flatten(row.asDict(), part)
+        ens.compiled = compile_trees(ens)
+        out[int(row["model_id"])] = ens
     if model_ids is not None:
         missing = set(int(m) for m in model_ids) - set(out)
         if missing:
@@ -224,6 +319,8 @@ def spread(df: DataFrame) -> DataFrame:
     Large inputs already have many partitions and pass unchanged; a small
     input held in one file would otherwise run the kernel in a single task.
     """
+    if df.isStreaming:
+        return df
     target = df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() < target:
         return df.repartition(target)
@@ -255,7 +352,7 @@ def score_ensembles(df: DataFrame, ensembles: dict[int, TreeEnsemble],
         if e.features != first.features:
             raise ValueError("ensembles scored together must share their feature list")
     needed = list(dict.fromkeys(keep + sources))
-    inp = df.select(*needed)
+    inp = spread(df.select(*needed))
     in_fields = {f.name: f for f in inp.schema.fields}
     out_fields = ([T.StructField("model_id", T.LongType())] if with_model_id else []) + \
         [in_fields[c] for c in keep] + \

@@ -56,6 +56,12 @@ def modelling_rows(spark: SparkSession, base_dir: str, region: str = P.DEFAULT_R
     return _MATERIALISED[key]
 
 
+def remember_modelling_rows(spark: SparkSession, base_dir: str, table: DataFrame,
+                            region: str = P.DEFAULT_REGION) -> None:
+    """Use an already written modelling table for later jobs of this session."""
+    _MATERIALISED[_key(spark, "modelling", base_dir, region)] = table
+
+
 def accepted_requests(spark: SparkSession, base_dir: str) -> DataFrame:
     return quality.accepted_requests(tables.read_requests(spark, base_dir))
 

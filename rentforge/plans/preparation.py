@@ -171,7 +171,9 @@ def prepare_modelling_table(spark: SparkSession, base_dir: str, out_dir: str | N
     sinks.write_table(table, f"{out_dir}/modelling_table")
     sinks.write_table(report, f"{out_dir}/validation_report")
     sinks.write_table(audit, f"{out_dir}/cleaning_audit")
-    return spark.read.parquet(f"{out_dir}/modelling_table")
+    written = spark.read.parquet(f"{out_dir}/modelling_table")
+    C.remember_modelling_rows(spark, base_dir, written)
+    return written
 
 
 def category_vocabulary(spark: SparkSession, base_dir: str) -> DataFrame:
