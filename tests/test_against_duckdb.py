@@ -2,7 +2,7 @@
 
 import pytest
 
-from rentforge.plans import learning, monitoring, preparation, serving
+from rentforge.plans import learning, market, monitoring, preparation, serving
 from rentforge.streaming import jobs as streaming
 from rentforge.testing import compare, duckdb_connection
 
@@ -50,6 +50,8 @@ CASES = {
     "impute_and_scale": (learning.impute_and_scale, learning.SCALED_REQUEST_NUMERICS_SQL),
     "one_hot_encode": (learning.one_hot_encode, learning.REQUEST_SLOTS_SQL),
     "feature_vector": (learning.feature_vector, learning.REQUEST_VECTORS_SQL),
+    "district_rent_index": (market.district_rent_index, market.DISTRICT_RENT_INDEX_SQL),
+    "repost_detection": (market.repost_detection, market.REPOSTS_SQL),
 }
 
 
