@@ -109,10 +109,31 @@ def served_scores(spark: SparkSession, base_dir: str, rows: DataFrame,
     return scored.withColumn("actual", F.col(P.TARGET))
 
 
+def _scored_part(spark: SparkSession, base_dir: str, part: str) -> DataFrame:
+    # Reports read the scored rows several times (moments, quantile brackets),
+    # so the Python scoring kernel runs once and its output is kept.
+    key = _key(spark, "scored", base_dir, part)
+    if key not in _MATERIALISED:
+        rows = evaluation_rows(spark, base_dir) if part == "evaluation" else calibration_rows(spark, base_dir)
+        _MATERIALISED[key] = served_scores(spark, base_dir, rows).persist()
+    return _MATERIALISED[key]
+
+
+def evaluation_scores(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Evaluation rows with ``actual`` and the served model's ``estimate``."""
+    return _scored_part(spark, base_dir, "evaluation")
+
+
+def calibration_scores(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Calibration rows with ``actual`` and the served model's ``estimate``."""
+    return _scored_part(spark, base_dir, "calibration")
+
+
 def served_radius(spark: SparkSession, base_dir: str, model_id: int = P.SERVED_MODEL_ID):
     """Conformal radius of the served model learnt on the calibration rows."""
     key = _key(spark, "radius", base_dir, model_id)
     if key not in _RADII:
-        scored = served_scores(spark, base_dir, calibration_rows(spark, base_dir), model_id)
+        scored = (calibration_scores(spark, base_dir) if model_id == P.SERVED_MODEL_ID
+                  else served_scores(spark, base_dir, calibration_rows(spark, base_dir), model_id))
         _RADII[key] = calibrate(scored)
     return _RADII[key]

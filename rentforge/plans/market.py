@@ -54,6 +54,23 @@ def repost_detection(spark: SparkSession, base_dir: str) -> DataFrame:
     return ranked.where("__rn > 1").select("scout_id", "original_scout_id", "district_path", "first_seen", "n_ids")
 
 
+def listing_lifetime(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per offer id: first and last scrape, number of scrapes and the asking-rent change between them.
+
+    Among rows of one id scraped at the same time, the smallest non-null rent
+    counts. One aggregation, combined on the map side before the shuffle.
+    """
+    offers = C.offers(spark, base_dir)
+    rent = F.col(P.TARGET)
+    tie = F.coalesce(rent, F.lit(float("inf")))
+    agg = offers.groupBy("scout_id").agg(
+        F.min("scraped_at").alias("first_seen"), F.max("scraped_at").alias("last_seen"),
+        F.countDistinct("scraped_at").alias("n_scrapes"),
+        F.min_by(rent, F.struct(F.col("scraped_at"), tie)).alias("first_rent"),
+        F.max_by(rent, F.struct(F.col("scraped_at"), -tie)).alias("last_rent"))
+    return agg.withColumn("rent_change", F.col("last_rent") - F.col("first_rent"))
+
+
 # ----- DuckDB statements computing the same results, used by the tests -----
 
 DISTRICT_RENT_INDEX_SQL = f"""WITH {Q.MAPPED_CTE},{Q.CLEANED_CTE},
@@ -77,3 +94,12 @@ ranked AS (
          count(*) OVER (PARTITION BY {_CONTENT}) AS n_ids
   FROM ids)
 SELECT scout_id, original_scout_id, district_path, first_seen, n_ids FROM ranked WHERE rn > 1"""
+
+LISTING_LIFETIMES_SQL = """
+SELECT scout_id, min(scraped_at) AS first_seen, max(scraped_at) AS last_seen,
+       count(DISTINCT scraped_at) AS n_scrapes,
+       first(base_rent ORDER BY scraped_at, base_rent NULLS LAST) AS first_rent,
+       first(base_rent ORDER BY scraped_at DESC, base_rent NULLS LAST) AS last_rent,
+       first(base_rent ORDER BY scraped_at DESC, base_rent NULLS LAST)
+         - first(base_rent ORDER BY scraped_at, base_rent NULLS LAST) AS rent_change
+FROM rental_offers GROUP BY scout_id"""

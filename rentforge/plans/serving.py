@@ -33,7 +33,7 @@ def tree_ensemble_score(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def _evaluation_scores(spark, base_dir):
-    return C.served_scores(spark, base_dir, C.evaluation_rows(spark, base_dir))
+    return C.evaluation_scores(spark, base_dir)
 
 
 def regression_metrics(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -48,7 +48,7 @@ def conformal_calibrate(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def approx_interval_radius(spark: SparkSession, base_dir: str, accuracy: int = 10000) -> DataFrame:
     """Conformal radius from a one-pass approximate quantile of the calibration scores."""
-    scored = C.served_scores(spark, base_dir, C.calibration_rows(spark, base_dir))
+    scored = C.calibration_scores(spark, base_dir)
     return I.radius_rows(I.calibrate(scored, approximate=True, accuracy=accuracy), spark)
 
 

@@ -52,6 +52,7 @@ CASES = {
     "feature_vector": (learning.feature_vector, learning.REQUEST_VECTORS_SQL),
     "district_rent_index": (market.district_rent_index, market.DISTRICT_RENT_INDEX_SQL),
     "repost_detection": (market.repost_detection, market.REPOSTS_SQL),
+    "listing_lifetime": (market.listing_lifetime, market.LISTING_LIFETIMES_SQL),
 }
 
 
