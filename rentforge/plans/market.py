@@ -71,6 +71,36 @@ def listing_lifetime(spark: SparkSession, base_dir: str) -> DataFrame:
     return agg.withColumn("rent_change", F.col("last_rent") - F.col("first_rent"))
 
 
+def district_supply(spark: SparkSession, base_dir: str) -> DataFrame:
+    """New, continuing and withdrawn metro offers per district between consecutive snapshots.
+
+    A snapshot is the UTC day of a scrape; snapshots are numbered over the whole
+    table. An id is new in a snapshot when it was not seen in the previous one,
+    continuing when it was, and withdrawn in a snapshot when it was seen in the
+    previous one but not in this (counted under its previous district). The
+    window runs per id, so each partition holds one offer's few scrapes.
+    """
+    mapped = C.mapped_offers(spark, base_dir)
+    seen = mapped.select("scout_id", "district", F.to_date("scraped_at").alias("snapshot")) \
+        .groupBy("scout_id", "snapshot").agg(F.min("district").alias("district"))
+    snaps = seen.select("snapshot").distinct().withColumn("k", F.row_number().over(Window.orderBy("snapshot")))
+    ids = seen.join(F.broadcast(snaps), "snapshot")
+    w = Window.partitionBy("scout_id").orderBy("k")
+    flagged = ids.withColumns({"prev_k": F.lag("k").over(w), "next_k": F.lead("k").over(w)})
+    present = flagged.groupBy("district", "k").agg(
+        F.count(F.lit(1)).alias("n_offers"),
+        F.count_if(F.col("prev_k").isNull() | (F.col("prev_k") != F.col("k") - 1)).alias("n_new"),
+        F.count_if(F.col("prev_k") == F.col("k") - 1).alias("n_continuing"))
+    last_k = snaps.agg(F.max("k")).first()[0] or 0
+    gone = (flagged.where((F.col("k") < last_k) & (F.col("next_k").isNull() | (F.col("next_k") != F.col("k") + 1)))
+            .groupBy("district", (F.col("k") + 1).alias("k")).agg(F.count(F.lit(1)).alias("n_withdrawn")))
+    both = present.join(gone, ["district", "k"], "full_outer").join(F.broadcast(snaps), "k")
+    return both.where(F.col("district").isNotNull()).select(
+        "district", "snapshot", F.coalesce("n_offers", F.lit(0)).alias("n_offers"),
+        F.coalesce("n_new", F.lit(0)).alias("n_new"), F.coalesce("n_continuing", F.lit(0)).alias("n_continuing"),
+        F.coalesce("n_withdrawn", F.lit(0)).alias("n_withdrawn"))
+
+
 # ----- DuckDB statements computing the same results, used by the tests -----
 
 DISTRICT_RENT_INDEX_SQL = f"""WITH {Q.MAPPED_CTE},{Q.CLEANED_CTE},
@@ -103,3 +133,22 @@ SELECT scout_id, min(scraped_at) AS first_seen, max(scraped_at) AS last_seen,
        first(base_rent ORDER BY scraped_at DESC, base_rent NULLS LAST)
          - first(base_rent ORDER BY scraped_at, base_rent NULLS LAST) AS rent_change
 FROM rental_offers GROUP BY scout_id"""
+
+DISTRICT_SUPPLY_SQL = f"""WITH {Q.MAPPED_CTE},
+seen AS (SELECT scout_id, (scraped_at AT TIME ZONE 'UTC')::DATE AS snapshot, min(district) AS district
+         FROM mapped GROUP BY ALL),
+snaps AS (SELECT snapshot, row_number() OVER (ORDER BY snapshot) AS k FROM (SELECT DISTINCT snapshot FROM seen)),
+ids AS (SELECT seen.*, k FROM seen JOIN snaps USING (snapshot)),
+flagged AS (SELECT *, lag(k) OVER (PARTITION BY scout_id ORDER BY k) AS prev_k,
+                   lead(k) OVER (PARTITION BY scout_id ORDER BY k) AS next_k FROM ids),
+present AS (SELECT district, k, count(*) AS n_offers,
+                   count_if(prev_k IS NULL OR prev_k <> k - 1) AS n_new, count_if(prev_k = k - 1) AS n_continuing
+            FROM flagged GROUP BY ALL),
+gone AS (SELECT district, k + 1 AS k, count(*) AS n_withdrawn FROM flagged
+         WHERE k < (SELECT max(k) FROM snaps) AND (next_k IS NULL OR next_k <> k + 1) GROUP BY ALL),
+both_sides AS (SELECT coalesce(p.district, g.district) AS district, coalesce(p.k, g.k) AS k,
+                      coalesce(n_offers, 0) AS n_offers, coalesce(n_new, 0) AS n_new,
+                      coalesce(n_continuing, 0) AS n_continuing, coalesce(n_withdrawn, 0) AS n_withdrawn
+               FROM present p FULL OUTER JOIN gone g ON p.district = g.district AND p.k = g.k)
+SELECT district, snapshot, n_offers, n_new, n_continuing, n_withdrawn
+FROM both_sides JOIN snaps USING (k) WHERE district IS NOT NULL"""

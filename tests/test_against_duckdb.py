@@ -53,6 +53,7 @@ CASES = {
     "district_rent_index": (market.district_rent_index, market.DISTRICT_RENT_INDEX_SQL),
     "repost_detection": (market.repost_detection, market.REPOSTS_SQL),
     "listing_lifetime": (market.listing_lifetime, market.LISTING_LIFETIMES_SQL),
+    "district_supply": (market.district_supply, market.DISTRICT_SUPPLY_SQL),
 }
 
 
