@@ -61,7 +61,7 @@ def engineer_features(df: DataFrame, create_age: bool = True, create_size: bool
                       create_amenities: bool = True, year_col: str = "year_constructed",
                       size_col: str = "living_space", rooms_col: str = "rooms",
                       amenity_cols: Sequence[str] | None = None,
-                      reference_year: int = P.REFERENCE_YEAR) -> DataFrame:
+                      base_year: int = P.AGE_BASE_YEAR) -> DataFrame:
     """Add building age, size bins, log size, room density and an amenity count.
 
     Each group of features is skipped when its input column is absent.
@@ -70,7 +70,7 @@ def engineer_features(df: DataFrame, create_age: bool = True, create_size: bool
     """
     new = {}
     if create_age and year_col in df.columns:
-        age = X.clip(F.lit(float(reference_year)) - F.col(year_col).cast("double"), *P.AGE_CLIP)
+        age = X.clip(F.lit(float(base_year)) - F.col(year_col).cast("double"), *P.AGE_CLIP)
         new["building_age"] = age
         new["age_bin"] = X.right_closed_bins(age, P.AGE_EDGES, P.AGE_LABELS)
     if create_size and size_col in df.columns:

@@ -41,8 +41,8 @@ IMPUTE_NUMERIC = ["living_space", "rooms", "floor", "year_constructed", "base_re
 IMPUTE_CATEGORICAL = ["postal_code", "district", "condition", "interior_qual",
                       "heating_type", "firing_types"]
 
-# Feature engineering: reference year, age bins and size bins (right-closed).
-REFERENCE_YEAR = 2026
+# Feature engineering: the year ages are measured from, age bins and size bins (right-closed).
+AGE_BASE_YEAR = 2026
 AGE_CLIP = (0.0, 200.0)
 AGE_EDGES = [0, 5, 20, 50, 100, 200]
 AGE_LABELS = ["very_new", "new", "medium", "old", "very_old"]
