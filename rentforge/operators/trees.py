@@ -162,8 +162,17 @@ class CompiledTrees:
         return total
 
 
-def compile_trees(ens: "TreeEnsemble", max_cells: int = MAX_TABLE_CELLS) -> CompiledTrees:
+# Models with more inputs than this are walked: one gather per input and tree would cost more.
+MAX_TABLE_FEATURES = 16
+
+
+def compile_trees(ens: "TreeEnsemble", max_cells: int = MAX_TABLE_CELLS,
+                  max_features: int = MAX_TABLE_FEATURES) -> CompiledTrees:
     m = len(ens.features)
+    if m > max_features:
+        empty = np.zeros(0, dtype=np.int64)
+        return CompiledTrees([np.zeros(0)] * m, [np.zeros((0, 2), dtype=np.int64)] * m,
+                             [empty] * m, empty, np.zeros(0), empty, np.arange(len(ens.roots)))
     per_tree = []
     for k, nodes in enumerate(ens.order):
         splits = [j for j in nodes if ens.feature[j] >= 0]
@@ -198,7 +207,12 @@ def compile_trees(ens: "TreeEnsemble", max_cells: int = MAX_TABLE_CELLS) -> Comp
                 reps.append(np.array(local[f] + [np.inf, np.nan]))
             else:
                 reps.append(np.array([0.0]))
-        grid = np.stack([g.ravel() for g in np.meshgrid(*reps, indexing="ij")], axis=1)
+        used = [f for f in range(m) if f in local]
+        grid = np.zeros((int(np.prod(sizes)), m))
+        if used:
+            mesh = np.meshgrid(*[reps[f] for f in used], indexing="ij")
+            for f, g in zip(used, mesh):
+                grid[:, f] = g.ravel()
         leaves = ens._walk(grid, ens.roots[k])
         offsets[i] = pos
         values.append(ens.leaf_value[leaves])

@@ -170,3 +170,12 @@ def test_global_importance_ranks_all_four_features(spark, sf001):
     out = explaining.global_importance(spark, sf001).orderBy("rank").collect()
     assert [r["rank"] for r in out] == [1, 2, 3, 4]
     assert all(a["importance"] >= b["importance"] for a, b in zip(out, out[1:]))
+
+
+def test_encoded_slot_contributions_add_up(spark, sf0001):
+    out = explaining.shap_encoded_features(spark, sf0001, n_background=10).toPandas()
+    per_row = out.groupby(["scout_id", "scraped_at"]).agg(
+        c=("contribution", "sum"), b=("base_value", "first"), v=("value", "first"))
+    assert len(per_row) > 0
+    assert np.allclose(per_row.c + per_row.b, per_row.v, rtol=1e-9, atol=1e-6)
+    assert out.feature.str.startswith(("num__", "cat__")).all()
