@@ -118,18 +118,31 @@ def validation_report(df: DataFrame, target: str = P.TARGET, missing_threshold:
 
     Flags columns with too many missing values, whole-row duplicates and a
     target with negative or zero values; the last row says whether the table
-    is valid. Each check is one aggregation; only the report reaches the driver.
+    is valid. Missing shares and the target statistics share one aggregation;
+    the exact median and the duplicate count are the only other passes. Only
+    the report reaches the driver.
     """
+    has_target = target in df.columns
+    aggs = [F.avg(_missing(df, c).cast("double")).alias(f"__miss_{i}") for i, c in enumerate(df.columns)]
+    if has_target:
+        y = F.col(target).cast("double")
+        aggs += [F.count(y).alias("count"), F.count_if(y.isNull()).cast("long").alias("missing"),
+                 F.min(y).alias("min"), F.max(y).alias("max"), F.avg(y).alias("mean"),
+                 F.stddev_samp(y).alias("std"), F.count_if(y < 0).cast("long").alias("n_negative"),
+                 F.count_if(y == 0).cast("long").alias("n_zero")]
+    stats = df.agg(*aggs).first().asDict()
     rows = []
-    for r in missing_profile(df, missing_threshold).where("flagged").collect():
-        rows.append(("missing_share", r["column_name"], float(r["null_share"]), True))
+    for i, c in enumerate(df.columns):
+        share = stats[f"__miss_{i}"] or 0.0
+        if share > missing_threshold:
+            rows.append(("missing_share", c, float(share), True))
     dup = duplicate_rows(df).first()
     dups = int(dup["duplicates"]) if dup else 0
     rows.append(("duplicates", None, float(dups), dups > 0))
-    if target in df.columns:
-        prof = target_profile(df, target).first().asDict()
+    if has_target:
+        stats["median"] = exact_median(df, target)
         for stat in TARGET_STATS:
-            value = prof[stat]
+            value = stats[stat]
             issue = stat in ("n_negative", "n_zero") and (value or 0) > 0
             rows.append((f"target_{stat}", target, None if value is None else float(value), issue))
     else:

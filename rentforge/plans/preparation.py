@@ -162,7 +162,9 @@ def prepare_modelling_table(spark: SparkSession, base_dir: str, out_dir: str | N
     checkpoint folder) and returns the table as read back.
     """
     out_dir = out_dir or scratch_path(spark, "modelling")
-    mapped = C.mapped_offers(spark, base_dir)
+    # The checks, the audit and the cleaning each pass over the metro rows;
+    # keep them (memory, spilling to disk) for the length of the job.
+    mapped = C.mapped_offers(spark, base_dir).persist()
     report = quality.validation_report(mapped, P.TARGET)
     cleaned, audit = cleaning.cleaning_recipe(mapped, with_audit=True)
     feats = mapping.engineer_features(cleaned)
@@ -171,6 +173,7 @@ def prepare_modelling_table(spark: SparkSession, base_dir: str, out_dir: str | N
     sinks.write_table(table, f"{out_dir}/modelling_table")
     sinks.write_table(report, f"{out_dir}/validation_report")
     sinks.write_table(audit, f"{out_dir}/cleaning_audit")
+    mapped.unpersist()
     written = spark.read.parquet(f"{out_dir}/modelling_table")
     C.remember_modelling_rows(spark, base_dir, written)
     return written
@@ -368,3 +371,21 @@ long AS ({' UNION ALL '.join(f"SELECT '{c}' AS feature, {c}::VARCHAR AS category
 counted AS (SELECT feature, category, count(*) AS n FROM long WHERE category IS NOT NULL GROUP BY ALL)
 SELECT feature, category, (row_number() OVER (PARTITION BY feature ORDER BY category))::INT AS position, n
 FROM counted"""
+
+_STAT_SQL = {"count": "count(base_rent)", "missing": "count_if(base_rent IS NULL)", "min": "min(base_rent)",
+             "max": "max(base_rent)", "mean": "avg(base_rent)", "median": "quantile_cont(base_rent, 0.5)",
+             "std": "stddev_samp(base_rent)", "n_negative": "count_if(base_rent < 0)",
+             "n_zero": "count_if(base_rent = 0)"}
+
+VALIDATION_REPORT_SQL = f"""WITH {Q.MAPPED_CTE},
+shares AS ({' UNION ALL '.join(
+    f"SELECT '{c}' AS column_name, avg(({Q.missing_sql(c) if c in _DOUBLES else c + ' IS NULL'})::DOUBLE) AS share FROM mapped"
+    for c in _MAPPED_NAMES)}),
+dup AS (SELECT (SELECT count(*) FROM mapped) - (SELECT count(*) FROM (SELECT DISTINCT * FROM mapped)) AS d),
+checks AS (
+  SELECT 'missing_share' AS "check", column_name, share AS value, true AS issue FROM shares WHERE share > 0.5
+  UNION ALL SELECT 'duplicates', NULL, d::DOUBLE, d > 0 FROM dup
+  {' '.join(f"UNION ALL SELECT 'target_{k}', 'base_rent', ({v})::DOUBLE, "
+            f"{'(' + v + ') > 0' if k in ('n_negative', 'n_zero') else 'false'} FROM mapped" for k, v in _STAT_SQL.items())})
+SELECT * FROM checks
+UNION ALL SELECT 'valid', NULL, CASE WHEN bool_or(issue) THEN 0.0 ELSE 1.0 END, false FROM checks"""

@@ -14,6 +14,7 @@ CASES = {
     "duplicate_count": (preparation.duplicate_count, preparation.DUPLICATE_COUNTS_SQL),
     "range_violations": (preparation.range_violations, preparation.RANGE_VIOLATION_COUNTS_SQL),
     "target_profile": (preparation.target_profile, preparation.TARGET_SUMMARY_SQL),
+    "validation_report": (preparation.validation_report, preparation.VALIDATION_REPORT_SQL),
     "request_contract": (preparation.request_contract, preparation.REQUEST_VERDICTS_SQL),
     "impute_numeric": (preparation.impute_numeric, preparation.NUMERIC_FILLS_SQL),
     "impute_categorical": (preparation.impute_categorical, preparation.CATEGORY_FILLS_SQL),
