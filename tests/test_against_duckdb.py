@@ -42,6 +42,7 @@ CASES = {
     "psi_between_snapshots": (monitoring.psi_between_snapshots, monitoring.SNAPSHOT_DRIFT_SQL),
     "serve_quotes_stream": (streaming.serve_quotes_stream, streaming.SERVED_LOG_SQL),
     "stream_drift": (streaming.stream_drift, monitoring.REQUEST_DRIFT_SQL),
+    "weekly_request_drift": (streaming.weekly_request_drift, monitoring.WEEKLY_REQUEST_DRIFT_SQL),
     "split_region_holdout": (learning.split_region_holdout, learning.REGION_HOLDOUT_SQL),
     "split_temporal": (learning.split_temporal, learning.TEMPORAL_SPLIT_SQL),
     "baseline_mean": (learning.baseline_mean, learning.MEAN_BASELINE_SQL),
