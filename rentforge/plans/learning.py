@@ -127,7 +127,12 @@ def fit_and_report(train: DataFrame, test: DataFrame, spec: ModelSpec, with_fitt
 
 def _temporal_job(spark, base_dir, spec: ModelSpec, fitted_value: bool = False) -> DataFrame:
     train, test = temporal_frames(spark, base_dir)
-    return fit_and_report(train, test, spec, fitted_value)
+    report = fit_and_report(train, test, spec, fitted_value)
+    # The report is one row: compute it, then release the cached split.
+    out = spark.createDataFrame(report.collect(), report.schema)
+    train.unpersist()
+    test.unpersist()
+    return out
 
 
 def baseline_mean(spark: SparkSession, base_dir: str) -> DataFrame:
