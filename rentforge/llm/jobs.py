@@ -8,7 +8,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rentforge.llm import language_id, quality_gam, quality_rules, toxicity
+from rentforge.llm import (decontamination, language_id, license_scan, line_dedup, packing, quality_gam, quality_rules,
+                           sharding, simhash_dedup, toxicity)
 from rentforge.llm.text import id_remainder
 
 
@@ -16,6 +17,32 @@ def table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{base_dir.rstrip('/')}/{name}.parquet")
 
 
+def benchmark_contamination(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Words of each document that repeat ten words in a row of a benchmark item."""
+    found = decontamination.contamination(spark, table(spark, base_dir, "documents"), table(spark, base_dir, "benchmark"))
+    return found.select(
+        "doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
+        F.sha2(F.array_join("items", ",").cast("binary"), 256).alias("items_sha256"),
+        (F.col("n_hit") > 0).alias("contaminated"))
+
+
+def packed_sequences(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Pieces of all documents, packed into sequences of at most 1,024 tokens."""
+    pieces = packing.pack_documents(table(spark, base_dir, "documents"))
+    return pieces.select("doc_id", "start", "length", F.crc32("tokens").alias("ids_crc32"), "doc_tokens",
+                         "sequence_id", "offset")
+
+
+def shard_placement(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Shard of every document among 24, and where a 25th shard would leave it."""
+    docs = table(spark, base_dir, "documents").select(
+        "doc_id", (F.coalesce(F.octet_length("text"), F.lit(0)) + 8).cast("long").alias("size"),
+        F.crc32(F.coalesce("text", F.lit("")).cast("binary")).alias("text_crc32"))
+    placed = sharding.assign_shards(docs, sharding.grid(24))
+    return placed.select("doc_id", "size", "text_crc32", F.lit("key").alias("law"), "shard", "slot",
+                         sharding.shard_of(F.col("doc_id").cast("string"), sharding.grid(25)).alias("grown_shard"))
+
+
 def quality_verdicts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Text measures of every document and whether the quality rules keep it."""
     docs = table(spark, base_dir, "documents").select("doc_id", "text")
@@ -51,3 +78,23 @@ def quality_scores(spark: SparkSession, base_dir: str) -> DataFrame:
     model = quality_gam.fit_quality_model(docs, table(spark, base_dir, "labels"), keep=~held_out)
     return quality_gam.score_quality(docs, model).select(
         "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def pages_without_boilerplate(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Visible text of every web page without the lines that its host repeats."""
+    pages = table(spark, base_dir, "pages").select(
+        "page_id", "url", line_dedup.host(F.col("url")).alias("host"), line_dedup.visible_lines(F.col("html")).alias("text"))
+    return line_dedup.drop_boilerplate(pages, "host", dropped_col="n_dropped")
+
+
+def page_licenses(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Licence of every web page, stated on it or inherited from its part of the site."""
+    pages = table(spark, base_dir, "pages").select("page_id", "url", "html")
+    path = F.regexp_replace(F.regexp_replace("url", r"^[A-Za-z][A-Za-z0-9+.-]*://|[?#].*$", ""), "/$", "")
+    return license_scan.scan_licenses(spark, pages, path, line_dedup.visible_lines(F.col("html")), "page_id")
+
+
+def near_duplicates(spark: SparkSession, base_dir: str) -> DataFrame:
+    """SimHash fingerprint and near-duplicate group of every document."""
+    groups = simhash_dedup.near_duplicate_groups(spark, table(spark, base_dir, "documents"))
+    return groups.select("doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
