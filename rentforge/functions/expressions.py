@@ -10,8 +10,9 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, FloatType, TimestampType
 
 
 def col_(c: str | Column) -> Column:
@@ -103,6 +104,7 @@ def seeded_hash(seed: int, *cols: str | Column) -> Column:
     """A 60-bit non-negative integer hash of ``seed`` and the given columns.
 
     Built from md5 so that it is stable across engines, runs and partitionings.
+    Pass times as numbers (:func:`micros`): as text they depend on the session's zone.
     Nulls are spelled as a marker that no text value uses.
     """
     parts = [F.lit(str(seed))]
@@ -112,5 +114,19 @@ def seeded_hash(seed: int, *cols: str | Column) -> Column:
     return F.conv(F.substring(F.md5(text), 1, 15), 16, 10).cast("long")
 
 
-def round_half_away(c: str | Column, digits: int = 2) -> Column:
-    return F.round(col_(c), digits)
+def micros(df: DataFrame, name: str) -> Column:
+    """The column, as microseconds since 1970 if it holds timestamps."""
+    return F.unix_micros(name) if isinstance(df.schema[name].dataType, TimestampType) else F.col(name)
+
+
+def utc_day(time: str | Column) -> Column:
+    """The UTC date of a timestamp, whatever the session's zone."""
+    return F.date_from_unix_date(F.floor(F.unix_micros(col_(time)) / 86_400_000_000).cast("int"))
+
+
+def row_digest(df: DataFrame, columns: Sequence[str]) -> Column:
+    """SHA-256 of the columns' values; rows have equal digests if all values are equal, nulls included."""
+    # JSON leaves nulls out, so a null differs from any text; adding 0 makes -0.0 equal to 0.0.
+    values = [(F.col(c) + 0.0).alias(c) if isinstance(df.schema[c].dataType, (DoubleType, FloatType)) else F.col(c)
+              for c in columns]
+    return F.unhex(F.sha2(F.to_json(F.struct(*values)), 256))

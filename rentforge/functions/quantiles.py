@@ -4,9 +4,12 @@ Spark's ``percentile`` is exact but keeps every distinct value of a group in
 one aggregation buffer, which does not survive a group holding a large share
 of a 100 TB table. Here each target rank is first bracketed with
 ``percentile_approx`` (a fixed-size mergeable sketch); a second pass counts the
-values below each bracket and collects only the values strictly inside it,
-whose number is bounded by about ``6 * n / accuracy``. Groups small enough to
-sort outright skip the sketch and are collected whole.
+values below each bracket and collects only the values strictly inside it.
+While a bracket still holds more than ``max_inside`` values, it is narrowed
+again, so what one task collects doesn't grow with the data. Groups small enough
+to sort outright skip the sketch and are collected whole. The brackets are a few
+numbers per group: up to MAX_LOCAL_GROUPS groups they are broadcast, so values
+are counted where they are and not shuffled by group.
 
 The result equals linear interpolation between neighbouring order statistics
 at position ``p * (n - 1)`` (DuckDB ``quantile_cont``, NumPy ``linear``).
@@ -21,6 +24,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 _INF = float("inf")
+MAX_LOCAL_GROUPS = 50_000
+_GRID = 64
 
 
 def _finite_values(df: DataFrame, value: str | Column, group_cols: Sequence[str]) -> DataFrame:
@@ -41,9 +46,57 @@ def _pick(k: Column, c_lt: Column, c_eq_lo: Column, mid: Column, c_eq_hi: Column
             .otherwise(fail.cast("double")))
 
 
+def _with_brackets(data: DataFrame, stats: DataFrame, group_cols: Sequence[str]) -> DataFrame:
+    """Every value with the brackets of its group; null groups match."""
+    d, s = data.alias("d"), stats.alias("s")
+    cond = F.lit(True)
+    for g in group_cols:
+        cond = cond & F.col(f"d.{g}").eqNullSafe(F.col(f"s.{g}"))
+    return d.join(s, cond, "inner").select(
+        *[F.col(f"d.{g}").alias(g) for g in group_cols], "d.__x",
+        *[F.col(f"s.{c}") for c in stats.columns if c not in group_cols])
+
+
+def _narrowed(data: DataFrame, known: list, schema, group_cols: Sequence[str], probs: Sequence[float],
+              small_group: int, max_inside: int) -> list[tuple]:
+    """Brackets that hold at most ``max_inside`` values each, or a single repeated value."""
+    at = {name: i for i, name in enumerate(schema.names)}
+    rows = [list(r) for r in known]
+    steps = [i / _GRID for i in range(_GRID + 1)]
+    while any(r[at["__n"]] > max(small_group, max_inside) for r in rows):
+        big = [r for r in rows if r[at["__n"]] > max(small_group, max_inside)]
+        x = F.col("__x")
+        aggs = []
+        for i in range(len(probs)):
+            inside = (x > F.col(f"__lo{i}")) & (x < F.col(f"__hi{i}"))
+            aggs += [F.count_if(x <= F.col(f"__lo{i}")).alias(f"__below{i}"), F.count_if(inside).alias(f"__in{i}"),
+                     F.percentile_approx(F.when(inside, x), steps, 100 * _GRID).alias(f"__grid{i}")]
+        local = F.broadcast(data.sparkSession.createDataFrame([tuple(r) for r in big], schema))
+        counted = _with_brackets(data, local, group_cols).groupBy(*group_cols).agg(*aggs).collect()
+        by_group = {tuple(r[g] for g in group_cols): r for r in counted}
+        changed = False
+        for r in big:
+            found = by_group[tuple(r[at[g]] for g in group_cols)]
+            for i, p in enumerate(probs):
+                n_inside = found[f"__in{i}"]
+                if n_inside <= max_inside:
+                    continue
+                first = int(p * (r[at["__n"]] - 1)) - found[f"__below{i}"]
+                grid, share = found[f"__grid{i}"], _GRID / n_inside
+                low, high = min(_GRID, int(first * share) - 1), int((first + 2) * share) + 2
+                new = (grid[low] if low >= 0 else r[at[f"__lo{i}"]],
+                       grid[high] if high <= _GRID else r[at[f"__hi{i}"]])
+                changed |= new != (r[at[f"__lo{i}"]], r[at[f"__hi{i}"]])
+                r[at[f"__lo{i}"]], r[at[f"__hi{i}"]] = new
+        if not changed:
+            break
+    return [tuple(r) for r in rows]
+
+
 def exact_quantiles(df: DataFrame, value: str | Column, probs: Sequence[float],
                     group_cols: Sequence[str] = (), accuracy: int = 10000,
-                    small_group: int = 20000, names: Sequence[str] | None = None) -> DataFrame:
+                    small_group: int = 20000, names: Sequence[str] | None = None,
+                    max_inside: int = 1_000_000) -> DataFrame:
     """Exact interpolated quantiles per group.
 
     Returns one row per group (or one row overall) with the group columns,
@@ -69,15 +122,14 @@ def exact_quantiles(df: DataFrame, value: str | Column, probs: Sequence[float],
     stats = stats.select(*group_cols, "__n", *bracket_cols)
 
     if group_cols:
-        d, s = data.alias("d"), stats.alias("s")
-        cond = None
-        for g in group_cols:
-            c = F.col(f"d.{g}").eqNullSafe(F.col(f"s.{g}"))
-            cond = c if cond is None else cond & c
-        joined = d.join(s, cond, "inner").select(
-            *[F.col(f"d.{g}").alias(g) for g in group_cols], "d.__x",
-            *[F.col(f"s.{c}") for c in stats.columns if c not in group_cols])
+        known = stats.limit(MAX_LOCAL_GROUPS + 1).collect()
+        if len(known) <= MAX_LOCAL_GROUPS:
+            known = _narrowed(data, known, stats.schema, group_cols, probs, small_group, max_inside)
+            stats = F.broadcast(df.sparkSession.createDataFrame(known, stats.schema))
+        joined = _with_brackets(data, stats, group_cols)
     else:
+        known = _narrowed(data, stats.collect(), stats.schema, [], probs, small_group, max_inside)
+        stats = df.sparkSession.createDataFrame(known, stats.schema)
         row = stats.first()
         if row is None or row["__n"] == 0:
             return df.sparkSession.createDataFrame(

@@ -103,6 +103,23 @@ def deduplicate(df: DataFrame, key_cols: Sequence[str], order_col: str, keep: st
     return picked.select("__r.*")
 
 
+def deduplicate_all_modes(df: DataFrame, key_cols: Sequence[str], order_col: str) -> DataFrame:
+    """The results of all three modes of :func:`deduplicate`, by one pass and one shuffle.
+
+    Column ``mode`` comes first. Each key gives its earliest and its latest row, and
+    its only row a third time.
+    """
+    row = F.struct(*df.columns)
+    ordered = F.struct(F.col(order_col).alias("__o"), row.alias("__r"))
+    ends = df.groupBy(*key_cols).agg(F.min(ordered).alias("__first"), F.max(ordered).alias("__last"),
+                                     F.count(F.lit(1)).alias("__n"))
+    picks = F.array(F.struct(F.lit("first").alias("mode"), F.col("__first.__r").alias("row")),
+                    F.struct(F.lit("last").alias("mode"), F.col("__last.__r").alias("row")),
+                    F.when(F.col("__n") == 1, F.struct(F.lit("none").alias("mode"), F.col("__first.__r").alias("row"))))
+    return (ends.select(F.explode(F.array_compact(picks)).alias("__p"))
+            .select("__p.mode", *[F.col("__p.row")[c].alias(c) for c in df.columns]))
+
+
 def iqr_fences(df: DataFrame, column: str, factor: float = P.OUTLIER_FACTOR) -> tuple[float | None, float | None]:
     _, (q1, q3) = exact_quantile_values(df, column, [0.25, 0.75])
     if q1 is None:

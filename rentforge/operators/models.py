@@ -44,14 +44,14 @@ def random_forest_spec(**overrides) -> ModelSpec:
     return ModelSpec("random_forest", params)
 
 
-def boosted_trees_spec(depth: int = 5, trees: int = 100, learning_rate: float = 0.1, log_target: bool = False,
+def boosted_trees_spec(depth: int = 4, trees: int = 100, learning_rate: float = 0.1, log_target: bool = False,
                        min_rows_per_leaf: int = 20, row_sample: float = 1.0, column_sample: float = 1.0,
                        **overrides) -> ModelSpec:
     """Gradient boosting on squared error.
 
     MLlib fits each tree to twice the residual, so its step size is half the
-    usual learning rate. Depth 5 is the closest depth-wise stand-in for a
-    31-leaf leaf-wise tree.
+    usual learning rate. Depth 4 keeps every tree to at most 16 leaves; depth 5
+    would allow 32.
     """
     params = dict(maxIter=trees, stepSize=learning_rate / 2.0, maxDepth=depth,
                   minInstancesPerNode=min_rows_per_leaf, subsamplingRate=row_sample,

@@ -47,11 +47,11 @@ def missing_profile(df: DataFrame, threshold: float = 0.5) -> DataFrame:
 def duplicate_rows(df: DataFrame, key_cols: Sequence[str] | None = None) -> DataFrame:
     """``(n_rows, duplicates)`` where duplicates are rows beyond the first of each key.
 
-    Nulls compare equal. Grouping is partial on the map side, so repeated keys
-    are combined before the shuffle.
+    Nulls compare equal. Rows are grouped by a 256-bit digest of the key, so long
+    texts are not shuffled, and repeated keys are combined before the shuffle.
     """
     key_cols = list(key_cols) if key_cols else df.columns
-    per_key = df.groupBy(*key_cols).agg(F.count(F.lit(1)).alias("__c"))
+    per_key = df.groupBy(X.row_digest(df, key_cols).alias("__key")).agg(F.count(F.lit(1)).alias("__c"))
     return per_key.agg(F.coalesce(F.sum("__c"), F.lit(0)).cast("long").alias("n_rows"),
                        F.coalesce(F.sum(F.col("__c") - 1), F.lit(0)).cast("long").alias("duplicates"))
 

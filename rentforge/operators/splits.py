@@ -61,7 +61,7 @@ def split_random(df: DataFrame, test_size: float = 0.2, seed: int = P.SEED,
     """Exactly ``ceil(test_size * n)`` rows are ``test``; the rest ``train``."""
     n = df.count()
     k = math.ceil(test_size * n)
-    hashed = df.withColumn("__h", X.seeded_hash(seed, *key_cols))
+    hashed = df.withColumn("__h", X.seeded_hash(seed, *(X.micros(df, c) for c in key_cols)))
     tiebreak = list(key_cols) + [c for c in df.columns if c not in key_cols]
     flagged = flag_smallest(hashed, "__h", k, "__test", tiebreak)
     return flagged.withColumn(split_col, F.when(F.col("__test"), "test").otherwise("train")).drop("__h", "__test")
@@ -85,7 +85,7 @@ def grouped_labels(groups: DataFrame, group_col: str, test_size: float, seed: in
     """Label exactly ``ceil(test_size * G)`` of the ``G`` groups with ``label``."""
     g = groups.count()
     k = math.ceil(test_size * g)
-    hashed = groups.withColumn("__h", X.seeded_hash(seed, group_col))
+    hashed = groups.withColumn("__h", X.seeded_hash(seed, X.micros(groups, group_col)))
     flagged = flag_smallest(hashed, "__h", k, "__test", [group_col])
     out = flagged.select(group_col, F.when(F.col("__test"), label).otherwise(other).alias(split_col))
     return out, g

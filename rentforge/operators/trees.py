@@ -51,11 +51,6 @@ class TreeEnsemble:
     def n_trees(self) -> int:
         return len(self.roots)
 
-    def leaves(self, X: np.ndarray) -> np.ndarray:
-        """Flat leaf index reached by each row in each tree, shape ``(n, n_trees)``."""
-        return np.stack([self._walk(X, r) for r in self.roots], axis=1) if len(X) else \
-            np.zeros((0, self.n_trees), dtype=np.int64)
-
     def _walk(self, X: np.ndarray, root: int) -> np.ndarray:
         # Leaves point to themselves, so rows that reached one simply stay.
         n = X.shape[0]
@@ -322,9 +317,7 @@ def load_ensembles(models: DataFrame, nodes: DataFrame, model_ids: Sequence[int]
     return out
 
 
-def load_ensembles_from_dir(spark: SparkSession, base_dir: str, model_ids: Sequence[int] | None = None):
-    from rentforge.sources.tables import read_tree_models, read_tree_nodes
-    return load_ensembles(read_tree_models(spark, base_dir), read_tree_nodes(spark, base_dir), model_ids)
+SPREAD_BYTES = 64 << 20
 
 
 def spread(df: DataFrame) -> DataFrame:
@@ -332,11 +325,13 @@ def spread(df: DataFrame) -> DataFrame:
 
     Large inputs already have many partitions and pass unchanged; a small
     input held in one file would otherwise run the kernel in a single task.
+    The planner's size estimate decides, so no job runs.
     """
     if df.isStreaming:
         return df
     target = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < target:
+    size = int(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+    if size < target * SPREAD_BYTES:
         return df.repartition(target)
     return df
 

@@ -2,7 +2,7 @@
 
 ``modelling_rows`` is the cleaned, feature-engineered table of metro offers
 that every training, evaluation and drift job reads. It is materialised once
-per session and input folder as a reliable checkpoint in the cluster's shared
+per session and state of the input as a reliable checkpoint in the cluster's shared
 checkpoint folder, which cuts the lineage and survives executor loss.
 """
 
@@ -23,8 +23,11 @@ _ENSEMBLES: dict[tuple, dict[int, TreeEnsemble]] = {}
 _RADII: dict[tuple, object] = {}
 
 
-def _key(spark: SparkSession, *parts) -> tuple:
-    return (spark.sparkContext.applicationId,) + tuple(parts)
+def _key(spark: SparkSession, kind: str, base_dir: str, *parts) -> tuple:
+    """Names a kept result by the session, the kind and the present state of its input tables."""
+    inputs = tuple(tables.version(spark, f"{base_dir}/{name}.parquet")
+                   for name in ("rental_offers", "tree_models", "tree_nodes"))
+    return (spark.sparkContext.applicationId, kind, base_dir, inputs, *parts)
 
 
 def offers(spark: SparkSession, base_dir: str) -> DataFrame:

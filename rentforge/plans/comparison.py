@@ -107,9 +107,10 @@ def compare_models(spark: SparkSession, base_dir: str, out_dir: str | None = Non
     (``comparison``) below ``out_dir``.
     """
     key = C._key(spark, "compare", base_dir)
-    if key not in _COMPARISONS:
+    known = _COMPARISONS.get(key)
+    if known is None or out_dir:
         out_dir = out_dir or scratch_path(spark, "compare-models")
-        table, bundles, best, frames = compare(C.modelling_rows(spark, base_dir))
+        table, bundles, best, frames = known[:4] if known else compare(C.modelling_rows(spark, base_dir))
         save_bundle(bundles[(best, "grouped")], f"{out_dir}/selected_model", frames["grouped"][1])
         sinks.write_table(table, f"{out_dir}/comparison")
         _COMPARISONS[key] = (table, bundles, best, frames, out_dir)

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rentforge import presets as P
+from rentforge.functions.expressions import row_digest, utc_day
 from rentforge.functions.quantiles import exact_quantiles
 from rentforge.operators import cleaning
 from rentforge.operators.evaluation import join_on_groups
@@ -23,7 +24,7 @@ def district_rent_index(spark: SparkSession, base_dir: str) -> DataFrame:
     """
     cleaned = cleaning.cleaning_recipe(C.mapped_offers(spark, base_dir))
     rows = cleaned.where(F.col("district").isNotNull()).select(
-        "district", F.to_date("scraped_at").alias("snapshot"), F.col(P.TARGET).alias("rent"),
+        "district", utc_day("scraped_at").alias("snapshot"), F.col(P.TARGET).alias("rent"),
         (F.col(P.TARGET) / F.col("living_space")).alias("per_m2"))
     keys = ["district", "snapshot"]
     rent = exact_quantiles(rows, "rent", [0.5], keys, names=["median_rent"])
@@ -43,15 +44,13 @@ def repost_detection(spark: SparkSession, base_dir: str) -> DataFrame:
     """
     offers = C.offers(spark, base_dir)
     content = [c for c in offers.columns if c not in ("scout_id", "scraped_at")]
-    ids = offers.groupBy(*content, "scout_id").agg(F.min("scraped_at").alias("first_seen"))
-    w = Window.partitionBy(*content).orderBy("first_seen", "scout_id")
-    whole = Window.partitionBy(*content)
-    ranked = ids.select(
-        "scout_id", "district_path", "first_seen",
-        F.row_number().over(w).alias("__rn"),
-        F.first("scout_id").over(w).alias("original_scout_id"),
-        F.count(F.lit(1)).over(whole).alias("n_ids"))
-    return ranked.where("__rn > 1").select("scout_id", "original_scout_id", "district_path", "first_seen", "n_ids")
+    ids = (offers.groupBy(row_digest(offers, content).alias("content"), "scout_id", "district_path")
+           .agg(F.min("scraped_at").alias("first_seen")))
+    originals = ids.groupBy("content").agg(
+        F.min(F.struct("first_seen", "scout_id")).alias("original"), F.count("*").alias("n_ids")).where("n_ids > 1")
+    return (ids.join(originals, "content").where(F.col("scout_id") != F.col("original.scout_id"))
+            .select("scout_id", F.col("original.scout_id").alias("original_scout_id"), "district_path", "first_seen",
+                    "n_ids"))
 
 
 def listing_lifetime(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -81,7 +80,7 @@ def district_supply(spark: SparkSession, base_dir: str) -> DataFrame:
     window runs per id, so each partition holds one offer's few scrapes.
     """
     mapped = C.mapped_offers(spark, base_dir)
-    seen = mapped.select("scout_id", "district", F.to_date("scraped_at").alias("snapshot")) \
+    seen = mapped.select("scout_id", "district", utc_day("scraped_at").alias("snapshot")) \
         .groupBy("scout_id", "snapshot").agg(F.min("district").alias("district"))
     snaps = seen.select("snapshot").distinct().withColumn("k", F.row_number().over(Window.orderBy("snapshot")))
     ids = seen.join(F.broadcast(snaps), "snapshot")

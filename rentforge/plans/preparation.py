@@ -97,12 +97,7 @@ def impute_categorical(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def deduplicate(spark: SparkSession, base_dir: str) -> DataFrame:
     """Repeated scrapes reduced to the first, the latest, or dropped when seen twice."""
-    offers = C.offers(spark, base_dir)
-    parts = []
-    for mode, keep in (("first", "first"), ("last", "last"), ("none", "none")):
-        out = cleaning.deduplicate(offers, ["scout_id"], "scraped_at", keep)
-        parts.append(out.select(F.lit(mode).alias("mode"), *offers.columns))
-    return _union(parts)
+    return cleaning.deduplicate_all_modes(C.offers(spark, base_dir), ["scout_id"], "scraped_at")
 
 
 def _outlier_job(spark: SparkSession, base_dir: str, method: str) -> DataFrame:
@@ -161,6 +156,7 @@ def prepare_modelling_table(spark: SparkSession, base_dir: str, out_dir: str | N
     Parquet below ``out_dir`` (by default a fresh folder in the shared
     checkpoint folder) and returns the table as read back.
     """
+    own_folder = out_dir is None
     out_dir = out_dir or scratch_path(spark, "modelling")
     # The checks, the audit and the cleaning each pass over the metro rows;
     # keep them (memory, spilling to disk) for the length of the job.
@@ -175,7 +171,8 @@ def prepare_modelling_table(spark: SparkSession, base_dir: str, out_dir: str | N
     sinks.write_table(audit, f"{out_dir}/cleaning_audit")
     mapped.unpersist()
     written = spark.read.parquet(f"{out_dir}/modelling_table")
-    C.remember_modelling_rows(spark, base_dir, written)
+    if own_folder:  # a folder named by the caller may be written again
+        C.remember_modelling_rows(spark, base_dir, written)
     return written
 
 

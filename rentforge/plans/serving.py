@@ -149,10 +149,6 @@ def unseen_postcode_baseline_errors(spark: SparkSession, base_dir: str, top_k: i
     return seg.withColumn("baseline", F.lit(baseline).cast("double"))
 
 
-def served_model_name(spark: SparkSession, base_dir: str, model_id: int = P.SERVED_MODEL_ID) -> str:
-    return tables.read_tree_models(spark, base_dir).where(F.col("model_id") == model_id).first()["name"]
-
-
 # ----- DuckDB statements computing the same results, used by the tests -----
 
 _SERVED = f"WITH RECURSIVE {Q.BASE_CTES}, {Q.served_ctes('modelling')}, {Q.SPLIT_SCORED_CTES}"

@@ -1,18 +1,20 @@
 """Streaming jobs: serve quote requests, keep drift current, track weekly drift.
 
-All three read the request log as a file stream and drop client retries with
-``dropDuplicatesWithinWatermark`` on the log time, so deduplication state is
-bounded by the watermark rather than by every id ever seen. Each micro-batch
-is written by ``foreachBatch`` to a folder named by its batch id in overwrite
-mode, so a batch replayed after a failure replaces its own output instead of
-adding to it; with the checkpoint this gives resume without lost or repeated
-rows. Aggregation state is small: counters per feature and bin (and week).
+All three read the request log as a file stream, in whatever order its files
+arrive. Copies of a request agree in their log time, so a request is a retry if
+its id was taken before on the same day of the log; only the ids of the days in
+a batch are looked up. Each micro-batch writes its ids and its output to folders
+named by its batch id in overwrite mode, so a batch replayed after a failure
+replaces its own output instead of adding to it; with the checkpoint this gives
+resume without lost or repeated rows. Drift keeps counters per feature and bin
+(and week), added up from batch to batch.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -26,7 +28,8 @@ from rentforge.plans import common as C
 from rentforge.session import scratch_path
 from rentforge.sources.tables import REQUESTS_SCHEMA
 
-RETRY_DELAY = "1 day"
+MAX_FILES_PER_BATCH = 64
+MICROS_PER_DAY = 86_400_000_000
 # JSON logs keep timestamps to the microsecond (Spark's default keeps milliseconds).
 JSON_TIME = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 WEEK = ("7 days", "7 days", "4 days")  # epoch + 4 days is a Monday
@@ -40,17 +43,28 @@ SERVED_COLUMNS = ["request_id", "ts", "living_space", "rooms", "floor", "year_co
 
 
 def request_stream(spark: SparkSession, folder: str, file_glob: str = "quote_requests*.parquet",
-                   max_files_per_trigger: int | None = None) -> DataFrame:
+                   max_files_per_trigger: int = MAX_FILES_PER_BATCH) -> DataFrame:
     """The request log of ``folder`` as a stream of Parquet files matching ``file_glob``."""
-    reader = spark.readStream.schema(REQUESTS_SCHEMA).option("pathGlobFilter", file_glob)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(folder)
+    return (spark.readStream.schema(REQUESTS_SCHEMA).option("pathGlobFilter", file_glob)
+            .option("maxFilesPerTrigger", max_files_per_trigger).parquet(folder))
 
 
-def without_retries(stream: DataFrame, delay: str = RETRY_DELAY) -> DataFrame:
-    """Drop repeated request ids; retries arrive within ``delay`` of the first copy."""
-    return stream.withWatermark("logged_at", delay).dropDuplicatesWithinWatermark(["request_id"])
+def without_retries(batch: DataFrame, batch_id: int, seen_path: str) -> DataFrame:
+    """Requests of a batch whose id no earlier batch has taken, each once.
+
+    Writes the ids taken to ``seen_path``, by batch and day of the log.
+    """
+    day = F.floor(F.unix_micros("logged_at") / MICROS_PER_DAY).cast("int")
+    once = batch.dropDuplicates(["request_id"]).withColumn("__day", day)
+    if batch_id > 0:
+        first, last = batch.agg(F.min(day), F.max(day)).first()
+        seen = (batch.sparkSession.read.schema("request_id bigint, batch_id bigint, __day int").parquet(seen_path)
+                .where((F.col("batch_id") < batch_id) & F.col("__day").between(first, last)))
+        once = once.join(seen.select("request_id", "__day"), ["request_id", "__day"], "left_anti")
+    once = once.persist()
+    once.select("request_id", "__day").write.mode("overwrite").partitionBy("__day").parquet(
+        f"{seen_path}/batch_id={batch_id}")
+    return once
 
 
 def _run(query_writer, checkpoint: str, available_now: bool = True) -> StreamingQuery:
@@ -75,18 +89,17 @@ def scored_requests(accepted: DataFrame, ensemble: TreeEnsemble, radius) -> Data
 def serve_requests(stream: DataFrame, ensemble: TreeEnsemble, radius, log_path: str, quarantine_path: str,
                    checkpoint: str, available_now: bool = True) -> StreamingQuery:
     """Validate, score and log a request stream; rejected requests go to quarantine with reasons."""
-    checked = quality.request_checks(without_retries(stream))
-
     def handle(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
+        fresh = without_retries(batch, batch_id, f"{checkpoint}-seen")
+        batch = quality.request_checks(fresh.drop("__day"))
         accepted = batch.where("accepted").drop("accepted", "reasons")
         (scored_requests(accepted, ensemble, radius).write.mode("overwrite")
          .option("timestampFormat", JSON_TIME).json(f"{log_path}/batch_id={batch_id}"))
         (batch.where(~F.col("accepted")).drop("accepted").write.mode("overwrite")
          .option("timestampFormat", JSON_TIME).json(f"{quarantine_path}/batch_id={batch_id}"))
-        batch.unpersist()
+        fresh.unpersist()
 
-    return _run(checked.writeStream.foreachBatch(handle), checkpoint, available_now)
+    return _run(stream.writeStream.foreachBatch(handle), checkpoint, available_now)
 
 
 def read_log(spark: SparkSession, log_path: str) -> DataFrame:
@@ -107,13 +120,26 @@ def serve_quotes_stream(spark: SparkSession, base_dir: str, out_dir: str | None
 
 # ----- drift -----
 
-def frozen_expected(spark: SparkSession, expected: DataFrame, features: Sequence[str]):
-    """Bin edges and expected counts fixed before a stream starts."""
-    long = long_values(expected, features)
-    edges = psi_edges(long)
-    counts = bin_counts(long, edges).collect()
-    frozen = spark.createDataFrame(counts, "feature string, bin int, count bigint")
-    return edges, frozen
+def frozen_expected(spark: SparkSession, expected: Callable[[], DataFrame], features: Sequence[str], path: str):
+    """Bin edges and expected counts, fixed when a stream first starts.
+
+    They are kept at ``path`` and read back from there after a stop, so that
+    counts from before and after it share the same bins.
+    """
+    schema = "feature string, edges array<double>, bin int, count bigint"
+    try:
+        rows = spark.read.schema(schema).parquet(path).collect()
+    except AnalysisException as missing:
+        if missing.getCondition() != "PATH_NOT_FOUND":
+            raise
+        rows = []
+    if not rows:
+        long = long_values(expected(), features)
+        edges = psi_edges(long)
+        rows = [(r["feature"], edges[r["feature"]], r["bin"], r["count"]) for r in bin_counts(long, edges).collect()]
+        spark.createDataFrame(rows, schema).coalesce(1).write.mode("overwrite").parquet(path)
+    counts = spark.createDataFrame([(r[0], r[2], r[3]) for r in rows], "feature string, bin int, count bigint")
+    return {r[0]: list(r[1]) for r in rows}, counts
 
 
 def latest_batch(spark: SparkSession, path: str) -> DataFrame:
@@ -123,54 +149,53 @@ def latest_batch(spark: SparkSession, path: str) -> DataFrame:
     return data.where(F.col("batch_id") == last).drop("batch_id")
 
 
-def drift_stream(stream: DataFrame, edges, expected_counts: DataFrame, out_path: str, checkpoint: str,
-                 features: Sequence[str] = tuple(P.DRIFT_FEATURES), available_now: bool = True) -> StreamingQuery:
-    """Cumulative PSI per feature of accepted requests, published after every batch."""
+def drift_stream(stream: DataFrame, edges, expected_counts: DataFrame, out_dir: str,
+                 features: Sequence[str] = tuple(P.DRIFT_FEATURES), weekly: bool = False,
+                 available_now: bool = True) -> StreamingQuery:
+    """PSI per feature of all accepted requests so far, published after every batch.
+
+    Each batch writes the cumulative ``counts`` per feature and bin and the ``psi``
+    that follows from them. With ``weekly``, both are kept per event-time week
+    (Monday start, UTC), and late rows count in their own week.
+    """
     spark = stream.sparkSession
-    accepted = quality.request_checks(without_retries(stream)).where("accepted")
-    counts = bin_counts(long_values(accepted, features), edges)
+    extra = ["week_start"] if weekly else []
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        psi = psi_from_counts(spark, expected_counts, batch, edges)
-        psi.select("feature", "n_expected", "n_actual", "psi", stability().alias("status")) \
-            .write.mode("overwrite").parquet(f"{out_path}/batch_id={batch_id}")
-
-    return _run(counts.writeStream.outputMode("complete").foreachBatch(handle), checkpoint, available_now)
+        fresh = without_retries(batch, batch_id, f"{out_dir}/seen")
+        accepted = quality.request_checks(fresh.drop("__day")).where("accepted")
+        if weekly:
+            accepted = accepted.withColumn("week_start", F.window("ts", *WEEK)["start"])
+        counts = bin_counts(long_values(accepted, features, extra), edges, extra)
+        if batch_id > 0:
+            before = spark.read.schema(counts.schema).parquet(f"{out_dir}/counts/batch_id={batch_id - 1}")
+            counts = counts.union(before).groupBy(*extra, "feature", "bin").agg(F.sum("count").alias("count"))
+        counts.coalesce(1).write.mode("overwrite").parquet(f"{out_dir}/counts/batch_id={batch_id}")
+        fresh.unpersist()
+        total = spark.read.schema(counts.schema).parquet(f"{out_dir}/counts/batch_id={batch_id}")
+        psi = psi_from_counts(spark, expected_counts, total, edges, extra)
+        columns = [*extra, "feature", "n_actual", "psi"] if weekly else ["feature", "n_expected", "n_actual", "psi"]
+        psi.select(*columns, stability().alias("status")).write.mode("overwrite").parquet(
+            f"{out_dir}/psi/batch_id={batch_id}")
+
+    return _run(stream.writeStream.foreachBatch(handle), f"{out_dir}/checkpoint", available_now)
+
+
+def _drift_job(spark: SparkSession, base_dir: str, out_dir: str, weekly: bool) -> DataFrame:
+    edges, expected = frozen_expected(spark, lambda: C.modelling_rows(spark, base_dir), P.DRIFT_FEATURES,
+                                      f"{out_dir}/expected")
+    drift_stream(request_stream(spark, base_dir), edges, expected, out_dir, weekly=weekly).awaitTermination()
+    return latest_batch(spark, f"{out_dir}/psi")
 
 
 def stream_drift(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
     """Drift of streamed requests against edges frozen from the modelling rows; final published result."""
-    out_dir = out_dir or scratch_path(spark, "stream-drift")
-    edges, expected = frozen_expected(spark, C.modelling_rows(spark, base_dir), P.DRIFT_FEATURES)
-    query = drift_stream(request_stream(spark, base_dir), edges, expected, f"{out_dir}/psi", f"{out_dir}/checkpoint")
-    query.awaitTermination()
-    return latest_batch(spark, f"{out_dir}/psi")
-
-
-def weekly_drift_stream(stream: DataFrame, edges, expected_counts: DataFrame, out_path: str, checkpoint: str,
-                        features: Sequence[str] = tuple(P.DRIFT_FEATURES), available_now: bool = True) -> StreamingQuery:
-    """PSI per event-time week (Monday start, UTC) and feature; late rows count in their own week."""
-    spark = stream.sparkSession
-    accepted = quality.request_checks(without_retries(stream)).where("accepted")
-    weekly = accepted.withColumn("week_start", F.window("ts", *WEEK)["start"])
-    counts = bin_counts(long_values(weekly, features, extra=["week_start"]), edges, extra=["week_start"])
-
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        psi = psi_from_counts(spark, expected_counts, batch, edges, extra=["week_start"])
-        psi.select("week_start", "feature", "n_actual", "psi", stability().alias("status")) \
-            .write.mode("overwrite").parquet(f"{out_path}/batch_id={batch_id}")
-
-    return _run(counts.writeStream.outputMode("complete").foreachBatch(handle), checkpoint, available_now)
+    return _drift_job(spark, base_dir, out_dir or scratch_path(spark, "stream-drift"), weekly=False)
 
 
 def weekly_request_drift(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
     """Weekly drift of streamed requests against the modelling rows; final published result."""
-    out_dir = out_dir or scratch_path(spark, "weekly-drift")
-    edges, expected = frozen_expected(spark, C.modelling_rows(spark, base_dir), P.DRIFT_FEATURES)
-    query = weekly_drift_stream(request_stream(spark, base_dir), edges, expected, f"{out_dir}/psi",
-                                f"{out_dir}/checkpoint")
-    query.awaitTermination()
-    return latest_batch(spark, f"{out_dir}/psi")
+    return _drift_job(spark, base_dir, out_dir or scratch_path(spark, "weekly-drift"), weekly=True)
 
 
 # ----- DuckDB statement for the final served log, used by the tests -----

@@ -40,6 +40,14 @@ def test_exact_quantiles_match_numpy_with_ties_and_nulls(spark, small_group):
         assert np.allclose(got[g], np.quantile(sub, probs), rtol=0, atol=1e-12)
 
 
+def test_brackets_are_narrowed_until_few_values_are_collected(spark):
+    values = np.concatenate([np.random.default_rng(8).lognormal(size=20_000), np.full(7_000, 1.25)])
+    df = spark.createDataFrame([(float(v),) for v in values], "x double")
+    probs = [0.0, 0.05, 0.5, 0.77, 1.0]
+    got = exact_quantile_values(df, "x", probs, accuracy=40, small_group=50, max_inside=20)[1]
+    assert got == pytest.approx(np.quantile(values, probs).tolist(), abs=1e-12)
+
+
 # ----- data-quality checks -----
 
 def test_schema_check_lists_absent_columns(spark):
@@ -48,42 +56,48 @@ def test_schema_check_lists_absent_columns(spark):
     assert sorted(rows(out, "column_name", "present")) == [("a", True), ("b", True), ("c", False)]
 
 
-def test_missing_profile_flags_above_threshold(spark):
-    df = spark.createDataFrame([(1.0, None), (2.0, None), (None, None), (4.0, float("nan")), (5.0, 5.0)],
-                               "a double, b double")
-    out = {r["column_name"]: (r["null_share"], r["flagged"]) for r in quality.missing_profile(df, 0.5).collect()}
-    assert out["a"] == (0.2, False)
-    assert out["b"] == (0.8, True)
+def test_missing_profile_flags_shares_above_the_threshold(spark):
+    heating = ["gas", None, "oil", None, None, None, "gas", None]
+    width = [3.5, float("nan"), 2.0, 1.0, None, 8.0, 9.5, 4.0]
+    df = spark.createDataFrame(list(zip(heating, width)), "heating string, width double")
+    found = dict((r["column_name"], (r["null_share"], r["flagged"])) for r in quality.missing_profile(df, 0.6).collect())
+    assert found == {"heating": (5 / 8, True), "width": (2 / 8, False)}
 
 
-def test_duplicates_count_rows_beyond_the_first(spark):
-    df = spark.createDataFrame([(1, 4), (2, 5), (3, 6), (1, 4), (None, None), (None, None)], "a int, b int")
-    assert quality.duplicate_rows(df).first()["duplicates"] == 2
+def test_a_row_seen_four_times_gives_three_duplicates(spark):
+    # An empty text, a null and a null in the other column are three different rows.
+    df = spark.createDataFrame([("loft", 7.0)] * 4 + [("", None), (None, None), (None, 0.0), (None, -0.0)],
+                               "kind string, price double")
+    out = quality.duplicate_rows(df).first()
+    assert (out["n_rows"], out["duplicates"]) == (8, 4)
+    assert quality.duplicate_rows(df, ["price"]).first()["duplicates"] == 5
 
 
-def test_range_violations_ignore_nulls(spark):
-    df = spark.createDataFrame([(100,), (200,), (300,), (5000,), (10,), (None,)], "price int")
-    r = quality.range_violations(df, [("price", 50, 4000)]).first()
-    assert (r["n_below"], r["n_above"], r["n_violations"]) == (1, 1, 2)
+def test_range_bounds_are_inclusive_and_nulls_pass(spark):
+    areas = [None, 12.0, 11.9, 240.0, 240.5, 999.0, 12.0, -3.0, 60.0]
+    df = spark.createDataFrame([(a,) for a in areas], "area double")
+    found = quality.range_violations(df, [("area", 12, 240)]).first()
+    assert [found[c] for c in ("n_below", "n_above", "n_violations")] == [2, 2, 4]
 
 
-def test_target_profile(spark):
-    df = spark.createDataFrame([(v,) for v in [500.0, 800.0, 1200.0, -100.0, 0.0, 2000.0, None]], "rent double")
-    r = quality.target_profile(df, "rent").first()
-    assert (r["count"], r["missing"], r["n_negative"], r["n_zero"]) == (6, 1, 1, 1)
-    assert (r["min"], r["max"], r["median"]) == (-100.0, 2000.0, 650.0)
+def test_target_profile_counts_and_order_statistics(spark):
+    df = spark.createDataFrame([(v,) for v in (0.0, None, 310.0, -4.5, 0.0, None, 777.0, 95.0)], "price double")
+    found = quality.target_profile(df, "price").first().asDict()
+    expected = {"count": 6, "missing": 2, "n_zero": 2, "n_negative": 1, "min": -4.5, "max": 777.0, "median": 47.5}
+    assert {k: found[k] for k in expected} == expected
 
 
-def test_validation_verdict(spark):
-    good = spark.createDataFrame([(500.0, 40.0, 2.0), (800.0, 60.0, 3.0), (1200.0, 80.0, 4.0), (1500.0, 100.0, 5.0)],
-                                 "base_rent double, living_space double, rooms double")
-    bad = spark.createDataFrame([(500.0, 40.0), (-100.0, 60.0), (1200.0, None), (None, 100.0)],
-                                "base_rent double, living_space double")
-    verdict = lambda df: quality.validation_report(df).where("check = 'valid'").first()["value"]
-    assert verdict(good) == 1.0
-    assert verdict(bad) == 0.0
-    missing_target = quality.validation_report(good.drop("base_rent"))
-    assert missing_target.where("check = 'target_missing' AND issue").count() == 1
+def test_validation_fails_on_each_kind_of_bad_target(spark):
+    def valid(prices):
+        offers = [(p, 35.0 + i, 1.5) for i, p in enumerate(prices)]
+        report = quality.validation_report(
+            spark.createDataFrame(offers, "base_rent double, living_space double, rooms double"))
+        return report.where("check = 'valid'").first()["value"] == 1.0
+
+    assert valid([410.0, 655.5, 980.0])
+    assert not valid([410.0, -655.5, 980.0])
+    areas = quality.validation_report(spark.createDataFrame([(33.0,), (71.0,)], "living_space double"))
+    assert [r["check"] for r in areas.where("issue").collect()].count("target_missing") == 1
 
 
 def test_request_rules_give_reasons_in_order(spark):
@@ -114,19 +128,16 @@ def test_region_filter_passes_all_without_region_column(spark):
     assert mapping.region_filter(df.drop("state")).count() == 3
 
 
-def test_age_and_size_features(spark):
-    df = spark.createDataFrame(
-        [(2000, 30.0, 1.0), (1990, 50.0, 2.0), (1950, 80.0, 3.0), (2020, 120.0, 5.0), (2026, 40.0, 0.0),
-         (None, 0.0, 2.0), (1700, 0.0, 0.0)],
-        "year_constructed int, living_space double, rooms double")
-    out = mapping.engineer_features(df).collect()
-    assert [r["building_age"] for r in out] == [26.0, 36.0, 76.0, 6.0, 0.0, None, 200.0]
-    assert [r["age_bin"] for r in out] == ["medium", "medium", "old", "new", None, None, "very_old"]
-    assert [r["size_bin"] for r in out] == ["small", "medium", "large", "very_large", "small", None, None]
-    assert out[0]["log_size"] == pytest.approx(math.log1p(30))
-    assert out[5]["rooms_per_m2"] == 0.1
-    assert out[6]["rooms_per_m2"] is None
-    assert out[1]["rooms_per_m2"] == pytest.approx(0.04)
+def test_features_at_the_edges_of_their_bins(spark):
+    ages = {5: "very_new", 6: "new", 30: "medium"}
+    offers = [(2026 - age, 45.5, 2.0) for age in ages]
+    out = mapping.engineer_features(spark.createDataFrame(offers, "year_constructed int, living_space double, rooms double"))
+    assert {int(r["building_age"]): r["age_bin"] for r in out.collect()} == ages
+    odd = mapping.engineer_features(spark.createDataFrame(
+        [(None, 64.0, 4.0), (1500, 0.0, 1.0)], "year_constructed int, living_space double, rooms double")).collect()
+    assert odd[0]["building_age"] is None and odd[0]["age_bin"] is None
+    assert odd[0]["rooms_per_m2"] == 0.0625 and odd[1]["rooms_per_m2"] is None
+    assert odd[0]["log_size"] == pytest.approx(math.log(65.0)) and odd[1]["size_bin"] is None
 
 
 def test_amenity_score_counts_true_flags(spark):
@@ -186,6 +197,15 @@ def test_deduplicate_modes(spark):
     assert none == [(3,)]
 
 
+def test_one_pass_gives_all_deduplication_modes(spark):
+    at = lambda hour: datetime(2022, 6, 1, hour, tzinfo=timezone.utc)
+    df = spark.createDataFrame([(8, at(5), "b"), (8, at(2), "a"), (9, at(7), None), (8, at(9), "c")],
+                               "scout_id long, scraped_at timestamp, note string")
+    got = rows(cleaning.deduplicate_all_modes(df, ["scout_id"], "scraped_at"), "mode", "scout_id", "note")
+    assert sorted(got, key=str) == [("first", 8, "a"), ("first", 9, None), ("last", 8, "c"), ("last", 9, None),
+                                    ("none", 9, None)]
+
+
 def test_cleaning_recipe_audit_adds_up(spark):
     data = [(float(r), float(a), float(n)) for r, a, n in
             [(500, 50, 2), (600, 60, 2), (700, 70, 3), (800, 80, 3), (900, 90, 4), (900, 90, 4),
@@ -204,15 +224,16 @@ def test_cleaning_recipe_audit_adds_up(spark):
 
 # ----- preprocessing -----
 
-def test_scaling_uses_train_median_and_population_std(spark):
-    train = spark.createDataFrame([(1.0, "a"), (2.0, "b"), (3.0, "a"), (4.0, "c")], "num1 double, cat1 string")
-    test = spark.createDataFrame([(10.0, "a"), (11.0, "z")], "num1 double, cat1 string")
-    prep = fit_preprocessor(train, ["num1"], ["cat1"])
-    vals = [r["num__num1"] for r in prep.prepared(test).collect()]
-    assert vals == pytest.approx([6.7082039, 7.6026311])
-    assert prep.feature_names() == ["num__num1", "cat__cat1_b", "cat__cat1_c"]
-    slots = [r["position"] for r in prep.long_form(test, ["num1"]).where("position > 0").collect()]
-    assert slots == []
+def test_scaling_divides_by_the_population_deviation_of_training_rows(spark):
+    seen = [12.0, 20.0, 20.0, 44.0, 64.0]
+    prep = fit_preprocessor(spark.createDataFrame([(v, k) for v, k in zip(seen, "qrrsq")], "width double, kind string"),
+                            ["width"], ["kind"])
+    later = spark.createDataFrame([(0.0, "s"), (None, "t"), (32.0, "q")], "width double, kind string")
+    got = [r["num__width"] for r in prep.prepared(later).collect()]
+    assert got == pytest.approx([(v - np.mean(seen)) / np.std(seen) for v in (0.0, 20.0, 32.0)])
+    assert prep.feature_names() == ["num__width", "cat__kind_r", "cat__kind_s"]
+    # A value that training never saw sets no slot, like the first one.
+    assert [r["position"] for r in prep.long_form(later, ["width"]).where("position > 0").collect()] == [2]
 
 
 def test_missing_fill_and_unknown_category(spark):
@@ -244,13 +265,19 @@ def test_feature_roles_by_type(spark):
 
 # ----- splits -----
 
-def test_random_split_exact_and_stable(spark):
-    df = spark.createDataFrame([(i, datetime(2020, 1, 1, tzinfo=timezone.utc), float(i)) for i in range(100)],
-                               "scout_id long, scraped_at timestamp, y double")
-    a = splits.split_random(df)
-    assert a.where("split = 'test'").count() == 20
-    b = splits.split_random(df.repartition(7))
-    assert sorted(rows(a, "scout_id", "split")) == sorted(rows(b, "scout_id", "split"))
+def test_random_split_depends_only_on_seed_and_rows(spark):
+    df = spark.createDataFrame([(i % 37, datetime(2021, 3, 1 + i % 28, i % 24, tzinfo=timezone.utc), float(i))
+                                for i in range(333)], "scout_id long, scraped_at timestamp, y double")
+    chosen = lambda frame: sorted(r["y"] for r in splits.split_random(frame).where("split = 'test'").collect())
+    first = chosen(df)
+    assert len(first) == math.ceil(0.2 * 333)
+    assert chosen(df.repartition(5)) == first
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+        assert chosen(df) == first
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
 
 
 def test_grouped_split_holds_out_whole_groups(spark):
@@ -262,12 +289,14 @@ def test_grouped_split_holds_out_whole_groups(spark):
     assert per_group.where("s = 'test'").count() == math.ceil(0.2 * 3)
 
 
-def test_region_holdout_sends_nulls_to_train(spark):
-    data = [("North",)] * 40 + [("South",)] * 30 + [("East",)] * 30 + [(None,)] * 5
-    out = splits.split_region_holdout(spark.createDataFrame(data, "region string"), "region", ["East"])
-    assert out.where("split = 'test'").count() == 30 and out.where("split = 'train'").count() == 75
+def test_region_holdout_takes_exactly_the_listed_regions(spark):
+    places = ["harbour", "hill", None, "harbour", "old town", "hill", "mill"]
+    df = spark.createDataFrame(list(enumerate(places)), "scout_id long, area string")
+    out = splits.split_region_holdout(df, "area", ["hill", "mill"])
+    assert {r["scout_id"] for r in out.where("split = 'test'").collect()} == {1, 5, 6}
+    assert {r["scout_id"] for r in out.where("split = 'train'").collect()} == {0, 2, 3, 4}
     with pytest.raises(ValueError):
-        splits.split_region_holdout(spark.createDataFrame(data, "region string"), "region", ["West"])
+        splits.split_region_holdout(df, "area", ["island"])
 
 
 def test_temporal_split_latest_fifth(spark):
@@ -301,33 +330,30 @@ def test_three_way_and_kfold_laws(spark):
 
 # ----- intervals and drift -----
 
-def test_conformal_coverage_near_nominal(spark):
-    rng = np.random.default_rng(42)
-    truth = rng.uniform(400, 2500, 5000)
-    pred = truth * np.exp(rng.normal(0, 0.15, 5000))
-    df = spark.createDataFrame([(float(a), float(p)) for a, p in zip(truth, pred)], "actual double, estimate double")
-    cal, test = df.limit(2500), df.subtract(df.limit(2500))
-    radius = intervals.calibrate(cal)
-    cov, _ = intervals.coverage_summary(intervals.with_interval(test, radius))
-    assert 0.87 <= cov <= 0.93
-
-
-def test_conformal_bounds_bracket_the_estimate(spark):
-    cal = spark.createDataFrame([(100.0, 110.0), (200.0, 190.0), (300.0, 330.0)], "actual double, estimate double")
-    radius = intervals.calibrate(cal)
-    one = spark.createDataFrame([(500.0,)], "estimate double")
-    r = intervals.with_interval(one, radius).first()
-    assert r["interval_low"] == pytest.approx(454.59, abs=0.01)
-    assert r["interval_high"] == pytest.approx(549.93, abs=0.01)
-
-
-def test_psi_small_when_unshifted_large_when_shifted(spark):
-    rng = np.random.default_rng(42)
-    exp = spark.createDataFrame([(float(v),) for v in rng.normal(0, 1, 5000)], "x double")
-    same = spark.createDataFrame([(float(v),) for v in rng.normal(0, 1, 5000)], "x double")
-    moved = spark.createDataFrame([(float(v),) for v in rng.normal(1.5, 1, 5000)], "x double")
-    assert drift.psi_report(exp, same, ["x"]).first()["psi"] < 0.05
-    assert drift.psi_report(exp, moved, ["x"]).first()["psi"] > 0.25
+def test_interval_covers_nine_tenths_of_exchangeable_offers(spark):
+    # Errors on a fixed grid of factors, dealt alternately to both sets.
+    factors = np.exp(np.linspace(-0.4, 0.4, 4001))
+    frame = lambda f: spark.createDataFrame([(float(v), 900.0) for v in 900 * f], "actual double, estimate double")
+    radius = intervals.calibrate(frame(factors[::2]))
+    share, _ = intervals.coverage_summary(intervals.with_interval(frame(factors[1::2]), radius))
+    assert share == pytest.approx(0.9, abs=0.002)
+
+
+def test_interval_is_symmetric_on_the_log_scale(spark):
+    # Every calibration estimate is off by the same factor of (1 + rent), so that is the radius.
+    known = [(250.0 * k - 1, 250.0 * k * 1.2 - 1) for k in range(1, 40)]
+    radius = intervals.calibrate(spark.createDataFrame(known, "actual double, estimate double"))
+    r = intervals.with_interval(spark.createDataFrame([(1199.0,)], "estimate double"), radius).first()
+    assert (r["interval_low"], r["interval_high"]) == pytest.approx((999.0, 1439.0))
+
+
+def test_psi_of_known_shares(spark):
+    frame = lambda values: spark.createDataFrame([(float(v),) for v in values], "x double")
+    base = frame(range(1000))
+    assert drift.psi_report(base, frame(range(1000)), ["x"]).first()["psi"] == pytest.approx(0.0, abs=1e-12)
+    # Only the upper half of the ten bins: five shares double, five fall to the floor.
+    half = drift.psi_report(base, frame(range(500, 1000)), ["x"]).first()["psi"]
+    assert half == pytest.approx(5 * (0.1 * math.log(2) + (1e-4 - 0.1) * math.log(1e-3)), rel=0.02)
 
 
 def test_psi_zero_with_two_or_fewer_edges(spark):

@@ -1,106 +1,78 @@
-"""Streaming jobs equal their batch versions, also after a stop and restart."""
-
-from datetime import timedelta
+"""Streaming jobs equal their batch versions, whatever order the log's files arrive in."""
 
 import pytest
-from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from rentforge import presets as P
 from rentforge.operators import quality
 from rentforge.plans import common as C
 from rentforge.plans import monitoring
-from rentforge.streaming import jobs
 from rentforge.sources import tables
+from rentforge.streaming import jobs
+
+PARTS = 5
 
 
 @pytest.fixture(scope="module")
-def request_parts(spark, sf001, tmp_path_factory):
-    """The request log split into four Parquet files in arrival order."""
-    folder = str(tmp_path_factory.mktemp("requests"))
-    req = tables.read_requests(spark, sf001).withColumn(
-        "__part", F.ntile(4).over(Window.orderBy("logged_at", "request_id")))
-    for k in range(1, 5):
-        (req.where(F.col("__part") == k).drop("__part").coalesce(1)
-         .write.mode("overwrite").parquet(f"{folder}/part{k}"))
+def shuffled_log(spark, sf001, tmp_path_factory):
+    """The request log cut at random: every file spans the whole period, and some repeats
+    of a request lie in another file than the first copy."""
+    folder = str(tmp_path_factory.mktemp("requests") / "log")
+    log = tables.read_requests(spark, sf001).withColumn("part", (F.rand(11) * PARTS).cast("int"))
+    log.write.partitionBy("part").parquet(folder)
     return folder
 
 
-def stage(spark, src, dst, parts):
-    for k in parts:
-        spark.read.parquet(f"{src}/part{k}").coalesce(1).write.mode("overwrite").parquet(f"{dst}/quote_requests_{k}")
+def arrive(spark, log, live, parts):
+    for part in parts:
+        spark.read.schema(tables.REQUESTS_SCHEMA).parquet(f"{log}/part={part}").coalesce(1).write.parquet(f"{live}/{part}")
 
 
-def test_serving_resumes_without_loss_or_repeats(spark, sf001, request_parts, tmp_path):
-    live = str(tmp_path / "live")
-    out = str(tmp_path / "out")
-    ensemble = C.ensembles(spark, sf001, [P.SERVED_MODEL_ID])[P.SERVED_MODEL_ID]
-    radius = C.served_radius(spark, sf001)
+def source(spark, live):
+    """One file per batch."""
+    return (spark.readStream.schema(tables.REQUESTS_SCHEMA).option("recursiveFileLookup", "true")
+            .option("maxFilesPerTrigger", 1).parquet(live))
 
-    def run():
-        src = spark.readStream.schema(tables.REQUESTS_SCHEMA).option("recursiveFileLookup", "true").parquet(live)
-        q = jobs.serve_requests(src, ensemble, radius, f"{out}/log", f"{out}/quarantine", f"{out}/ck")
-        q.awaitTermination()
 
-    stage(spark, request_parts, live, [1, 2])
-    run()
-    stage(spark, request_parts, live, [3, 4])
-    run()
-    log = jobs.read_log(spark, f"{out}/log")
-    assert log.count() == log.select("request_id").distinct().count()
-    batch = quality.accepted_requests(tables.read_requests(spark, sf001))
-    assert log.count() == batch.count()
-    want = jobs.scored_requests(batch, ensemble, radius).select("request_id", "predicted_rent")
-    got = log.select("request_id", F.col("predicted_rent").alias("p"))
-    assert want.join(got, "request_id").where(F.col("predicted_rent") != F.col("p")).count() == 0
+def test_serving_logs_every_request_once(spark, sf001, shuffled_log, tmp_path):
+    live, out = str(tmp_path / "live"), str(tmp_path / "out")
+    ensemble = C.ensembles(spark, sf001, [P.SERVED_MODEL_ID])[P.SERVED_MODEL_ID]
+    radius = C.served_radius(spark, sf001)
+    for parts in ([3, 0], [4, 1, 2]):  # a stop and a restart in between
+        arrive(spark, shuffled_log, live, parts)
+        jobs.serve_requests(source(spark, live), ensemble, radius, f"{out}/log", f"{out}/quarantine",
+                            f"{out}/checkpoint").awaitTermination()
+    columns = ["request_id", "predicted_rent", "interval_low", "interval_high"]
+    got = jobs.read_log(spark, f"{out}/log").select(columns)
+    want = jobs.scored_requests(quality.accepted_requests(tables.read_requests(spark, sf001)), ensemble,
+                                radius).select(columns)
+    assert sorted(got.collect()) == sorted(want.collect())
     rejected = spark.read.json(f"{out}/quarantine")
-    assert rejected.select("request_id").distinct().count() == \
-        quality.request_contract(tables.read_requests(spark, sf001)).where("NOT accepted").count()
-
-
-def test_stream_drift_equals_batch_after_restart(spark, sf001, request_parts, tmp_path):
-    live = str(tmp_path / "live")
-    out = str(tmp_path / "out")
-    edges, expected = jobs.frozen_expected(spark, C.modelling_rows(spark, sf001), P.DRIFT_FEATURES)
-
-    def run():
-        src = spark.readStream.schema(tables.REQUESTS_SCHEMA).option("recursiveFileLookup", "true").parquet(live)
-        jobs.drift_stream(src, edges, expected, f"{out}/psi", f"{out}/ck").awaitTermination()
-
-    stage(spark, request_parts, live, [1])
-    run()
-    stage(spark, request_parts, live, [2, 3, 4])
-    run()
-    got = {r["feature"]: (r["n_actual"], r["psi"]) for r in jobs.latest_batch(spark, f"{out}/psi").collect()}
-    want = {r["feature"]: (r["n_actual"], r["psi"]) for r in monitoring.drift_check(spark, sf001).collect()}
-    assert got.keys() == want.keys()
-    for f in want:
-        assert got[f][0] == want[f][0] and got[f][1] == pytest.approx(want[f][1], rel=1e-9)
-
-
-def test_late_row_changes_only_its_week(spark, sf001, request_parts, tmp_path):
-    live = str(tmp_path / "live")
-    out = str(tmp_path / "out")
-    edges, expected = jobs.frozen_expected(spark, C.modelling_rows(spark, sf001), P.DRIFT_FEATURES)
-
-    def run():
-        src = spark.readStream.schema(tables.REQUESTS_SCHEMA).option("recursiveFileLookup", "true").parquet(live)
-        jobs.weekly_drift_stream(src, edges, expected, f"{out}/psi", f"{out}/ck").awaitTermination()
-
-    stage(spark, request_parts, live, [1, 2, 3, 4])
-    run()
-    before = {(r["week_start"], r["feature"]): r["n_actual"] for r in jobs.latest_batch(spark, f"{out}/psi").collect()}
-    first = quality.accepted_requests(tables.read_requests(spark, sf001)).where(
-        F.col("living_space").isNotNull()).orderBy("ts").limit(1)
-    # A late arrival made up for the test: a new request whose event time lies in the
-    # first week, logged after every request seen so far.
-    last_logged = tables.read_requests(spark, sf001).agg(F.max("logged_at")).first()[0]
-    late = first.select(*[(F.col(c) + F.lit(10 ** 9)).alias(c) if c == "request_id" else
-                          F.lit(last_logged + timedelta(hours=1)).cast("timestamp").alias(c) if c == "logged_at"
-                          else F.col(c) for c in first.columns])
-    late.coalesce(1).write.mode("overwrite").parquet(f"{live}/quote_requests_late")
-    run()
-    after = {(r["week_start"], r["feature"]): r["n_actual"] for r in jobs.latest_batch(spark, f"{out}/psi").collect()}
-    changed = {k for k in after if after[k] != before.get(k)}
-    week = first.select(F.window("ts", *jobs.WEEK)["start"]).first()[0]
-    assert changed and all(k[0] == week for k in changed)
+    contract = quality.request_contract(tables.read_requests(spark, sf001))
+    assert rejected.count() == contract.where("NOT accepted").count()
+
+
+@pytest.mark.parametrize("weekly", [False, True])
+def test_drift_equals_the_batch_result_with_the_first_edges(spark, sf001, shuffled_log, tmp_path, weekly):
+    live, out = str(tmp_path / "live"), str(tmp_path / "out")
+    offers = C.modelling_rows(spark, sf001)
+    # After the restart the offers have changed; the edges from before must still hold.
+    for parts, rows in (([2, 4], offers), ([1, 3, 0], offers.withColumn("living_space", F.lit(50.0)))):
+        arrive(spark, shuffled_log, live, parts)
+        edges, expected = jobs.frozen_expected(spark, lambda: rows, P.DRIFT_FEATURES, f"{out}/expected")
+        jobs.drift_stream(source(spark, live), edges, expected, out, weekly=weekly).awaitTermination()
+    got = jobs.latest_batch(spark, f"{out}/psi")
+    counts = jobs.latest_batch(spark, f"{out}/counts")
+    if weekly:
+        totals = {r[0]: r[1] for r in got.groupBy("feature").agg(F.sum("n_actual")).collect()}
+        want = {r["feature"]: r["n_actual"] for r in monitoring.drift_check(spark, sf001).collect()}
+        assert totals == want
+    else:
+        got = {r["feature"]: (r["n_expected"], r["n_actual"], r["psi"]) for r in got.collect()}
+        want = {r["feature"]: (r["n_expected"], r["n_actual"], r["psi"])
+                for r in monitoring.drift_check(spark, sf001).collect()}
+        assert got.keys() == want.keys()
+        for feature, expected_row in want.items():
+            assert got[feature] == pytest.approx(expected_row, rel=1e-9)
+        totals = {feature: row[1] for feature, row in got.items()}
+    assert {r[0]: r[1] for r in counts.groupBy("feature").agg(F.sum("count")).collect()} == totals
