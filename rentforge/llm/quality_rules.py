@@ -66,7 +66,7 @@ def grow(x: dict[str, np.ndarray], y: np.ndarray, max_tests: int, cuts: int) ->
         p0, n0 = y[inside].sum(), (~y[inside]).sum()
         if not p0 or not n0:
             break
-        best = (1e-9, None, None)
+        best = (1e-9, None)
         for name, values in x.items():
             v, t = values[inside], y[inside]
             edges = np.unique(np.quantile(v, np.linspace(0, 1, cuts + 1)[:-1]))
@@ -79,7 +79,9 @@ def grow(x: dict[str, np.ndarray], y: np.ndarray, max_tests: int, cuts: int) ->
                     gain = np.where(p > 0, p * (np.log2(p / (p + n)) - np.log2(p0 / (p0 + n0))), -1)
                 i = int(gain.argmax())
                 if gain[i] > best[0]:
-                    best = (gain[i], (name, op, float(edges[i])), None)
+                    # Halfway to the next value, so that unseen rows near the edge fall on their own side.
+                    threshold = (v[v <= edges[i]].max(initial=edges[0]) + v[v > edges[i]].min(initial=edges[-1])) / 2
+                    best = (gain[i], (name, op, float(threshold)))
         if best[1] is None:
             break
         rule.tests.append(best[1])
