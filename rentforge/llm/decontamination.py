@@ -19,9 +19,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from rentforge.llm.text import utf8_list, written
+from rentforge.llm.text import utf8_texts, written
 
-SEGMENT_BYTES = 8 << 20
+SEGMENT_BYTES = 6 << 20
 QUERY_WORDS = 500_000
 
 # Lower-cases A-Z and turns ASCII characters other than letters and digits into spaces.
@@ -79,7 +79,7 @@ def build_index(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
         size = 0
         for batch in batches:
             first = 0
-            for row, text in enumerate(utf8_list(batch.column(1))):
+            for row, text in enumerate(utf8_texts(batch.column(1))):
                 texts.append(text)
                 size += len(text)
                 if size >= SEGMENT_BYTES:

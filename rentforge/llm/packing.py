@@ -24,7 +24,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
-from rentforge.llm.text import utf8_list
+from rentforge.llm.text import utf8_texts
 
 SPLIT_PATTERN = (r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+""")
 SENTENCE_ENDS = (b".", b"!", b"?", b"\n")
@@ -184,7 +184,7 @@ def pack_documents(docs: DataFrame, rank_file: str | None = None, width: int = 1
         waiting, sequence = _Waiting(), TaskContext.get().partitionId() << 40
         for batch in batches:
             first = 0
-            for row, text in enumerate(utf8_list(batch.column(1))):
+            for row, text in enumerate(utf8_texts(batch.column(1))):
                 ids = tokenizer.ids(text.decode()) + end
                 waiting.ids.append(ids)
                 waiting.tokens += len(ids) // 4

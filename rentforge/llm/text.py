@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -16,11 +16,21 @@ from rentforge.session import scratch_path
 ASCII_LOWER = bytes(b + 32 if 65 <= b <= 90 else b for b in range(256))
 
 
+# Rows of an Arrow batch that are held as Python objects at once.
+ROWS_AT_ONCE = 500
+
+
 def utf8_list(texts: pa.Array) -> list[bytes]:
     """The texts of an Arrow column as UTF-8 bytes; null becomes an empty text."""
     return [t or b"" for t in texts.cast(pa.large_binary()).to_pylist()]
 
 
+def utf8_texts(texts: pa.Array) -> Iterator[bytes]:
+    """The same one after the other, a few hundred rows at a time."""
+    for at in range(0, len(texts), ROWS_AT_ONCE):
+        yield from utf8_list(texts.slice(at, ROWS_AT_ONCE))
+
+
 def with_text_columns(df: DataFrame, text: Column, schema: T.StructType,
                       compute: Callable[[list[bytes]], list[np.ndarray]]) -> DataFrame:
     """Add columns computed from whole texts, one Arrow batch at a time.
@@ -32,7 +42,8 @@ def with_text_columns(df: DataFrame, text: Column, schema: T.StructType,
     fields = [f.name for f in schema]
 
     def evaluate(texts: pa.Array) -> pa.Array:
-        return pa.StructArray.from_arrays([pa.array(v) for v in compute(utf8_list(texts))], names=fields)
+        parts = [compute(utf8_list(texts.slice(at, ROWS_AT_ONCE))) for at in range(0, max(1, len(texts)), ROWS_AT_ONCE)]
+        return pa.StructArray.from_arrays([pa.array(np.concatenate(v)) for v in zip(*parts)], names=fields)
 
     # Marked as non-deterministic so that a later filter does not run it again.
     udf = F.arrow_udf(evaluate, schema).asNondeterministic()
