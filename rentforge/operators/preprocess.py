@@ -187,6 +187,25 @@ def fit_preprocessor(df: DataFrame, numeric: Sequence[str] = tuple(P.NUMERIC_FEA
     return fitted
 
 
+def unseen_categories(fitted: FittedPreprocessor, df: DataFrame) -> DataFrame:
+    """``(feature, category, n)``: values of ``df`` that the fitted rows never had; null is 'unknown'."""
+    long = df.select(F.inline(F.array(*[
+        F.struct(F.lit(c).alias("feature"), F.coalesce(F.col(c).cast("string"), F.lit(UNKNOWN)).alias("category"))
+        for c in fitted.categorical])))
+    seen = F.create_map(*[v for c in fitted.categorical
+                          for v in (F.lit(c), F.array(*map(F.lit, fitted.categories[c])).cast("array<string>"))])
+    counts = long.groupBy("feature", "category").agg(F.count(F.lit(1)).alias("n"))
+    return counts.where(~F.array_contains(seen[F.col("feature")], F.col("category")))
+
+
+def require_known_categories(fitted: FittedPreprocessor, df: DataFrame) -> DataFrame:
+    """``df`` itself, for strict encoding; fails and names a value that the fitted rows never had."""
+    first = unseen_categories(fitted, df).orderBy("feature", "category").first()
+    if first is not None:
+        raise ValueError(f"unseen category in {first['feature']}: {first['category']!r}")
+    return df
+
+
 def infer_feature_roles(schema: T.StructType, exclude: Sequence[str] = (),
                         requested: Sequence[str] | None = None) -> list[tuple[str, str]]:
     """``(column, role)``: numeric types are ``numeric``, strings ``categorical``; others get none."""

@@ -13,6 +13,7 @@ from rentforge.operators import mapping, splits
 from rentforge.operators.models import (ModelSpec, boosted_trees_spec, fit_bundle, fitted_constant, predict,
                                         random_forest_spec)
 from rentforge.operators.preprocess import fit_preprocessor, infer_feature_roles
+from rentforge.operators.preprocess import unseen_categories as find_unseen
 from rentforge.plans import common as C
 from rentforge.plans import monitoring as _M
 from rentforge.plans import sql_fragments as Q
@@ -35,6 +36,13 @@ def impute_and_scale(spark: SparkSession, base_dir: str) -> DataFrame:
     return long.select("request_id", names[F.col("position")].alias("feature"), "value")
 
 
+def unseen_categories(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Category values of accepted requests that the modelling rows never had, with their share of requests."""
+    prep = fit_preprocessor(C.modelling_rows(spark, base_dir), numeric=())
+    requests = request_features(spark, base_dir)
+    return find_unseen(prep, requests).withColumn("share", F.col("n") / F.lit(requests.count()))
+
+
 def one_hot_encode(spark: SparkSession, base_dir: str) -> DataFrame:
     """One-hot slots set for accepted requests; unseen and first categories set none."""
     prep = fit_preprocessor(C.modelling_rows(spark, base_dir), numeric=())

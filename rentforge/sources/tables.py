@@ -51,6 +51,12 @@ REQUESTS_SCHEMA = T.StructType([
     T.StructField("cellar", T.BooleanType()),
 ])
 
+AGREED_SCHEMA = T.StructType([
+    T.StructField("request_id", T.LongType()),
+    T.StructField("reported_at", T.TimestampType()),
+    T.StructField("agreed_rent", T.DoubleType()),
+])
+
 TREE_MODELS_SCHEMA = T.StructType([
     T.StructField("model_id", T.LongType()),
     T.StructField("name", T.StringType()),
@@ -76,6 +82,7 @@ TREE_NODES_SCHEMA = T.StructType([
 SCHEMAS = {
     "rental_offers": OFFERS_SCHEMA,
     "quote_requests": REQUESTS_SCHEMA,
+    "agreed_rents": AGREED_SCHEMA,
     "tree_models": TREE_MODELS_SCHEMA,
     "tree_nodes": TREE_NODES_SCHEMA,
 }
