@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from rentforge.llm import (decontamination, language_id, license_scan, line_dedup, packing, quality_gam, quality_rules,
                            sharding, simhash_dedup, toxicity)
-from rentforge.llm.text import id_remainder
+from rentforge.llm.text import id_remainder, written
 
 
 def table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
@@ -84,7 +84,8 @@ def pages_without_boilerplate(spark: SparkSession, base_dir: str) -> DataFrame:
     """Visible text of every web page without the lines that its host repeats."""
     pages = table(spark, base_dir, "pages").select(
         "page_id", "url", line_dedup.host(F.col("url")).alias("host"), line_dedup.visible_lines(F.col("html")).alias("text"))
-    return line_dedup.drop_boilerplate(pages, "host", dropped_col="n_dropped")
+    # The lines are counted first and filtered afterwards; the pages are parsed once for both.
+    return line_dedup.drop_boilerplate(written(spark, pages, "page-texts"), "host", dropped_col="n_dropped")
 
 
 def page_licenses(spark: SparkSession, base_dir: str) -> DataFrame:
