@@ -15,6 +15,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rentforge.llm.text import written
+
 # Customary notices and opening sentences, by SPDX identifier.
 TEMPLATES = [
     ("AGPL-3.0", "This work is licensed under the GNU Affero General Public License, version 3"),
@@ -101,12 +103,14 @@ def scan_licenses(spark: SparkSession, files: DataFrame, path: Column, text: Col
     Null texts state nothing; null paths inherit nothing.
     """
     vocabulary = sorted({w for _, words in template_terms(templates) for w in words})
-    idf, other_idf = rarity(files, text, vocabulary)
+    # Written once, as every step below reads the texts or the paths again.
+    rows = written(spark, files.select(F.col(key_col).alias("key"), path.alias("path"), text.alias("text")), "files")
+    idf, other_idf = rarity(rows, F.col("text"), vocabulary)
     # A line with more words from outside the templates cannot be similar enough to any.
     heaviest = max(sum(idf[w]**2 for w in words) for _, words in template_terms(templates))
     spare = int(heaviest * (1 / min_similarity**2 - 1) / other_idf**2)
     known = F.array(*map(F.lit, vocabulary))
-    rows = files.select(F.col(key_col).alias("key"), path.alias("path"), text.alias("text")).withColumn(
+    rows = rows.withColumn(
         "directory", F.when(F.instr("path", "/") > 0, F.regexp_replace("path", r"/[^/]*$", "")).otherwise(""))
     lines = rows.select("key", "path", "directory", F.posexplode(F.split("text", "\n")).alias("at", "line"))
     words = words_of(F.col("line"))
