@@ -36,7 +36,7 @@ def model_spec(name: str) -> ModelSpec:
     if name == "random_forest":
         return random_forest_spec()
     if name == "boosted_trees":
-        return boosted_trees_spec(depth=5)
+        return boosted_trees_spec()
     raise ValueError(f"unknown model: {name}")
 
 
@@ -177,8 +177,8 @@ def draw_candidates(n: int = P.SEARCH_CANDIDATES, seed: int = P.SEED, space=None
 
 
 def candidate_spec(c: dict) -> ModelSpec:
-    """Log-target boosted trees for one candidate; leaves map to depth ``ceil(log2(leaves))``."""
-    return boosted_trees_spec(depth=max(1, math.ceil(math.log2(c["num_leaves"]))), trees=c["n_trees"],
+    """Log-target boosted trees for one candidate; the depth keeps every tree within its leaves."""
+    return boosted_trees_spec(depth=max(1, math.floor(math.log2(c["num_leaves"]))), trees=c["n_trees"],
                               learning_rate=c["learning_rate"], log_target=True,
                               min_rows_per_leaf=c["min_rows_per_leaf"], row_sample=c["row_sample"],
                               column_sample=c["column_sample"])
@@ -246,8 +246,8 @@ def tune_and_calibrate(spark: SparkSession, base_dir: str, n_candidates: int = P
     calib = rows.where(F.col("split") == "calibration")
     test = rows.where(F.col("split") == "test").persist()
     search, best = random_search_table(train, draw_candidates(n_candidates, space=space), k)
-    specs = {"gbm_default": boosted_trees_spec(depth=5, trees=default_trees),
-             "gbm_log_target": boosted_trees_spec(depth=5, trees=default_trees, log_target=True),
+    specs = {"gbm_default": boosted_trees_spec(trees=default_trees),
+             "gbm_log_target": boosted_trees_spec(trees=default_trees, log_target=True),
              "gbm_log_tuned": candidate_spec(best)}
     bundles = fit_many([(name, train, spec, None) for name, spec in specs.items()])
 

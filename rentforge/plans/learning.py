@@ -185,7 +185,7 @@ def random_forest(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def boosted_trees(spark: SparkSession, base_dir: str) -> DataFrame:
     """Gradient-boosted trees, 100 trees, learning rate 0.1."""
-    return _temporal_job(spark, base_dir, boosted_trees_spec(depth=5))
+    return _temporal_job(spark, base_dir, boosted_trees_spec())
 
 
 def boosted_trees_depth6(spark: SparkSession, base_dir: str) -> DataFrame:
