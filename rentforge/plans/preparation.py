@@ -149,6 +149,23 @@ def engineer_features(spark: SparkSession, base_dir: str) -> DataFrame:
     return feats.select(*IDS, "building_age", "age_bin", "size_bin", "log_size", "rooms_per_m2", "amenity_score")
 
 
+def import_offers_csv(spark: SparkSession, csv_path: str, out_dir: str | None = None) -> DataFrame:
+    """Load the portal's CSV export into a typed offers table and return it.
+
+    Writes ``offers`` and, for records that don't fit the declared columns, their
+    text in ``broken_records`` below ``out_dir``. Repeated records are kept.
+    """
+    out_dir = out_dir or scratch_path(spark, "imported-offers")
+    parsed_path = scratch_path(spark, "parsed-offers")
+    # Parsed once for both tables.
+    tables.read_offers_csv(spark, csv_path).write.parquet(parsed_path)
+    parsed = spark.read.parquet(parsed_path)
+    broken = F.col(tables.BROKEN_RECORD)
+    sinks.write_table(parsed.where(broken.isNull()).drop(tables.BROKEN_RECORD), f"{out_dir}/offers")
+    sinks.write_table(parsed.where(broken.isNotNull()).select(broken), f"{out_dir}/broken_records")
+    return spark.read.schema(tables.OFFERS_SCHEMA).parquet(f"{out_dir}/offers")
+
+
 def prepare_modelling_table(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
     """Validate, clean and engineer the metro offers; write the modelling table.
 

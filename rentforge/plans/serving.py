@@ -166,13 +166,13 @@ SERVED_ACCURACY_SQL = f"{_SERVED} {Q.metrics_select('ev')}"
 
 CONFORMAL_RADIUS_SQL = f"{_SERVED}, {Q.radius_cte('cal')} SELECT n, alpha, level, q FROM radius"
 
-_INTERVALS = f"""{_SERVED}, {Q.radius_cte('cal')},
+SCORED_INTERVALS_SQL = f"""{_SERVED}, {Q.radius_cte('cal')},
 iv AS (SELECT ev.*, exp(ln(1 + estimate) - q) - 1 AS interval_low, exp(ln(1 + estimate) + q) - 1 AS interval_high
        FROM ev, radius)"""
 
-EVALUATION_INTERVALS_SQL = f"{_INTERVALS} SELECT scout_id, scraped_at, actual, estimate, interval_low, interval_high FROM iv"
+EVALUATION_INTERVALS_SQL = f"{SCORED_INTERVALS_SQL} SELECT scout_id, scraped_at, actual, estimate, interval_low, interval_high FROM iv"
 
-INTERVAL_COVERAGE_SQL = f"""{_INTERVALS},
+INTERVAL_COVERAGE_SQL = f"""{SCORED_INTERVALS_SQL},
 seg AS (SELECT 'ALL' AS segment, * FROM iv UNION ALL SELECT district AS segment, * FROM iv WHERE district IS NOT NULL)
 SELECT segment, count(*) AS n, avg((interval_low <= actual AND actual <= interval_high)::DOUBLE) AS coverage,
        quantile_cont(interval_high - interval_low, 0.5) AS median_width

@@ -122,11 +122,29 @@ def read_tree_nodes(spark: SparkSession, base_dir: str) -> DataFrame:
     return read_table(spark, base_dir, "tree_nodes")
 
 
+# The dialect of the portal's export: quotes are doubled within quoted text, an empty
+# field is null and a quoted empty field is an empty text.
+CSV_DIALECT = {
+    "header": "true", "encoding": "UTF-8", "lineSep": "\n", "quote": '"', "escape": '"', "nanValue": "NaN",
+    "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false",
+    "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
+}
+BROKEN_RECORD = "broken_record"
+
+
 def read_offers_csv(spark: SparkSession, path: str) -> DataFrame:
-    """Read offers exported as headed CSV, postal code kept as text.
+    """Read offers exported as headed CSV, with the declared types.
 
-    Quoted fields may span lines (landlord descriptions hold newlines).
+    Text may hold line breaks, so each file is read by one task; large exports
+    come as many files. A record with a wrong number of fields or a value of the
+    wrong type has its text in ``broken_record``, which is null for sound ones.
     """
-    return (spark.read.schema(OFFERS_SCHEMA)
-            .option("header", True).option("multiLine", True)
-            .option("escape", '"').csv(path))
+    schema = T.StructType([*OFFERS_SCHEMA, T.StructField(BROKEN_RECORD, T.StringType())])
+    # Without pruning, the fields of a record are counted whichever columns are read.
+    # Empty fields stand for a text that no export holds, as Spark would take empty texts for null too.
+    offers = (spark.read.schema(schema).options(**CSV_DIALECT, emptyValue="", nullValue="\0").option("multiLine", True)
+              .option("enforceSchema", False).option("columnPruning", False)
+              .option("mode", "PERMISSIVE").option("columnNameOfCorruptRecord", BROKEN_RECORD).csv(path))
+    if not offers.inputFiles():
+        raise FileNotFoundError(f"no CSV file in {path}")
+    return offers

@@ -2,7 +2,7 @@
 
 import pytest
 
-from rentforge.plans import learning, market, monitoring, preparation, serving
+from rentforge.plans import learning, listings, market, monitoring, preparation, serving
 from rentforge.streaming import jobs as streaming
 from rentforge.testing import compare, duckdb_connection
 
@@ -52,6 +52,8 @@ CASES = {
     "impute_and_scale": (learning.impute_and_scale, learning.SCALED_REQUEST_NUMERICS_SQL),
     "one_hot_encode": (learning.one_hot_encode, learning.REQUEST_SLOTS_SQL),
     "feature_vector": (learning.feature_vector, learning.REQUEST_VECTORS_SQL),
+    "comparable_offers": (listings.comparable_offers, listings.COMPARABLE_OFFERS_SQL),
+    "find_mispriced_offers": (listings.find_mispriced_offers, listings.MISPRICED_OFFERS_SQL),
     "district_rent_index": (market.district_rent_index, market.DISTRICT_RENT_INDEX_SQL),
     "repost_detection": (market.repost_detection, market.REPOSTS_SQL),
     "listing_lifetime": (market.listing_lifetime, market.LISTING_LIFETIMES_SQL),
