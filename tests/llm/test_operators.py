@@ -116,6 +116,20 @@ def test_boilerplate_is_relative_to_the_site(spark):
     assert got == want
 
 
+def test_near_copies_of_a_page_are_no_boilerplate(spark):
+    rng = random.Random(11)
+    article, news = [sentence(rng, 12) for _ in range(10)], [sentence(rng, 40) for _ in range(3)]
+    texts = ["menu\n" + "\n".join(sentence(rng, 12) for _ in range(5)) for _ in range(160)]
+    for i in range(40):
+        lines, words = list(article), "\n".join(news).split(" ")
+        lines[i % 10] = sentence(rng, 12)
+        words[rng.choice([3, 50, 100])] = f"changed{i}"
+        texts += ["\n".join(lines), " ".join(words)]
+    df = spark.createDataFrame([(i, "a", t) for i, t in enumerate(texts)], "page_id long, site string, text string")
+    got = {r["page_id"]: r["text"] for r in line_dedup.drop_boilerplate(df, "site", merge_near_copies=True).collect()}
+    assert got == {i: t.removeprefix("menu\n") for i, t in enumerate(texts)}
+
+
 def test_licences_are_stated_or_inherited(spark):
     files = [("x/LICENSE", "Apache License, Version 2.0\nlicensed under the Apache License, version 2.0"), ("x/a.py", "code"),
              ("x/y/b.py", "prose\nReleased under the MIT licence. Released under the MIT License"), ("x/y/z/c.py", None),
