@@ -11,6 +11,7 @@ are tried besides.
 from __future__ import annotations
 
 import base64
+import json
 import os
 from array import array
 from collections import deque
@@ -32,18 +33,27 @@ TOKENS_AT_ONCE = 1 << 20
 
 
 class ByteTokenizer:
-    """Byte-level BPE from a rank file."""
+    """Byte-level BPE from a rank file and the added tokens of the ``.json`` file beside it.
+
+    A text that spells an added token, such as an end-of-text mark, gets that token's one id.
+    """
 
     def __init__(self, rank_file: str):
         with open(rank_file, "rb") as lines:
             ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
-        self.encoding = tiktoken.Encoding("corpus", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
-        self.ends_sentence = np.zeros(max(ranks.values()) + 2, bool)
+        with open(os.path.splitext(rank_file)[0] + ".json", encoding="utf-8") as file:
+            tokens = json.load(file)["added_tokens"]
+        if any(token[rule] for token in tokens for rule in ("single_word", "lstrip", "rstrip")):
+            raise ValueError("added tokens that depend on the text around them are not supported")
+        added = {token["content"]: token["id"] for token in tokens}
+        self.encoding = tiktoken.Encoding("corpus", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens=added)
+        self.added = set(added)
+        self.ends_sentence = np.zeros(self.encoding.n_vocab, bool)
         self.ends_sentence[[r for token, r in ranks.items() if token.endswith(SENTENCE_ENDS)]] = True
 
     def ids(self, text: str) -> bytes:
         """Token ids as unsigned 32-bit numbers in the machine's (little-endian) order."""
-        return array("I", self.encoding.encode_ordinary(text)).tobytes()
+        return array("I", self.encoding.encode(text, allowed_special=self.added)).tobytes()
 
 
 @dataclass(frozen=True)
@@ -142,7 +152,8 @@ def pack_documents(docs: DataFrame, rank_file: str | None = None, width: int = 1
     """Pack every document, followed by ``end_id``, into sequences of at most ``width`` tokens.
 
     ``rank_file`` is a byte-level BPE rank file, by default ``byte_bpe_50k.tiktoken``
-    in the folder that TOKENIZER_DIR names; every executor must hold it. Returns a
+    in the folder that TOKENIZER_DIR names; every executor must hold it and the
+    ``.json`` file of the same name. Returns a
     row per piece of a document: the id, ``start`` (tokens of the document before
     the piece), ``length``, ``tokens`` (little-endian unsigned 32-bit ids),
     ``doc_tokens``, ``sequence_id`` and ``offset`` in the sequence. Every token

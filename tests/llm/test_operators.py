@@ -7,6 +7,7 @@ from collections import Counter
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from rentforge.llm import (components, decontamination, license_scan, line_dedup, packing, sharding, simhash_dedup)
 
@@ -64,6 +65,16 @@ def test_packed_pieces_restore_every_document(spark, odd_documents, documents):
     assert set(pieces["doc_id"]) == set(texts)
 
 
+def test_added_tokens_have_one_id():
+    folder = os.environ["TOKENIZER_DIR"]
+    ours = packing.ByteTokenizer(os.path.join(folder, "byte_bpe_50k.tiktoken"))
+    whole = Tokenizer.from_file(os.path.join(folder, "byte_bpe_50k.json"))
+    # Made up for the test: texts that spell the end-of-text mark.
+    for text in ("one <|endoftext|> two", "<|endoftext|><|endoftext|>\n", "a<|endoftext|", "it's  x <|endoftext|>y", ""):
+        assert np.frombuffer(ours.ids(text), "<u4").tolist() == whole.encode(text, add_special_tokens=False).ids
+    assert np.frombuffer(ours.ids("<|endoftext|>"), "<u4").tolist() == [50256]
+
+
 def test_cuts_cost_no_more_than_any_other_choice():
     rng = np.random.default_rng(3)
     width, fee = 16, 2.0
