@@ -9,7 +9,7 @@ from rentforge.llm.simhash_dedup import near_duplicate_groups
 from rentforge.llm.text import written
 
 MAX_SHARE = 0.05
-MIN_PAGES = 10
+MIN_PAGES = 3  # fewer don't show that a site repeats a line
 COPY_SHARE = 0.5
 
 # Elements whose content is never shown, and tags that end a line.
@@ -92,7 +92,7 @@ def drop_boilerplate(pages: DataFrame, site_col: str, text_col: str = "text", ma
     Lines are compared without surrounding spaces; blank lines stay. A text of
     which nothing would be left is kept as it is: it repeats other pages as a
     whole, which is for near-duplicate removal to settle. Rows without a site
-    or a text, and sites with few pages, are unchanged. ``dropped_col`` names an
+    or a text, and sites with fewer than ``min_pages`` pages, are unchanged. ``dropped_col`` names an
     optional column for the number of lines removed. ``merge_near_copies`` suits
     plain documents; pages with large menus resemble each other without being copies.
     """

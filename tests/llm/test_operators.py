@@ -127,6 +127,13 @@ def test_boilerplate_is_relative_to_the_site(spark):
     assert got == want
 
 
+def test_one_share_decides_for_sites_of_every_size(spark):
+    pages = [(f"{n} pages", f"own {i}\n" + ("menu" if i < max(3, n // 8) else f"other {i}")) for n in (2, 8, 24, 240) for i in range(n)]
+    df = spark.createDataFrame(pages, "site string, text string")
+    out = line_dedup.drop_boilerplate(df, "site", dropped_col="n").groupBy("site").agg(F.sum("n")).collect()
+    assert dict(map(tuple, out)) == {"2 pages": 0, "8 pages": 3, "24 pages": 3, "240 pages": 30}
+
+
 def test_near_copies_of_a_page_are_no_boilerplate(spark):
     rng = random.Random(11)
     article, news = [sentence(rng, 12) for _ in range(10)], [sentence(rng, 40) for _ in range(3)]
