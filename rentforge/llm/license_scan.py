@@ -1,7 +1,8 @@
 """Licences of the files of a tree, from licence statements and licence files.
 
-Every line of a file is compared with licence templates by the cosine of sparse
-TF-IDF vectors. A file without a statement of its own takes the licence of the
+Every line of a file, and every run of words in it that is as long as a licence
+template, is compared with the templates by the cosine of sparse TF-IDF vectors.
+Licence titles that fill a line and SPDX tags name their licence directly. A file without a statement of its own takes the licence of the
 nearest directory above it that has a licence file. All steps are DataFrame
 operations.
 """
@@ -35,6 +36,16 @@ TEMPLATES = [
     ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0"),
     ("Unlicense", "This is free and unencumbered software released into the public domain"),
 ]
+# Lines that consist of a licence's title, in lower case and without punctuation.
+TITLES = {
+    "mit license": "MIT", "the mit license": "MIT", "the mit license mit": "MIT",
+    "apache license 2 0": "Apache-2.0", "apache license version 2 0": "Apache-2.0",
+    "bsd 3 clause license": "BSD-3-Clause", "mozilla public license version 2 0": "MPL-2.0",
+    "gnu general public license version 2": "GPL-2.0", "gnu general public license version 3": "GPL-3.0",
+    "gnu lesser general public license version 3": "LGPL-3.0", "gnu affero general public license version 3": "AGPL-3.0",
+    "the unlicense": "Unlicense",
+}
+SPDX_TAG = r"SPDX-License-Identifier:\s*\(?([A-Za-z0-9.+-]+(?:\s+(?:AND|OR|WITH)\s+[A-Za-z0-9.+-]+)*)"
 MIN_SIMILARITY = 0.75
 LICENSE_FILE_NAME = r"(?i)^(licen[cs]e|copying|unlicense)([-._].*)?$"
 
@@ -44,6 +55,36 @@ def words_of(text: Column) -> Column:
     return F.array_remove(F.array_distinct(F.split(F.lower(text), r"[^\p{L}\p{N}]+")), "")
 
 
+def word_runs(text: Column, lengths: Sequence[int], keys: Column) -> Column:
+    """The text, and its runs of so many words that hold one of ``keys``, as structs of ``line`` and ``first``,
+    which tells whether the run opens the text."""
+    words = F.array_remove(F.split(F.lower(text), r"[^\p{L}\p{N}]+"), "")
+    struct = lambda line, first: F.struct(line.alias("line"), first.alias("first"))
+
+    def runs(n: int) -> Column:
+        starts = F.filter(F.sequence(F.lit(1), F.greatest(F.size(words) - n + 1, F.lit(1))),
+                          lambda at: F.arrays_overlap(F.slice(words, at, n), keys))
+        return F.when(F.size(words) > n, F.transform(
+            starts, lambda at: struct(F.array_join(F.slice(words, at, n), " "), at == 1))).otherwise(F.array())
+
+    return F.concat(F.array(struct(F.trim(text), F.lit(True))), *map(runs, lengths))
+
+
+def telling_words(templates: Sequence[tuple[str, str]], idf: dict[str, float], min_similarity: float) -> list[str]:
+    """Words of which every text that is similar enough to a template holds at least one."""
+    keys = set()
+    for _, words in template_terms(templates):
+        # The square of the similarity is at most the shared part of the template's squared weight.
+        left = sum(idf[w]**2 for w in words)
+        least = min_similarity**2 * left * (1 - 1e-5)
+        for w in sorted(words, key=lambda w: (-idf[w], w)):
+            if left < least:
+                break
+            keys.add(w)
+            left -= idf[w]**2
+    return sorted(keys)
+
+
 def literal_rows(spark: SparkSession, rows: Sequence[tuple], names: Sequence[str]) -> DataFrame:
     """A small constant table."""
     structs = [F.struct(*(F.lit(v).alias(n) for v, n in zip(row, names))) for row in rows]
@@ -113,17 +154,30 @@ def scan_licenses(spark: SparkSession, files: DataFrame, path: Column, text: Col
     rows = rows.withColumn(
         "directory", F.when(F.instr("path", "/") > 0, F.regexp_replace("path", r"/[^/]*$", "")).otherwise(""))
     lines = rows.select("key", "path", "directory", F.posexplode(F.split("text", "\n")).alias("at", "line"))
+    keys = F.array(*map(F.lit, telling_words(templates, idf, min_similarity)))
+    lengths = sorted({len(re.findall(r"[^\W_]+", text)) for _, text in templates})
+    where = ["key", "path", "directory", "at"]
     words = words_of(F.col("line"))
-    short = (lines.withColumn("line", F.trim("line")).where(F.arrays_overlap(words, known))
+    short = (lines.where(F.arrays_overlap(words, keys)).select(*where, F.inline(word_runs(F.col("line"), lengths, keys)))
              .where(F.size(F.array_except(words, known)) <= spare))
-    stated = short.join(statements(spark, short, templates, idf, other_idf, min_similarity), "line")
+    similar = short.join(statements(spark, short, templates, idf, other_idf, min_similarity), "line")
+    title = F.trim(F.regexp_replace(F.lower("line"), r"[^\p{L}\p{N}]+", " "))
+    titles = F.create_map(*(F.lit(v) for pair in TITLES.items() for v in pair))
+    tag = F.regexp_extract("line", SPDX_TAG, 1)
+    named_directly = lines.where(F.lower("line").contains("license")).select(
+        *where, F.lit(True).alias("first"), F.when(tag != "", tag).otherwise(F.try_element_at(titles, title)).alias("license"),
+        F.lit(1.0).alias("similarity")).where(F.col("license").isNotNull())
+    # A line states one licence: the words of one notice are similar to those of others.
+    stated = (similar.select(named_directly.columns).union(named_directly).groupBy(*where)
+              .agg(F.min(F.struct((-F.col("similarity")).alias("d"), "license", (~F.col("first")).alias("later"))).alias("s"))
+              .select(*where, "s.license", (-F.col("s.d")).alias("similarity"), (~F.col("s.later")).alias("first")))
     best = F.min(F.struct((-F.col("similarity")).alias("d"), "license")).alias("best")
     own = stated.groupBy("key", "path").agg(best).select(
         F.col("key").alias("own_key"), F.col("path").alias("own_path"), F.col("best.license").alias("own"),
         (-F.col("best.d")).alias("similarity"))
 
     named = F.regexp_extract("path", "([^/]*)$", 1).rlike(LICENSE_FILE_NAME)
-    votes = (stated.where((F.col("at") == 0) | named).groupBy("directory", "license")
+    votes = (stated.where(((F.col("at") == 0) & F.col("first")) | named).groupBy("directory", "license")
              .agg(F.countDistinct("path").alias("files")))
     governed = votes.groupBy("directory").agg(F.min(F.struct((-F.col("files")).alias("n"), "license")).alias("v")).select(
         F.col("directory").alias("above"), F.col("v.license").alias("inherited"))

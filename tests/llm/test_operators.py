@@ -157,6 +157,21 @@ def test_licences_are_stated_or_inherited(spark):
     assert {r["id"]: r["license"] for r in out} == {0: "Apache-2.0", 1: "Apache-2.0", 2: "MIT", 3: "GPL-3.0", 4: "GPL-3.0", 5: None, 6: None}
 
 
+def test_licences_are_found_beside_other_text(spark):
+    texts = {
+        "Copyright (c) 2024 A. Writer. All rights reserved. Released under the MIT License.": "MIT",
+        "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated "
+        "documentation files, to deal in the Software without restriction": "MIT",
+        'Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except in compliance': "Apache-2.0",
+        "Our work, as ever: This work is licensed under the GNU Affero General Public License, version 3, and so on": "AGPL-3.0",
+        "MIT License": "MIT", "# SPDX-License-Identifier: MIT": "MIT", "// SPDX-License-Identifier: MIT OR Apache-2.0": "MIT OR Apache-2.0",
+        "a licence to roam, and a version of this work": None}
+    files = [(i, f"d{i}/a", t) for i, t in enumerate([*texts, *(f"plain text {i}" for i in range(40))])]
+    df = spark.createDataFrame(files, "id long, path string, text string")
+    out = license_scan.scan_licenses(spark, df, F.col("path"), F.col("text"), "id").where(f"id < {len(texts)}").collect()
+    assert {r["id"]: r["license"] for r in out} == dict(enumerate(texts.values()))
+
+
 # ----- near duplicates -----
 
 def test_all_near_fingerprints_are_found(spark):
