@@ -28,7 +28,7 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 def drop_site_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop lines that a large share of a source's documents repeat."""
-    return drop_boilerplate(docs, "source", merge_near_copies=True)
+    return drop_boilerplate(docs, "source", merge_near_copies=True, keep_repeats=True)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -86,12 +86,12 @@ def boilerplate_lines(pages: DataFrame, site: Column, text: Column, max_share: f
 
 def drop_boilerplate(pages: DataFrame, site_col: str, text_col: str = "text", max_share: float = MAX_SHARE,
                      min_pages: int = MIN_PAGES, dropped_col: str | None = None,
-                     merge_near_copies: bool = False) -> DataFrame:
+                     merge_near_copies: bool = False, keep_repeats: bool = False) -> DataFrame:
     """Remove the boilerplate lines of each site from ``text_col``; all rows and columns stay.
 
-    Lines are compared without surrounding spaces; blank lines stay. A text of
-    which nothing would be left is kept as it is: it repeats other pages as a
-    whole, which is for near-duplicate removal to settle. Rows without a site
+    Lines are compared without surrounding spaces; blank lines stay. A page
+    of boilerplate alone becomes empty; with ``keep_repeats`` it is kept as it is, for
+    a later near-duplicate removal to settle. Rows without a site
     or a text, and sites with fewer than ``min_pages`` pages, are unchanged. ``dropped_col`` names an
     optional column for the number of lines removed. ``merge_near_copies`` suits
     plain documents; pages with large menus resemble each other without being copies.
@@ -102,7 +102,9 @@ def drop_boilerplate(pages: DataFrame, site_col: str, text_col: str = "text", ma
     lines = F.split(text_col, "\n")
     kept = F.filter(lines, lambda line: ~F.coalesce(F.array_contains("_found", F.xxhash64(F.trim(line))), F.lit(False)))
     out = out.withColumn("_kept", F.when(F.col("_found").isNotNull(), kept))
-    changed = F.coalesce(F.exists("_kept", lambda line: F.trim(line) != ""), F.lit(False))
+    changed = F.coalesce(F.size("_kept") < F.size(lines), F.lit(False))
+    if keep_repeats:
+        changed &= F.exists("_kept", lambda line: F.trim(line) != "")
     if dropped_col:
         out = out.withColumn(dropped_col, F.when(changed, F.size(lines) - F.size("_kept")).otherwise(0))
     return (out.withColumn(text_col, F.when(changed, F.array_join("_kept", "\n")).otherwise(F.col(text_col)))

@@ -122,7 +122,7 @@ def test_boilerplate_is_relative_to_the_site(spark):
     pages = [(i, "a", f"menu\npage {i} of a\n menu ") for i in range(30)] + [(90 + i, "b", f"page {i} of b\nmenu") for i in range(3)]
     pages += [(50, None, "menu"), (51, "a", None), (52, "a", "menu"), *((60 + i, "a", "copied text") for i in range(40))]
     df = spark.createDataFrame(pages, "page_id long, site string, text string")
-    got = {r["page_id"]: r["text"] for r in line_dedup.drop_boilerplate(df, "site", max_share=0.5).collect()}
+    got = {r["page_id"]: r["text"] for r in line_dedup.drop_boilerplate(df, "site", max_share=0.5, keep_repeats=True).collect()}
     want = {i: f"page {i} of a" if i < 30 else t for i, _, t in pages}
     assert got == want
 
@@ -134,6 +134,13 @@ def test_one_share_decides_for_sites_of_every_size(spark):
     assert dict(map(tuple, out)) == {"2 pages": 0, "8 pages": 3, "24 pages": 3, "240 pages": 30}
 
 
+def test_pages_of_boilerplate_alone_become_empty(spark):
+    pages = [(i, "a", f"menu\npage {i}") for i in range(5)] + [(5, "a", "menu\nmenu"), (6, "a", None), (7, "a", "")]
+    df = spark.createDataFrame(pages, "page_id long, site string, text string")
+    got = {r["page_id"]: (r["text"], r["n"]) for r in line_dedup.drop_boilerplate(df, "site", dropped_col="n").collect()}
+    assert got == {**{i: (f"page {i}", 1) for i in range(5)}, 5: ("", 2), 6: (None, 0), 7: ("", 0)}
+
+
 def test_near_copies_of_a_page_are_no_boilerplate(spark):
     rng = random.Random(11)
     article, news = [sentence(rng, 12) for _ in range(10)], [sentence(rng, 40) for _ in range(3)]
