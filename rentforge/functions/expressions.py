@@ -127,6 +127,7 @@ def utc_day(time: str | Column) -> Column:
 def row_digest(df: DataFrame, columns: Sequence[str]) -> Column:
     """SHA-256 of the columns' values; rows have equal digests if all values are equal, nulls included."""
     # JSON leaves nulls out, so a null differs from any text; adding 0 makes -0.0 equal to 0.0.
-    values = [(F.col(c) + 0.0).alias(c) if isinstance(df.schema[c].dataType, (DoubleType, FloatType)) else F.col(c)
-              for c in columns]
+    # Times go in as microseconds, as JSON would cut them to milliseconds.
+    values = [(F.col(c) + 0.0).alias(c) if isinstance(df.schema[c].dataType, (DoubleType, FloatType))
+              else micros(df, c).alias(c) for c in columns]
     return F.unhex(F.sha2(F.to_json(F.struct(*values)), 256))

@@ -102,8 +102,13 @@ def version(spark: SparkSession, path: str) -> tuple:
 
 
 def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
-    """Read one of the known Parquet tables of ``base_dir`` with its declared schema."""
-    return spark.read.schema(SCHEMAS[name]).parquet(table_path(base_dir, name))
+    """Read one of the known Parquet tables of ``base_dir`` with its declared types.
+
+    Columns that the files lack stay absent, so checks can report them.
+    """
+    path = table_path(base_dir, name)
+    present = set(spark.read.parquet(path).columns)
+    return spark.read.schema(T.StructType([f for f in SCHEMAS[name] if f.name in present])).parquet(path)
 
 
 def read_offers(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -42,11 +42,11 @@ SERVED_COLUMNS = ["request_id", "ts", "living_space", "rooms", "floor", "year_co
                   "district", "predicted_rent", "interval_low", "interval_high", "model_name"]
 
 
-def request_stream(spark: SparkSession, folder: str, file_glob: str = "quote_requests*.parquet",
+def request_stream(spark: SparkSession, folder: str, log_glob: str = "quote_requests*.parquet",
                    max_files_per_trigger: int = MAX_FILES_PER_BATCH) -> DataFrame:
-    """The request log of ``folder`` as a stream of Parquet files matching ``file_glob``."""
-    return (spark.readStream.schema(REQUESTS_SCHEMA).option("pathGlobFilter", file_glob)
-            .option("maxFilesPerTrigger", max_files_per_trigger).parquet(folder))
+    """The request log of ``folder`` as a stream: Parquet files, or folders of them, that match ``log_glob``."""
+    return (spark.readStream.schema(REQUESTS_SCHEMA).option("maxFilesPerTrigger", max_files_per_trigger)
+            .parquet(f"{folder.rstrip('/')}/{log_glob}"))
 
 
 def without_retries(batch: DataFrame, batch_id: int, seen_path: str) -> DataFrame:

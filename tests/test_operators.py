@@ -136,7 +136,7 @@ def test_features_at_the_edges_of_their_bins(spark):
     odd = mapping.engineer_features(spark.createDataFrame(
         [(None, 64.0, 4.0), (1500, 0.0, 1.0)], "year_constructed int, living_space double, rooms double")).collect()
     assert odd[0]["building_age"] is None and odd[0]["age_bin"] is None
-    assert odd[0]["rooms_per_m2"] == 0.0625 and odd[1]["rooms_per_m2"] is None
+    assert odd[0]["rooms_per_m2"] == 0.0625 and odd[1]["rooms_per_m2"] == 0.1
     assert odd[0]["log_size"] == pytest.approx(math.log(65.0)) and odd[1]["size_bin"] is None
 
 
@@ -236,31 +236,35 @@ def test_scaling_divides_by_the_population_deviation_of_training_rows(spark):
     assert [r["position"] for r in prep.long_form(later, ["width"]).where("position > 0").collect()] == [2]
 
 
-def test_missing_fill_and_unknown_category(spark):
-    train = spark.createDataFrame([(1.0, "a"), (2.0, "b"), (float("nan"), None), (4.0, "c")], "num1 double, cat1 string")
-    prep = fit_preprocessor(train, ["num1"], ["cat1"])
-    assert prep.medians["num1"] == 2.0
-    assert prep.categories["cat1"] == ["a", "b", "c", "unknown"]
-    test = spark.createDataFrame([(5.0, "a"), (None, None)], "num1 double, cat1 string")
-    out = prep.prepared(test).collect()
-    assert all(r["num__num1"] is not None and not math.isnan(r["num__num1"]) for r in out)
-
-
-def test_vector_stages_match_long_form(spark):
-    train = spark.createDataFrame([(1.0, "a"), (2.0, "b"), (3.0, "a"), (4.0, "c")], "num1 double, cat1 string")
-    prep = fit_preprocessor(train, ["num1"], ["cat1"])
-    cur = train
-    for st in prep.stages(train):
-        cur = st.transform(cur)
-    vecs = [r["features"].toArray().tolist() for r in cur.collect()]
-    assert [len(v) for v in vecs] == [3] * 4
-    assert [v[1:] for v in vecs] == [[0, 0], [1, 0], [0, 0], [0, 1]]
-
-
-def test_feature_roles_by_type(spark):
-    df = spark.createDataFrame([(1.0, 2, "x", True)], "num1 double, num2 int, cat1 string, flag boolean")
-    assert infer_feature_roles(df.schema) == [("num1", "numeric"), ("num2", "numeric"), ("cat1", "categorical")]
-    assert infer_feature_roles(df.schema, requested=["num1", "absent"]) == [("num1", "numeric")]
+def test_gaps_take_the_training_median_and_their_own_category(spark):
+    halls = spark.createDataFrame([(30.0, "wood"), (None, "brick"), (90.0, None), (float("nan"), "wood"), (50.0, "stone"),
+                                   (70.0, "brick")], "height double, wall string")
+    prep = fit_preprocessor(halls, ["height"], ["wall"])
+    assert prep.medians == {"height": 60.0}
+    assert prep.categories == {"wall": ["brick", "stone", "unknown", "wood"]}
+    gap, exact = prep.prepared(spark.createDataFrame([(None, None), (60.0, "unknown")], halls.schema)).collect()
+    assert gap["num__height"] == exact["num__height"] and gap["cat__wall"] == exact["cat__wall"]
+
+
+def test_assembled_vector_holds_what_the_long_form_lists(spark):
+    halls = spark.createDataFrame([(i, 7.0 * i, i % 3, "ABCD"[i % 4]) for i in range(12)],
+                                  "id long, height double, doors int, wall string")
+    prep = fit_preprocessor(halls, ["height", "doors"], ["wall"])
+    assembled = halls
+    for stage in prep.stages(halls):
+        assembled = stage.transform(assembled)
+    dense = {r["id"]: np.zeros(5) for r in halls.collect()}
+    for r in prep.long_form(halls, ["id"]).collect():
+        dense[r["id"]][r["position"]] = r["value"]
+    for r in assembled.collect():
+        assert r["features"].toArray() == pytest.approx(dense[r["id"]])
+
+
+def test_roles_follow_types_and_leave_flags_out(spark):
+    schema = spark.createDataFrame([], "wall string, lift boolean, doors int, height double, built date").schema
+    roles = [("wall", "categorical"), ("doors", "numeric"), ("height", "numeric")]
+    assert infer_feature_roles(schema) == roles
+    assert infer_feature_roles(schema, exclude=["wall"], requested=["height", "wall", "colour"]) == roles[2:]
 
 
 # ----- splits -----

@@ -76,3 +76,12 @@ def test_drift_equals_the_batch_result_with_the_first_edges(spark, sf001, shuffl
             assert got[feature] == pytest.approx(expected_row, rel=1e-9)
         totals = {feature: row[1] for feature, row in got.items()}
     assert {r[0]: r[1] for r in counts.groupBy("feature").agg(F.sum("count")).collect()} == totals
+
+
+def test_a_log_stored_as_a_folder_streams_like_a_file(spark, sf0001, tmp_path):
+    for name in ("rental_offers", "tree_models", "tree_nodes"):
+        (tmp_path / f"{name}.parquet").symlink_to(f"{sf0001}/{name}.parquet")
+    tables.read_requests(spark, sf0001).repartition(3).write.parquet(str(tmp_path / "quote_requests.parquet"))
+    for job in (jobs.serve_quotes_stream, jobs.stream_drift, jobs.weekly_request_drift):
+        got, want = job(spark, str(tmp_path)).collect(), job(spark, sf0001).collect()
+        assert want and sorted(map(str, got)) == sorted(map(str, want))
