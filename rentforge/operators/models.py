@@ -2,25 +2,27 @@
 
 A bundle holds the train-only preprocessing and the model, so it scores any
 frame with the raw input columns and saves / loads as one folder. Baselines
-and linear models are SQL expressions; tree ensembles are MLlib models on the
-assembled feature vector. A log-target wrapper fits on ``log1p(label)`` and
+and linear models are SQL expressions; random forests are MLlib models on the
+assembled feature vector; boosted trees read the prepared columns. A log-target wrapper fits on ``log1p(label)`` and
 maps predictions back with ``expm1`` (no bias correction).
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass, field
+from functools import reduce
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import SQLTransformer
-from pyspark.ml.regression import GBTRegressor, RandomForestRegressor
+from pyspark.ml.regression import RandomForestRegressionModel, RandomForestRegressor
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rentforge import presets as P
 from rentforge.functions.quantiles import exact_median
+from rentforge.operators.boosting import BoostedTreesModel, Codes, TreeSettings, coded_rows, fit_codes, fit_forests
 from rentforge.operators.linear import fit_linear
-from rentforge.operators.preprocess import FittedPreprocessor, fit_preprocessor, sql_double
+from rentforge.operators.preprocess import FittedPreprocessor, cat_col, fit_preprocessor, num_col, sql_double
 
 LINEAR_KINDS = {"linear": "ols", "ridge": "ridge", "lasso": "lasso", "elasticnet": "elasticnet"}
 TREE_KINDS = ("random_forest", "boosted_trees", "boosted_trees_depth6")
@@ -44,21 +46,40 @@ def random_forest_spec(**overrides) -> ModelSpec:
     return ModelSpec("random_forest", params)
 
 
-def boosted_trees_spec(depth: int = 4, trees: int = 100, learning_rate: float = 0.1, log_target: bool = False,
-                       min_rows_per_leaf: int = 20, row_sample: float = 1.0, column_sample: float = 1.0,
-                       **overrides) -> ModelSpec:
-    """Gradient boosting on squared error.
+def boosted_trees_spec(log_target: bool = False, **settings) -> ModelSpec:
+    """Gradient boosting on squared error; see :class:`TreeSettings` for the settings and their defaults."""
+    return ModelSpec("boosted_trees", {"seed": P.SEED, **settings}, log_target=log_target)
+
+
+def prepared_codes(train: DataFrame, prep: FittedPreprocessor) -> Codes:
+    """Codes of the prepared columns: bins of the scaled numerics, slots of the categories."""
+    return fit_codes(prep.prepared(train), [num_col(f) for f in prep.numeric],
+                     {cat_col(f): prep.categories[f] for f in prep.categorical})
+
+
+def boosted_stages(prep: FittedPreprocessor, codes: Codes, forest: str, log_target: bool) -> PipelineModel:
+    """A fitted forest with its preprocessing as one bundle."""
+    raw = "__raw_prediction" if log_target else "prediction"
+    stages = [SQLTransformer(statement=prep.sql_statement()), BoostedTreesModel.of(codes, forest, raw)]
+    return PipelineModel(stages + ([SQLTransformer(statement=EXPM1_STATEMENT)] if log_target else []))
 
-    MLlib fits each tree to twice the residual, so its step size is half the
-    usual learning rate. Depth 4 keeps every tree to at most 16 leaves; depth 5
-    would allow 32.
-    """
-    params = dict(maxIter=trees, stepSize=learning_rate / 2.0, maxDepth=depth,
-                  minInstancesPerNode=min_rows_per_leaf, subsamplingRate=row_sample,
-                  featureSubsetStrategy=str(column_sample) if column_sample < 1.0 else "all",
-                  maxBins=32, seed=P.SEED, lossType="squared")
-    params.update(overrides)
-    return ModelSpec("boosted_trees", params, log_target=log_target)
+
+def fit_boosted(jobs: dict) -> dict:
+    """Fit boosted trees for all ``{key: (train, spec, preprocessor or None)}`` together; bundles by key."""
+    parts, codes, preps = [], {}, {}
+    for i, (train, spec, prep) in enumerate(jobs.values()):
+        preps[i] = prep or fit_preprocessor(train)
+        codes[i] = prepared_codes(train, preps[i])
+        y = F.col(spec.label).cast("double")
+        labelled = preps[i].prepared(train).withColumn("__y", F.log1p(y) if spec.log_target else y)
+        parts.append(coded_rows(labelled, i, codes[i], "__y", "true"))
+    fitted = fit_forests(reduce(DataFrame.union, parts), codes,
+                         [(i, TreeSettings(**spec.params)) for i, (_, spec, _) in enumerate(jobs.values())])
+    return {key: boosted_stages(preps[i], codes[i], fitted[i]["forest"], spec.log_target)
+            for i, (key, (_, spec, _)) in enumerate(jobs.items())}
+
+
+EXPM1_STATEMENT = "SELECT *, expm1(`__raw_prediction`) AS prediction FROM __THIS__"
 
 
 def constant_stage(value: float, prediction_col: str = "prediction") -> SQLTransformer:
@@ -79,8 +100,7 @@ def fit_bundle(train: DataFrame, spec: ModelSpec, prep: FittedPreprocessor | Non
     label = spec.label
     y = F.col(label).cast("double")
     raw_col = "__raw_prediction" if spec.log_target else "prediction"
-    post = [SQLTransformer(statement="SELECT *, expm1(`__raw_prediction`) AS prediction FROM __THIS__")] \
-        if spec.log_target else []
+    post = [SQLTransformer(statement=EXPM1_STATEMENT)] if spec.log_target else []
     fit_label = F.log1p(y) if spec.log_target else y
 
     if spec.kind in ("mean", "median"):
@@ -94,12 +114,11 @@ def fit_bundle(train: DataFrame, spec: ModelSpec, prep: FittedPreprocessor | Non
         sql = SQLTransformer(statement=prep.sql_statement())
         return PipelineModel([sql, fit.stage(raw_col)] + post)
 
-    if spec.kind == "random_forest":
-        est = RandomForestRegressor(featuresCol="features", labelCol="__y", predictionCol=raw_col, **spec.params)
-    elif spec.kind == "boosted_trees":
-        est = GBTRegressor(featuresCol="features", labelCol="__y", predictionCol=raw_col, **spec.params)
-    else:
+    if spec.kind == "boosted_trees":
+        return fit_boosted({0: (train, spec, prep)})[0]
+    if spec.kind != "random_forest":
         raise ValueError(f"unknown model kind: {spec.kind}")
+    est = RandomForestRegressor(featuresCol="features", labelCol="__y", predictionCol=raw_col, **spec.params)
     stages = prep.stages(train)
     labelled = train.withColumn("__y", fit_label)
     fitted = Pipeline(stages=stages + [est]).fit(labelled)
@@ -112,11 +131,6 @@ def predict(bundle: PipelineModel, df: DataFrame, keep: list[str] | None = None)
     return bundle.transform(df).select(*keep, "prediction")
 
 
-def tree_model_of(bundle: PipelineModel):
-    """The MLlib tree-ensemble stage of a bundle, or ``None``."""
-    from pyspark.ml.regression import GBTRegressionModel, RandomForestRegressionModel
-
-    for st in bundle.stages:
-        if isinstance(st, (GBTRegressionModel, RandomForestRegressionModel)):
-            return st
-    return None
+def tree_model_of(bundle: PipelineModel) -> BoostedTreesModel | RandomForestRegressionModel | None:
+    """The tree-ensemble stage of a bundle, or ``None``."""
+    return next((s for s in bundle.stages if isinstance(s, (BoostedTreesModel, RandomForestRegressionModel))), None)

@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import json
 import math
 import random
 from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
@@ -15,17 +17,21 @@ from rentforge import presets as P
 from rentforge.operators import evaluation as E
 from rentforge.operators import intervals as I
 from rentforge.operators import splits
-from rentforge.operators.models import (ModelSpec, boosted_trees_spec, fit_bundle, predict, random_forest_spec,
-                                        tree_model_of)
+from rentforge.operators.boosting import BoostedTreesModel, TreeSettings, coded_rows, fit_forests
+from rentforge.operators.group_holdout import errors_without_each_group
+from rentforge.operators.models import (ModelSpec, boosted_trees_spec, fit_boosted, fit_bundle, predict, prepared_codes,
+                                        random_forest_spec, tree_model_of)
 from rentforge.operators.preprocess import fit_preprocessor
 from rentforge.plans import common as C
 from rentforge.plans.learning import split_frames
 from rentforge.session import scratch_path
 from rentforge.sources import sinks
+from rentforge.sources.model_store import ModelStore
 
 IDS = list(P.IDENTITY)
 COMPARED_MODELS = ["mean", "median", "linear", "ridge", "random_forest", "boosted_trees"]
 _COMPARISONS: dict[tuple, tuple] = {}
+_SEARCHES: dict[tuple, tuple] = {}
 
 
 def model_spec(name: str) -> ModelSpec:
@@ -46,12 +52,17 @@ def scored_metrics(bundle: PipelineModel, test: DataFrame, label: str = P.TARGET
 
 
 def fit_many(jobs, parallelism: int = 4):
-    """Fit independent (key, train, spec, prep) jobs concurrently; Spark runs their stages side by side."""
+    """Fit independent (key, train, spec, prep) jobs: boosted trees together, all others side by side."""
+    boosted = {key: rest for key, *rest in jobs if rest[1].kind == "boosted_trees"}
+
     def run(job):
         key, train, spec, prep = job
         return key, fit_bundle(train, spec, prep)
     with ThreadPoolExecutor(max_workers=parallelism) as pool:
-        return dict(pool.map(run, jobs))
+        fitted = dict(pool.map(run, [job for job in jobs if job[0] not in boosted]))
+    if boosted:
+        fitted |= fit_boosted(boosted)
+    return {key: fitted[key] for key, *_ in jobs}
 
 
 def compare(rows: DataFrame, models=COMPARED_MODELS, parallelism: int = 4):
@@ -177,53 +188,58 @@ def draw_candidates(n: int = P.SEARCH_CANDIDATES, seed: int = P.SEED, space=None
 
 
 def candidate_spec(c: dict) -> ModelSpec:
-    """Log-target boosted trees for one candidate; the depth keeps every tree within its leaves."""
-    return boosted_trees_spec(depth=max(1, math.floor(math.log2(c["num_leaves"]))), trees=c["n_trees"],
-                              learning_rate=c["learning_rate"], log_target=True,
-                              min_rows_per_leaf=c["min_rows_per_leaf"], row_sample=c["row_sample"],
-                              column_sample=c["column_sample"])
+    """Log-target boosted trees with the settings of one candidate."""
+    names = ("n_trees", "learning_rate", "num_leaves", "min_rows_per_leaf", "row_sample", "column_sample")
+    return boosted_trees_spec(log_target=True, **{name: c[name] for name in names})
+
 
+def random_search_table(train_rows: DataFrame, candidates: list[dict], k: int = P.CV_FOLDS) -> tuple[DataFrame, dict]:
+    """Grouped k-fold cross-validated MAE (euros) of each candidate, ranked.
 
-def random_search_table(train_rows: DataFrame, candidates: list[dict], k: int = P.CV_FOLDS,
-                        parallelism: int = 4) -> tuple[DataFrame, dict]:
-    """Grouped k-fold cross-validated MAE (euros) of each candidate, ranked."""
+    Each fold is a data set of its own, prepared from its training rows only; all
+    candidates and folds then grow together.
+    """
     rows = splits.group_kfold(train_rows, "postal_code", k).persist()
-    jobs = []
-    for c in candidates:
-        for f in range(k):
-            jobs.append(((c["candidate"], f), rows.where(F.col("fold") != f), candidate_spec(c), None))
-    bundles = fit_many(jobs, parallelism)
-    maes = {}
-    for (cid, f), bundle in bundles.items():
-        met = scored_metrics(bundle, rows.where(F.col("fold") == f)).first()
-        maes.setdefault(cid, []).append(met["mae"])
-    scored = []
-    for c in candidates:
-        cv = sum(maes[c["candidate"]]) / len(maes[c["candidate"]])
-        scored.append(dict(c, cv_mae=cv))
+    parts, codes = [], {}
+    for f in range(k):
+        train = rows.where(F.col("fold") != f)
+        prep = fit_preprocessor(train)
+        codes[f] = prepared_codes(train, prep)
+        labelled = prep.prepared(rows).withColumn("__y", F.log1p(F.col(P.TARGET).cast("double")))
+        parts.append(coded_rows(labelled, f, codes[f], "__y", f"fold <> {f}"))
+    models = [(f, TreeSettings(**candidate_spec(c).params)) for c in candidates for f in range(k)]
+    fitted = fit_forests(reduce(DataFrame.union, parts), codes, models, log_scale=True, keep_trees=False)
+    rows.unpersist()
+    errors = [r["mean_abs_error"] for r in fitted]
+    scored = [dict(c, cv_mae=math.fsum(errors[i * k:(i + 1) * k]) / k) for i, c in enumerate(candidates)]
     order = sorted(scored, key=lambda r: (r["cv_mae"], r["candidate"]))
     for rank, r in enumerate(order, 1):
         r["rank"] = rank
     schema = ("candidate int, n_trees int, learning_rate double, num_leaves int, min_rows_per_leaf int, "
               "row_sample double, column_sample double, cv_mae double, rank int")
-    cols = ["candidate", "n_trees", "learning_rate", "num_leaves", "min_rows_per_leaf", "row_sample",
-            "column_sample", "cv_mae", "rank"]
-    table = train_rows.sparkSession.createDataFrame([tuple(r[c] for c in cols) for r in scored], schema)
+    table = train_rows.sparkSession.createDataFrame([tuple(r.values()) for r in scored], schema)
     return table, order[0]
 
 
+def _searched(spark: SparkSession, base_dir: str, n_candidates: int, k: int, space) -> tuple[DataFrame, DataFrame, dict]:
+    """Three-way split rows, the search over their train part and its best settings, once per session."""
+    key = C._key(spark, "search", base_dir, n_candidates, k, json.dumps(space))
+    if key not in _SEARCHES:
+        rows = C.materialise(splits.split_three_way(C.modelling_rows(spark, base_dir)))
+        candidates = draw_candidates(n_candidates, space=space)
+        _SEARCHES[key] = (rows, *random_search_table(rows.where("split = 'train'"), candidates, k))
+    return _SEARCHES[key]
+
+
 def random_search(spark: SparkSession, base_dir: str, n_candidates: int = P.SEARCH_CANDIDATES,
                   k: int = P.CV_FOLDS, out_dir: str | None = None, space=None) -> DataFrame:
     """Random search of log-target boosted trees by grouped CV on the three-way train rows.
 
     The rank-1 settings are refit on all train rows and saved below ``out_dir``.
     """
-    rows = splits.split_three_way(C.modelling_rows(spark, base_dir))
-    train = rows.where(F.col("split") == "train").persist()
-    table, best = random_search_table(train, draw_candidates(n_candidates, space=space), k)
-    out_dir = out_dir or scratch_path(spark, "random-search")
-    refit = fit_bundle(train, candidate_spec(best))
-    save_bundle(refit, f"{out_dir}/best_model")
+    rows, table, best = _searched(spark, base_dir, n_candidates, k, space)
+    refit = fit_bundle(rows.where("split = 'train'"), candidate_spec(best))
+    save_bundle(refit, f"{out_dir or scratch_path(spark, 'random-search')}/best_model")
     return table
 
 
@@ -235,65 +251,93 @@ def tune_and_calibrate(spark: SparkSession, base_dir: str, n_candidates: int = P
     Variants: raw target, log target and the tuned log-target model. The
     interval radius comes from out-of-fold predictions of the tuned setup over
     train plus calibration rows; coverage and width are measured on test.
-    The tuned bundle, its radius and the run results are written below ``out_dir``.
+    Below ``out_dir``, ``tuned`` is a store whose newest version holds the model
+    with its radius, and ``run_results`` gains this run's figures.
     """
-    import json
-    import uuid
-
     out_dir = out_dir or scratch_path(spark, "tune")
-    rows = splits.split_three_way(C.modelling_rows(spark, base_dir)).persist()
-    train = rows.where(F.col("split") == "train").persist()
-    calib = rows.where(F.col("split") == "calibration")
-    test = rows.where(F.col("split") == "test").persist()
-    search, best = random_search_table(train, draw_candidates(n_candidates, space=space), k)
-    specs = {"gbm_default": boosted_trees_spec(trees=default_trees),
-             "gbm_log_target": boosted_trees_spec(trees=default_trees, log_target=True),
+    rows, search, best = _searched(spark, base_dir, n_candidates, k, space)
+    train, test = rows.where("split = 'train'"), rows.where("split = 'test'")
+    specs = {"gbm_default": boosted_trees_spec(n_trees=default_trees),
+             "gbm_log_target": boosted_trees_spec(n_trees=default_trees, log_target=True),
              "gbm_log_tuned": candidate_spec(best)}
     bundles = fit_many([(name, train, spec, None) for name, spec in specs.items()])
 
-    pool = splits.group_kfold(train.unionByName(calib), "postal_code", k).persist()
-    oof = out_of_fold(pool, specs["gbm_log_tuned"], keep=IDS + [P.TARGET])
-    radius = I.calibrate(oof.select(F.col(P.TARGET).alias("actual"), F.col("prediction").alias("estimate")))
-    tuned_test = predict(bundles["gbm_log_tuned"], test, IDS + [P.TARGET]).select(
+    pool = splits.group_kfold(rows.where("split <> 'test'"), "postal_code", k)
+    radius = out_of_fold_radius(pool, specs["gbm_log_tuned"], k)
+    tuned_test = predict(bundles["gbm_log_tuned"], test, [P.TARGET]).select(
         F.col(P.TARGET).alias("actual"), F.col("prediction").alias("estimate"))
     coverage, width = I.coverage_summary(I.with_interval(tuned_test, radius))
-
-    parts = []
-    for name, bundle in bundles.items():
-        met = scored_metrics(bundle, test)
-        parts.append(met.select(F.lit(name).alias("variant"), *E.METRIC_COLUMNS,
-                                F.lit(coverage).alias("coverage"), F.lit(width).alias("interval_width")))
-    table = parts[0]
-    for p in parts[1:]:
-        table = table.unionByName(p)
-    save_bundle(bundles["gbm_log_tuned"], f"{out_dir}/tuned_model")
-    spark.createDataFrame([(radius.n, radius.alpha, radius.level, radius.q, json.dumps(best))],
-                          "n bigint, alpha double, level double, q double, best_params string") \
-        .write.mode("overwrite").parquet(f"{out_dir}/tuned_model_radius")
-    sinks.append_run_results(sinks.run_results_rows(uuid.uuid4().hex, table), f"{out_dir}/run_results")
-    search.write.mode("overwrite").parquet(f"{out_dir}/search")
+    table = reduce(DataFrame.unionByName, [
+        scored_metrics(bundle, test).select(F.lit(name).alias("variant"), *E.METRIC_COLUMNS,
+                                            F.lit(coverage).alias("coverage"), F.lit(width).alias("interval_width"))
+        for name, bundle in bundles.items()])
+    table = C.materialise(table)
+    version = ModelStore(spark, f"{out_dir}/tuned").add(bundles["gbm_log_tuned"], radius, {"settings": best})
+    sinks.append_run_results(sinks.run_results_rows(version, table, best), f"{out_dir}/run_results")
+    sinks.write_table(search, f"{out_dir}/search")
     return table
 
 
+def out_of_fold_radius(rows: DataFrame, spec: ModelSpec, k: int) -> I.ConformalRadius:
+    """Interval radius from estimates of ``rows`` by models that never saw their ``fold``."""
+    estimates = out_of_fold(rows, spec, k=k, keep=[P.TARGET])
+    return I.calibrate(C.materialise(estimates.select(F.col(P.TARGET).alias("actual"), F.col("prediction").alias("estimate"))))
+
+
+# ----- errors on unseen districts, retraining -----
+
+def hold_out_each_district(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Errors on each district of a ridge model trained on all other districts."""
+    return errors_without_each_group(C.modelling_rows(spark, base_dir), "district", P.NUMERIC_FEATURES,
+                                     P.CATEGORICAL_FEATURES, P.TARGET)
+
+
+def retrain_and_promote(spark: SparkSession, base_dir: str, store_dir: str | None = None,
+                        n_trees: int = 100) -> DataFrame:
+    """Retrain on earlier offers and promote the new model if it beats the served one on the latest.
+
+    The new model goes into the store at ``store_dir`` with its preprocessing and
+    interval, beside all earlier versions. It is promoted there if its error is
+    lower; otherwise whatever served before goes on serving.
+    """
+    train, test = C.calibration_rows(spark, base_dir), C.evaluation_rows(spark, base_dir)
+    spec = boosted_trees_spec(log_target=True, n_trees=n_trees)
+    model = fit_bundle(train, spec)
+    radius = out_of_fold_radius(splits.group_kfold(train), spec, P.CV_FOLDS)
+    estimates = predict(model, test, [P.TARGET]).select(F.col(P.TARGET).alias("actual"), F.col("prediction").alias("estimate"))
+    contenders = {"served": (C.evaluation_scores(spark, base_dir), C.served_radius(spark, base_dir)),
+                  "retrained": (C.materialise(estimates), radius)}
+    rows = {}
+    for name, (scored, own_radius) in contenders.items():
+        coverage, width = I.coverage_summary(I.with_interval(scored, own_radius))
+        rows[name] = (*E.regression_metrics(scored).select("n", *E.METRIC_COLUMNS).first(), coverage, width)
+    winner = "retrained" if rows["retrained"][1] < rows["served"][1] else "served"
+    store = ModelStore(spark, store_dir or scratch_path(spark, "models"))
+    version = store.add(model, radius, {"mae": rows["retrained"][1], "mae_of_served": rows["served"][1]})
+    if winner == "retrained":
+        store.promote(version)
+    metrics = ", ".join(f"{c} double" for c in [*E.METRIC_COLUMNS, "coverage", "median_width"])
+    return spark.createDataFrame([(name, *row, name == winner) for name, row in rows.items()],
+                                 f"model string, n long, {metrics}, promoted boolean")
+
+
 # ----- export of a trained tree ensemble as a portable node table -----
 
 def export_tree_nodes(spark: SparkSession, bundle: PipelineModel, model_id: int, slot_names: list[str],
                       path: str) -> DataFrame:
-    """Nodes of a bundle's MLlib ensemble in the imported node-table layout.
+    """Nodes of a bundle's tree ensemble in the imported node-table layout.
 
-    The model is saved and its node data read back as a DataFrame; leaf values
-    carry the tree weight (forests divide by the tree count), and the node
-    cover is the training row count reaching it.
+    A forest is saved and its node data read back as a DataFrame; leaf values
+    carry the tree weight (one over the tree count), and the node cover is the
+    training row count reaching it.
     """
-    from pyspark.ml.regression import RandomForestRegressionModel
-
     model = tree_model_of(bundle)
     if model is None:
         raise ValueError("bundle holds no tree ensemble")
+    if isinstance(model, BoostedTreesModel):
+        return model.node_table(spark, model_id)
     model.write().overwrite().save(path)
-    weights = list(model.treeWeights)
-    if isinstance(model, RandomForestRegressionModel):
-        weights = [w / len(weights) for w in weights]
+    weights = [w / len(model.treeWeights) for w in model.treeWeights]
     data = spark.read.parquet(f"{path}/data")
     wmap = F.create_map(*[v for i, w in enumerate(weights) for v in (F.lit(i), F.lit(float(w)))])
     names = F.array(*[F.lit(n) for n in slot_names])

@@ -190,7 +190,7 @@ def boosted_trees(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def boosted_trees_depth6(spark: SparkSession, base_dir: str) -> DataFrame:
     """Gradient-boosted trees of depth 6, 100 trees, learning rate 0.1."""
-    return _temporal_job(spark, base_dir, boosted_trees_spec(depth=6))
+    return _temporal_job(spark, base_dir, boosted_trees_spec(max_depth=6, num_leaves=64))
 
 
 # ----- DuckDB statements computing the same results, used by the tests -----

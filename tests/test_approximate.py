@@ -4,7 +4,6 @@ import numpy as np
 import pytest
 
 from rentforge.operators.intervals import conformal_scores
-from rentforge.operators.models import boosted_trees_spec, fit_bundle, tree_model_of
 from rentforge.plans import common as C
 from rentforge.plans import preparation, serving
 
@@ -43,10 +42,3 @@ def test_interval_radius(spark, sf001):
     r = serving.approx_interval_radius(spark, sf001).first()
     assert r["n"] == len(scores)
     assert rank_error(scores, r["q"], r["level"]) <= max(1, 0.001 * len(scores))
-
-
-def test_boosted_trees_have_at_most_31_leaves(spark, sf001):
-    # Small leaves are allowed, so that only the depth limits the trees.
-    bundle = fit_bundle(C.modelling_rows(spark, sf001), boosted_trees_spec(trees=3, min_rows_per_leaf=1))
-    leaves = [(tree.numNodes + 1) // 2 for tree in tree_model_of(bundle).trees]
-    assert 8 < max(leaves) <= 31

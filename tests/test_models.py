@@ -9,11 +9,12 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import functions as F
 
 from rentforge.operators import linear
-from rentforge.operators.models import ModelSpec, boosted_trees_spec, fit_bundle, predict
+from rentforge.operators.models import ModelSpec, boosted_trees_spec, fit_bundle, predict, tree_model_of
 from rentforge.operators.preprocess import fit_preprocessor
 from rentforge.operators.trees import load_ensembles
 from rentforge.plans import comparison, learning
 from rentforge.plans import common as C
+from rentforge.sources.model_store import ModelStore
 from rentforge.sources.tables import TREE_MODELS_SCHEMA
 
 
@@ -86,7 +87,7 @@ def test_log_target_wrapper_and_bundle_roundtrip(spark, synthetic, scratch):
     ref = math.expm1(synthetic.agg(F.avg(F.log1p("base_rent"))).first()[0])
     assert value == pytest.approx(ref, rel=1e-12)
     prep = fit_preprocessor(synthetic, ["living_space", "rooms"], ["postal_code", "district"])
-    for spec in [ModelSpec("ridge"), boosted_trees_spec(depth=3, trees=5, log_target=True)]:
+    for spec in [ModelSpec("ridge"), boosted_trees_spec(n_trees=5, num_leaves=8, log_target=True)]:
         bundle = fit_bundle(synthetic, spec, prep)
         path = f"{scratch}/{spec.kind}"
         loaded = comparison.save_bundle(bundle, path)
@@ -98,13 +99,17 @@ def test_log_target_wrapper_and_bundle_roundtrip(spark, synthetic, scratch):
 
 def test_exported_nodes_score_like_the_bundle(spark, synthetic, scratch):
     prep = fit_preprocessor(synthetic, ["living_space", "rooms"], ["postal_code", "district"])
-    for spec in [boosted_trees_spec(depth=4, trees=8), ModelSpec("random_forest", dict(numTrees=5, maxDepth=4, seed=1))]:
+    for spec in [boosted_trees_spec(n_trees=8, num_leaves=16), ModelSpec("random_forest", dict(numTrees=5, maxDepth=4, seed=1))]:
         bundle = fit_bundle(synthetic, spec, prep)
         names = prep.feature_names()
         nodes = comparison.export_tree_nodes(spark, bundle, 7, names, f"{scratch}/{spec.kind}")
         models = spark.createDataFrame([(7, "exported", False, 0, names, None)], TREE_MODELS_SCHEMA)
         ens = load_ensembles(models, nodes)[7]
-        out = bundle.transform(synthetic).select(vector_to_array("features").alias("v"), "prediction").toPandas()
+        out = synthetic
+        for stage in prep.stages(synthetic):
+            out = stage.transform(out)
+        out = bundle.transform(out.drop(*set(out.columns) - {*synthetic.columns, "features"}).withColumnRenamed("features", "vector"))
+        out = out.select(vector_to_array("vector").alias("v"), "prediction").toPandas()
         X = np.stack(out.v.to_numpy())
         assert ens.raw_sum(X) == pytest.approx(out.prediction.to_numpy(), rel=1e-6)
         covers = nodes.where("split_feature IS NULL").groupBy("tree_id").agg(F.sum("cover").alias("c")).collect()
@@ -143,7 +148,8 @@ def test_random_search_machinery_on_a_small_budget(spark, sf0001, scratch):
     assert sorted(table["rank"]) == [1, 2, 3]
     best = table.sort_values("rank").iloc[0]
     assert best.cv_mae == table.cv_mae.min()
-    assert PipelineModel.load(f"{scratch}/best_model") is not None
+    forest = tree_model_of(PipelineModel.load(f"{scratch}/best_model"))
+    assert len(forest.leaves_per_tree()) == best.n_trees and max(forest.leaves_per_tree()) <= best.num_leaves
 
 
 def test_tune_and_calibrate_machinery_on_a_small_budget(spark, sf0001, scratch):
@@ -154,4 +160,6 @@ def test_tune_and_calibrate_machinery_on_a_small_budget(spark, sf0001, scratch):
     assert sorted(out.variant) == ["gbm_default", "gbm_log_target", "gbm_log_tuned"]
     assert out.coverage.nunique() == 1 and 0.0 <= out.coverage.iloc[0] <= 1.0
     runs = spark.read.parquet(f"{scratch}/run_results")
-    assert runs.select("variant").distinct().count() == 3
+    assert {r[0] for r in runs.select("variant").distinct().collect()} == {*out.variant, "settings"}
+    model, radius, notes = ModelStore(spark, f"{scratch}/tuned").load(runs.first()["run_id"])
+    assert radius.q > 0 and len(tree_model_of(model).leaves_per_tree()) == notes["settings"]["n_trees"]
