@@ -1,4 +1,4 @@
-"""Corpus jobs over the tables ``documents``, ``labels``, ``pages`` and ``benchmark``.
+"""Corpus jobs over the tables ``documents``, ``labels``, ``pages``, ``benchmark`` and ``embeddings``.
 
 Each job takes a session and the folder that holds the tables.
 """
@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rentforge.llm import (decontamination, language_id, license_scan, line_dedup, packing, quality_gam, quality_rules,
-                           sharding, simhash_dedup, toxicity)
+                           sharding, simhash_dedup, source_mixing, toxicity, whitening)
 from rentforge.llm.text import id_remainder, written
 
 
@@ -99,3 +99,23 @@ def near_duplicates(spark: SparkSession, base_dir: str) -> DataFrame:
     """SimHash fingerprint and near-duplicate group of every document."""
     groups = simhash_dedup.near_duplicate_groups(spark, table(spark, base_dir, "documents"))
     return groups.select("doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
+
+
+def whitened_embeddings(spark: SparkSession, base_dir: str, components: int = 4) -> DataFrame:
+    """Every embedding along the directions in which embeddings differ most, in units of their deviation."""
+    vectors = whitening.steps(table(spark, base_dir, "embeddings"), "embedding", "steps").select("vec_id", "steps")
+    model = whitening.fit_whitening(spark, vectors.select("steps"), components)
+    schema = "vec_id long, component int, n long, deviation long, whitened double, explained double, identity_error double"
+    if model is None or not len(model.variances):
+        return spark.createDataFrame([], schema)
+    explained = F.array(*[F.lit(float(v / model.total_variance)) for v in model.variances])
+    return whitening.whiten(vectors, "steps", model).select(
+        "vec_id", "deviation", F.posexplode("whitened").alias("at", "whitened")).select(
+        "vec_id", (F.col("at") + 1).alias("component"), F.lit(model.n).cast("long").alias("n"), "deviation", "whitened",
+        explained[F.col("at")].alias("explained"), F.lit(model.identity_error).alias("identity_error"))
+
+
+def mixed_documents(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How much of every document a mix of one and a half times all words takes, by source weights 3, 1, 2."""
+    mixed = source_mixing.mix_sources(spark, table(spark, base_dir, "documents"), weights=(3, 1, 2), share=1.5)
+    return mixed.select("doc_id", "size", "source_size", "target", "taken")
