@@ -17,7 +17,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from rentforge.llm.text import utf8_list
+from rentforge.llm.text import ROWS_AT_ONCE as TEXTS_AT_ONCE
+from rentforge.llm.text import one_per_id, utf8_list
 
 STRETCH = 64
 HIDDEN = 8
@@ -160,20 +161,23 @@ def fit_language_model(docs: DataFrame, keep: Column | None = None, max_rows: in
                        id_col: str = "doc_id", text_col: str = "text", lang_col: str = "lang") -> ByteTagger:
     """Train on at most ``max_rows`` documents with a language, chosen by the hash of their ids.
 
-    Each gives a few stretches from its start, middle and end.
+    Each gives a few stretches from its start, middle and end. The order in which the
+    table is stored does not matter; of rows with equal ids, one is learned from.
     """
     known = docs.where(F.col(lang_col).isNotNull() & (F.length(text_col) > 0))
     if keep is not None:
         known = known.where(keep)
     ids = known.select(id_col).orderBy(F.xxhash64(id_col), id_col).limit(max_rows).distinct()
+    stretches = F.array_distinct(F.array(*(
+        F.substring(F.col(text_col), F.greatest(F.lit(1), (F.length(text_col) * at).cast("int")), STRETCH)
+        for at in (F.lit(0.0), F.lit(0.45), F.lit(0.8)))))
     sample = known.join(F.broadcast(ids), id_col).select(
-        F.col(lang_col).alias("lang"), F.explode(F.array_distinct(F.array(*(
-            F.substring(F.col(text_col), F.greatest(F.lit(1), (F.length(text_col) * at).cast("int")), STRETCH)
-            for at in (F.lit(0.0), F.lit(0.45), F.lit(0.8)))))).alias("piece"))
-    rows = sample.toPandas()
+        F.col(id_col).alias("id"), F.xxhash64(id_col, text_col).alias("draw"), F.col(lang_col).alias("lang"),
+        stretches.alias("pieces"))
+    rows = one_per_id(sample, "lang", "pieces").toPandas().explode("pieces")
     if rows.empty:
         return ByteTagger([], {}, {}, np.zeros((2 * HIDDEN, 0), np.float32))
-    data = b"".join(p.encode()[:STRETCH].ljust(STRETCH, b"\0") for p in rows["piece"])
+    data = b"".join(p.encode()[:STRETCH].ljust(STRETCH, b"\0") for p in rows["pieces"])
     return fit_tagger(np.frombuffer(data, np.uint8).reshape(-1, STRETCH), rows["lang"].tolist())
 
 
@@ -192,14 +196,18 @@ def identify_language(docs: DataFrame, model: ByteTagger, text: Column | None =
     """
     schema = T.StructType([T.StructField(lang_col, T.StringType()), T.StructField(score_col, T.DoubleType())])
 
-    def evaluate(texts: pa.Array) -> pa.Array:
-        raw = utf8_list(texts)
-        lettered = np.array([has_letter(t) for t in raw], bool) & bool(model.languages)
-        names, scores = np.full(len(raw), "und", object), np.zeros(len(raw))
+    def judge(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        lettered = np.array([has_letter(t) for t in texts], bool) & bool(model.languages)
+        names, scores = np.full(len(texts), "und", object), np.zeros(len(texts))
         if lettered.any():
-            p = model.documents([t for t, ok in zip(raw, lettered) if ok])
+            p = model.documents([t for t, ok in zip(texts, lettered) if ok])
             names[lettered] = np.array(model.languages, object)[p.argmax(axis=1)]
             scores[lettered] = p.max(axis=1)
+        return names, scores
+
+    def evaluate(texts: pa.Array) -> pa.Array:
+        blocks = [judge(utf8_list(texts.slice(at, TEXTS_AT_ONCE))) for at in range(0, max(1, len(texts)), TEXTS_AT_ONCE)]
+        names, scores = (np.concatenate(column) for column in zip(*blocks))
         return pa.StructArray.from_arrays([pa.array(names, pa.string()), pa.array(scores)],
                                           names=[lang_col, score_col])
 

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from rentforge.llm.measures import COUNTS, SHARES, measure_table, with_measures
-from rentforge.llm.text import labelled_sample, with_text_columns
+from rentforge.llm.text import labelled_sample, one_per_id, with_text_columns
 
 MAX_LABELLED_ROWS = 20_000
 
@@ -130,7 +130,7 @@ def fit_quality_model(docs: DataFrame, labels: DataFrame, keep: Column | None =
                       max_rows: int = MAX_LABELLED_ROWS) -> AdditiveModel:
     """Fit on the measures of at most ``max_rows`` labelled documents (``labels.quality``)."""
     sample = with_measures(labelled_sample(docs, labels, "quality", max_rows, keep), F.col("text"))
-    rows = sample.select("label", *SHARES).toPandas()
+    rows = one_per_id(sample, "label", *SHARES).toPandas()
     return fit_additive_model(rows[SHARES].to_numpy(float), (rows["label"].to_numpy(float) > 0.5).astype(float))
 
 

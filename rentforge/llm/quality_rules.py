@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rentforge.llm.measures import SHARES, with_measures
-from rentforge.llm.text import labelled_sample
+from rentforge.llm.text import labelled_sample, one_per_id
 
 MAX_LABELLED_ROWS = 20_000
 
@@ -101,19 +101,17 @@ def prune(rule: Rule, x: dict[str, np.ndarray], y: np.ndarray) -> Rule:
     return Rule(tests[:best])
 
 
-def learn_decision_list(x: dict[str, np.ndarray], unwanted: np.ndarray, max_rules: int = 12,
-                        max_tests: int = 4, min_precision: float = 0.9, cuts: int = 64,
-                        seed: int = 7) -> DecisionList:
+def learn_decision_list(x: dict[str, np.ndarray], unwanted: np.ndarray, part: np.ndarray, max_rules: int = 12,
+                        max_tests: int = 4, min_precision: float = 0.9, cuts: int = 64) -> DecisionList:
     """Learn rules for the rows marked as unwanted.
 
-    Stops when the next rule is right for less than ``min_precision`` of the
+    Rules grow on the rows for which ``part`` holds and are pruned on the others. Stops when the next rule is right for less than ``min_precision`` of the
     unseen rows that it covers, so doubtful documents are kept. Without rows of
     both classes the list is empty.
     """
     out = DecisionList()
     y = unwanted.astype(bool)
     left = np.ones(len(y), bool)
-    part = np.random.default_rng(seed).random(len(y)) < 2 / 3
     for _ in range(max_rules):
         g, h = left & part, left & ~part
         if not y[g].any() or not y[h].any():
@@ -140,9 +138,9 @@ def fit_quality_rules(docs: DataFrame, labels: DataFrame, keep: Column | None =
     Only their measures reach the driver, a few numbers per document.
     """
     sample = with_measures(labelled_sample(docs, labels, "quality", max_rows, keep), F.col("text"))
-    rows = sample.select("label", *SHARES).toPandas()
-    return learn_decision_list({c: rows[c].to_numpy(float) for c in SHARES},
-                               rows["label"].to_numpy(float) < 0.5)
+    rows = one_per_id(sample, "label", *SHARES).toPandas()
+    return learn_decision_list({c: rows[c].to_numpy(float) for c in SHARES}, rows["label"].to_numpy(float) < 0.5,
+                               part=rows["draw"].to_numpy("int64") % 3 != 0)
 
 
 def apply_quality_rules(docs: DataFrame, rules: DecisionList, text: Column | None = None,

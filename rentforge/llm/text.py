@@ -54,11 +54,12 @@ def with_text_columns(df: DataFrame, text: Column, schema: T.StructType,
 def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, max_rows: int,
                     keep: Column | None = None, id_col: str = "doc_id",
                     text_col: str = "text") -> DataFrame:
-    """At most ``max_rows`` labelled documents, chosen by the hash of their ids.
+    """The documents of at most ``max_rows`` labelled ids, chosen by the hash of their ids.
 
-    ``keep`` restricts the ids that may be learned from. Returns the id, the
-    text and the label as ``label``; null labels are left out and an id with
-    several labels counts with the largest one.
+    ``keep`` restricts the ids that may be learned from. Returns the id as ``id``, the
+    ``text``, its hash with the id as ``draw``, and ``label``; null labels are left out and
+    an id with several labels counts with the largest one. Ids may repeat, see
+    :func:`one_per_id`.
     """
     ids = labels.where(F.col(label).isNotNull() & F.col(id_col).isNotNull())
     if keep is not None:
@@ -66,7 +67,18 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, max_rows: in
     ids = (ids.groupBy(id_col).agg(F.max(label).alias("label"))
            .orderBy(F.xxhash64(id_col), id_col).limit(max_rows))
     # At most max_rows pairs of numbers are broadcast.
-    return docs.select(id_col, text_col).join(F.broadcast(ids), id_col)
+    return docs.select(id_col, text_col).join(F.broadcast(ids), id_col).select(
+        F.col(id_col).alias("id"), F.col(text_col).alias("text"), F.xxhash64(id_col, text_col).alias("draw"), "label")
+
+
+def one_per_id(sample: DataFrame, *columns: str) -> DataFrame:
+    """``draw`` and ``columns`` of the row with the least ``draw`` of each ``id``, in the order of ``draw``.
+
+    What is learned from such rows does not depend on how a table is stored, and
+    repeated ids send no more rows than others to the driver.
+    """
+    least = F.min(F.struct("draw", *columns)).alias("row")
+    return sample.groupBy("id").agg(least).select("row.*").orderBy("draw", *columns)
 
 
 def id_remainder(id_col: str, modulus: int) -> Column:

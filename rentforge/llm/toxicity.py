@@ -4,11 +4,18 @@ Two zstandard dictionaries are trained, one on toxic and one on ordinary text.
 Each word of a document, with the white space around it, is a window; a window
 that compresses better with the toxic dictionary by at least a calibrated number
 of bytes counts as a hit. The share of hits gives the score.
+
+Most words of a toxic text are ordinary ones. The toxic dictionary is therefore
+trained on the parts of words that toxic texts hold far more often than others, and
+the ordinary one on whole texts and, once more, on ordinary words that resemble
+those parts.
 """
 
 from __future__ import annotations
 
+import zlib
 from collections import Counter
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -17,64 +24,66 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from rentforge.llm.text import ASCII_LOWER, labelled_sample, with_text_columns
+from rentforge.llm.text import ASCII_LOWER, labelled_sample, one_per_id, with_text_columns
 
 MAX_LABELLED_ROWS = 12_000
-MAX_CLASS_TEXTS = 3_000
 MAX_LEARNED_CHARS = 32_000
-GRAM = 6  # shortest match that the compressor is told to use
+MATCH = 5  # shortest match that the compressor is told to use
+PART_BYTES = range(6, 11)
+MIN_TEXTS, MIN_TEXT_SHARE, MIN_RATIO = 6, 0.003, 40
 EDGE = b".,;:!?\"'()"
 PAD = bytes(12)  # matches cannot start within the last bytes of an input
 CACHED_WINDOWS = 400_000
 
 
-def windows(text: bytes) -> list[bytes]:
+def words_of(text: bytes) -> list[bytes]:
     """The lower-cased words of a text without surrounding punctuation."""
     return [w.strip(EDGE) for w in text.translate(ASCII_LOWER).split()]
 
 
-def grams(window: bytes) -> list[bytes]:
-    return [window[i:i + GRAM] for i in range(len(window) - GRAM + 1)]
-
+def parts(word: bytes) -> Iterator[tuple[int, bytes]]:
+    """All byte sequences of a word with a space on either side, with their places."""
+    window = b" " + word + b" "
+    for size in PART_BYTES:
+        for at in range(len(window) - size + 1):
+            yield at, window[at:at + size]
 
-def gram_counts(texts: list[set[bytes]]) -> Counter:
-    """Number of texts that hold each byte sequence of the match length."""
-    counts: Counter = Counter()
-    for words in texts:
-        counts.update({g for w in words for g in grams(b" " + w + b" ")})
-    return counts
 
+def typical_parts(toxic: list[set[bytes]], ordinary: Counter, n_ordinary: int) -> set[bytes]:
+    """Byte sequences whose share among toxic texts is ``MIN_RATIO`` times that among others.
 
-def train_dictionary(own: list[set[bytes]], counts: Counter, other: Counter, n_other: int,
-                     min_share: float, min_ratio: float, size: int) -> bytes:
-    """Dictionary content for one class: its typical fragments, the most frequent last.
-
-    A byte sequence is typical if at least ``min_share`` of the class's texts hold
-    it, ``min_ratio`` times the share among the other class. Runs of typical
-    sequences within a word are kept whole.
+    ``toxic`` has the words of each text, ``ordinary`` the number of other texts per word.
+    """
+    held = Counter()
+    for words in toxic:
+        held.update({part for word in words for _, part in parts(word)})
+    often = {part: n for part, n in held.items() if n >= max(MIN_TEXTS, MIN_TEXT_SHARE * len(toxic))}
+    elsewhere = Counter()
+    for word, n in ordinary.items():
+        for part in {part for _, part in parts(word)} & often.keys():
+            elsewhere[part] += n
+    return {part for part, n in often.items()
+            if n / len(toxic) >= MIN_RATIO * (elsewhere[part] + 0.5) / max(1, n_ordinary)}
+
+
+def typical_stretches(word: bytes, typical: set[bytes]) -> list[bytes]:
+    """The stretches of a word that typical parts cover."""
+    window, covered = b" " + word + b" ", set()
+    for at, part in parts(word):
+        if part in typical:
+            covered.update(range(at, at + len(part)))
+    kept = bytes(c if i in covered else 10 for i, c in enumerate(window))
+    return [stretch for stretch in kept.split(b"\n") if stretch]
+
+
+def trained(samples: list[bytes], size: int, stretch: int, shared: int) -> bytes:
+    """A dictionary of at most ``size`` bytes, trained by zstandard; few samples are repeated.
+
+    It is put together from stretches of the given length, chosen by how many byte
+    sequences of length ``shared`` they have in common with many samples.
     """
-    n = max(1, len(own))
-    typical = {g for g, c in counts.items()
-               if c >= max(2, min_share * n) and c / n >= min_ratio * (other[g] + 0.5) / max(1, n_other)}
-    runs: Counter = Counter()
-    for words in own:
-        for word in words:
-            window, i = b" " + word + b" ", 0
-            hits = [g in typical for g in grams(window)]
-            while i < len(hits):
-                j = i
-                while j < len(hits) and hits[j]:
-                    j += 1
-                if j > i:
-                    runs[window[i:j + GRAM - 1]] += 1
-                i = j + 1
-    content = b"\n"
-    for run, _ in sorted(runs.items(), key=lambda r: (-r[1], r[0])):
-        if len(content) + len(run) > size:
-            break
-        if run not in content:
-            content = run + b"\n" + content
-    return content
+    samples = samples * -(-2000 // len(samples))
+    return zstandard.train_dictionary(size, samples, k=stretch, d=shared).as_bytes()
 
 
 @dataclass
@@ -105,13 +114,13 @@ class CompressionModel:
             return known
         if self._compressors is None:
             params = zstandard.ZstdCompressionParameters(
-                window_log=14, hash_log=13, chain_log=12, min_match=GRAM, strategy=zstandard.STRATEGY_DFAST,
+                window_log=16, hash_log=15, chain_log=14, min_match=MATCH, strategy=zstandard.STRATEGY_DFAST,
                 write_content_size=False, write_checksum=False, write_dict_id=False)
             self._compressors = []
             for content in (self.ordinary, self.toxic):
-                trained = zstandard.ZstdCompressionDict(content, dict_type=zstandard.DICT_TYPE_RAWCONTENT)
-                trained.precompute_compress(compression_params=params)
-                self._compressors.append(zstandard.ZstdCompressor(dict_data=trained, compression_params=params))
+                dictionary = zstandard.ZstdCompressionDict(content)
+                dictionary.precompute_compress(compression_params=params)
+                self._compressors.append(zstandard.ZstdCompressor(dict_data=dictionary, compression_params=params))
         padded = b" " + window + b" " + PAD
         plain, toxic = (len(c.compress(padded)) for c in self._compressors)
         if len(self._gains) >= CACHED_WINDOWS:
@@ -120,7 +129,7 @@ class CompressionModel:
         return plain - toxic
 
     def gains(self, text: bytes) -> np.ndarray:
-        found = [self.gain(w) for w in windows(text)]
+        found = [self.gain(w) for w in words_of(text)] if self.toxic else []
         return np.array(found or [0], np.int32)
 
     def score(self, text: bytes) -> float:
@@ -130,41 +139,51 @@ class CompressionModel:
         return float(1 / (1 + np.exp(-self.slope * np.clip(distance, -20, 20))))
 
 
-def fit_compression_model(texts: list[bytes], toxic: np.ndarray, dictionary_size: int = 8192) -> CompressionModel:
+def fit_compression_model(texts: list[bytes], toxic: np.ndarray, toxic_size: int = 4096,
+                          ordinary_size: int = 16384) -> CompressionModel:
     """Train both dictionaries and calibrate margin and share of hits.
 
-    Texts repeated word for word count once. Every other text calibrates only,
-    so that thresholds don't rest on texts that the dictionaries were built from.
-    Without toxic texts nothing is ever scored above one half.
+    Texts repeated word for word count once, as toxic if any copy is. A third of the
+    texts, drawn by their checksum, calibrate only, so that thresholds don't rest on
+    texts that the dictionaries were built from. The order of the texts does not
+    matter. Without toxic texts that have something in common, or without ordinary
+    ones, nothing is ever scored above one half.
     """
-    distinct = {t: bool(y) for t, y in zip(texts, toxic)}
-    bags = {True: [], False: []}
-    held: list[tuple[bytes, bool]] = []
-    seen = {True: 0, False: 0}
-    for text, y in distinct.items():
-        seen[y] += 1
-        if seen[y] % 3 == 0:
-            held.append((text, y))
-        elif len(bags[y]) < MAX_CLASS_TEXTS:
-            bags[y].append(set(windows(text)))
-    counts = {y: gram_counts(bags[y]) for y in bags}
-    model = CompressionModel(
-        train_dictionary(bags[True], counts[True], counts[False], len(bags[False]), 0.01, 20, dictionary_size),
-        train_dictionary(bags[False], counts[False], counts[True], len(bags[True]), 0.01, 0, dictionary_size))
+    distinct: dict[bytes, bool] = {}
+    for text, y in zip(texts, toxic):
+        distinct[text] = distinct.get(text, False) or bool(y)
+    ordered = sorted((zlib.crc32(text), text, y) for text, y in distinct.items())
+    learned = [(set(words_of(text)), y) for draw, text, y in ordered if draw % 3]
+    bags = {kind: [words for words, y in learned if y == kind] for kind in (True, False)}
+    ordinary = Counter()
+    for words in bags[False]:
+        ordinary.update(words)
+    typical = typical_parts(bags[True], ordinary, len(bags[False])) if bags[True] else set()
+    stretches = {word: typical_stretches(word, typical) for word in sorted(set().union(*bags[True]))}
+    samples = [b"".join(s for word in sorted(words) for s in stretches[word]) for words in bags[True]]
+    samples = [s for s in samples if s]
+    held = [(text, y) for draw, text, y in ordered if draw % 3 == 0]
     y = np.array([label for _, label in held], bool)
-    if not y.any() or y.all():
-        model.share = 1.0
-        return model
-    few = np.concatenate([np.flatnonzero(y)[:1000], np.flatnonzero(~y)[:2000]])
-    gains, y = [model.gains(held[i][0]) for i in few], y[few]
-    best = -1.0
+    if not samples or not ordinary or not y.any() or y.all():
+        return CompressionModel(b"", b"", share=1.0)
+    cores = {s[i:i + MATCH] for s in samples for i in range(len(s) - MATCH + 1)}
+    resembling = []
+    for word, n in sorted(ordinary.items()):
+        window = b" " + word + b" "
+        if any(window[i:i + MATCH] in cores for i in range(len(window) - MATCH + 1)):
+            resembling += [window] * n
+    plain = [b" ".join(sorted(words)) for words in bags[False] if words]
+    model = CompressionModel(trained(samples, toxic_size, 24, 6), trained(resembling + plain, ordinary_size, 16, 8))
+
+    gains, best = [model.gains(text) for text, _ in held], -1.0
     for margin in range(1, 9):
         shares = np.array([(g >= margin).mean() for g in gains])
         cuts = np.unique(shares)
         cuts = cuts[:: max(1, len(cuts) // 200)]
         for low, high in zip(cuts[:-1], cuts[1:]):
             hit = shares >= high
-            worth = hit[y].mean() + (~hit)[~y].mean()
+            # Ordinary texts are many; one wrongly marked weighs twice as much as one missed.
+            worth = hit[y].mean() + 2 * (~hit)[~y].mean()
             if worth > best + 1e-9:
                 best, model.margin, model.share = worth, margin, float(np.sqrt((low + 1e-5) * (high + 1e-5)))
     return model
@@ -178,7 +197,7 @@ def fit_toxicity_model(docs: DataFrame, labels: DataFrame, keep: Column | None =
     bounds what the driver holds; scoring reads every text whole.
     """
     sample = labelled_sample(docs, labels, "toxic", max_rows, keep)
-    rows = sample.where(F.length("text").between(1, MAX_LEARNED_CHARS)).select("text", "label")
+    rows = one_per_id(sample.where(F.length("text").between(1, MAX_LEARNED_CHARS)), "text", "label")
     texts, toxic = [], []
     for row in rows.toLocalIterator():
         texts.append(row["text"].encode())

@@ -113,3 +113,28 @@ def test_odd_texts_and_untrained_models(spark, odd_documents):
     assert [k for k, v in found.items() if v == "und"] == [0, 1, 2, 9, 10]
     empty = odd_documents.limit(0)
     assert language_id.identify_language(empty, language_id.fit_language_model(empty)).count() == 0
+
+
+def test_the_order_of_rows_does_not_matter(spark, documents, corpus):
+    texts, good, toxic = corpus
+    docs, known = documents(texts, ["xa" if g else "xb" for g in good]), labels(spark, good, toxic)
+    shuffled = docs.orderBy(F.xxhash64(F.lit(1), "doc_id"))
+    found = []
+    for stored in (docs, docs.repartition(7), shuffled.coalesce(1)):
+        rules = quality_rules.fit_quality_rules(stored, known)
+        additive = quality_gam.fit_quality_model(stored, known)
+        rude = toxicity.fit_toxicity_model(stored, known)
+        tagger = language_id.fit_language_model(stored)
+        found.append((str(rules), [t.tolist() for t in additive.tables], rude, tagger.out.tolist()))
+    assert found[0] == found[1] == found[2]
+    assert found[0][0] != str(quality_rules.DecisionList())
+
+
+def test_equal_texts_with_opposite_labels_count_as_toxic():
+    rng = random.Random(8)
+    words = invented_words(rng, "aeinorstlm")
+    texts = [(prose(rng, words, 30) + (" grubblefink" if i % 3 == 0 else "")).encode() for i in range(150)]
+    toxic = np.arange(150) % 3 == 0
+    twice = toxicity.fit_compression_model(texts + texts, np.concatenate([toxic, toxic & False]))
+    assert twice == toxicity.fit_compression_model(texts, toxic)
+    assert twice.score(b"so grubblefink then") > 0.5 > twice.score(b"so fine then")
