@@ -171,9 +171,18 @@ def search(index: DataFrame, queries: Sequence[tuple[str, list[bytes]]], within:
         T.StructField("segment", T.StringType()), T.StructField("row", T.LongType()), T.StructField("id", id_type),
         T.StructField("query", T.StringType()), T.StructField("spans", T.ArrayType(span))])
 
+    # All words of all windows in one row, so that a segment can rule out most windows at once.
+    windows = list(by_words.items())
+    vocabulary = {w: i for i, w in enumerate(sorted(wanted))}
+    flat = np.fromiter((vocabulary[w] for words, _ in windows for w in words), np.int64)
+    first = np.concatenate([[0], np.cumsum([len(words) for words, _ in windows])[:-1]]).astype(np.int64)
+
     def matches(segment: Segment) -> Iterator[tuple[int, int, list[dict]]]:
         starts, ends, owners = [], [], []
-        for words, own in by_words.items():
+        present = np.fromiter((w in segment.words for w in vocabulary), bool, len(vocabulary))
+        complete = np.logical_and.reduceat(present[flat], first) if windows else []
+        for i in np.flatnonzero(complete):
+            words, own = windows[i]
             found = segment.phrase(words) if within is None else segment.near(words, within)
             if len(found):
                 for name in own:

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from rentforge.llm.text import ROWS_AT_ONCE as TEXTS_AT_ONCE
-from rentforge.llm.text import one_per_id, utf8_list
+from rentforge.llm.text import one_per_id, unused, utf8_list
 
 STRETCH = 64
 HIDDEN = 8
@@ -212,6 +212,6 @@ def identify_language(docs: DataFrame, model: ByteTagger, text: Column | None =
                                           names=[lang_col, score_col])
 
     udf = F.arrow_udf(evaluate, schema).asNondeterministic()
-    found = docs.withColumn("_language", udf(F.col("text") if text is None else text))
-    return found.withColumns({lang_col: F.col("_language")[lang_col],
-                              score_col: F.col("_language")[score_col]}).drop("_language")
+    found = unused(docs, "_language")
+    return docs.withColumn(found, udf(F.col("text") if text is None else text)).withColumns(
+        {c: F.col(found)[c] for c in (lang_col, score_col)}).drop(found)

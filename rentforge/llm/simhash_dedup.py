@@ -86,14 +86,17 @@ def near_duplicate_groups(spark: SparkSession, docs: DataFrame, id_col: str = "d
 
     Documents whose fingerprints differ in at most ``max_bits`` bits are linked;
     a group is all that links reach. Returns one row per input row with the id,
-    ``fingerprint`` and ``component_id``, the smallest id of the group. Null and
+    ``fingerprint`` and ``component_id``, the smallest id of the group. Ids may be of any
+    type that can be compared. Null and
     empty texts have fingerprint zero and are linked like others; exact copies
     are compared once. Rows without an id belong to a group but never name it.
     """
     marked = written(spark, with_fingerprint(docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("body")),
                                              F.col("body"), shingle_words).drop("body"), "fingerprints")
     classes = marked.groupBy("fingerprint").agg(F.min("id").alias("first_id"))
-    roots = connected_components(spark, near_fingerprints(classes, max_bits))
+    # Each fingerprint is copied many times next, so few of them should share a task.
+    dealt = classes.repartition(int(spark.conf.get("spark.sql.shuffle.partitions")), "fingerprint")
+    roots = connected_components(spark, near_fingerprints(dealt, max_bits))
     # A component's root fingerprint has no row of its own among the roots.
     members = roots.union(roots.select("root", "root").distinct()).toDF("fingerprint", "root")
     named = members.join(classes, "fingerprint")
@@ -101,4 +104,5 @@ def near_duplicate_groups(spark: SparkSession, docs: DataFrame, id_col: str = "d
     linked = members.join(least, "root").select("fingerprint", "group_id")
     groups = classes.join(linked, "fingerprint", "left").select(
         "fingerprint", F.coalesce("group_id", "first_id").alias("component_id"))
-    return marked.join(groups, "fingerprint").select(F.col("id").alias(id_col), "fingerprint", "component_id")
+    # Joins with a written table can be split where one text has very many copies.
+    return marked.join(written(spark, groups, "groups"), "fingerprint").select(F.col("id").alias(id_col), "fingerprint", "component_id")

@@ -20,6 +20,14 @@ ASCII_LOWER = bytes(b + 32 if 65 <= b <= 90 else b for b in range(256))
 ROWS_AT_ONCE = 500
 
 
+def unused(df: DataFrame, name: str) -> str:
+    """``name``, with underscores in front until no column of ``df`` is called so."""
+    taken = {c.lower() for c in df.columns}
+    while name.lower() in taken:
+        name = f"_{name}"
+    return name
+
+
 def utf8_list(texts: pa.Array) -> list[bytes]:
     """The texts of an Arrow column as UTF-8 bytes; null becomes an empty text."""
     return [t or b"" for t in texts.cast(pa.large_binary()).to_pylist()]
@@ -47,8 +55,9 @@ def with_text_columns(df: DataFrame, text: Column, schema: T.StructType,
 
     # Marked as non-deterministic so that a later filter does not run it again.
     udf = F.arrow_udf(evaluate, schema).asNondeterministic()
-    added = df.withColumn("_computed_from_text", udf(text))
-    return added.withColumns({f: F.col("_computed_from_text")[f] for f in fields}).drop("_computed_from_text")
+    computed = unused(df, "_computed_from_text")
+    added = df.withColumn(computed, udf(text))
+    return added.withColumns({f: F.col(computed)[f] for f in fields}).drop(computed)
 
 
 def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, max_rows: int,
