@@ -17,13 +17,14 @@ from rentforge.llm.line_dedup import drop_boilerplate
 from rentforge.llm.packing import pack_documents
 from rentforge.llm.quality_gam import fit_quality_model, score_quality
 from rentforge.llm.simhash_dedup import near_duplicate_groups
-from rentforge.llm.text import written
+from rentforge.llm.text import unused, written
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that the additive model rates as likelier bad than good."""
     model = fit_quality_model(table(spark, sf_dir, "documents"), table(spark, sf_dir, "labels"))
-    return score_quality(docs, model, score_col="_quality").where("_quality >= 0.5").drop("_quality")
+    score = unused(docs, "_quality")
+    return score_quality(docs, model, score_col=score).where(F.col(score) >= 0.5).drop(score)
 
 
 def drop_site_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -32,15 +33,25 @@ def drop_site_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each near-duplicate group."""
-    groups = near_duplicate_groups(spark, docs)
-    return docs.join(groups.where("doc_id <> component_id").select("doc_id"), "doc_id", "left_anti").select(docs.columns)
+    """Keep one document of each near-duplicate group: the one with the smallest id.
+
+    Documents without an id come last. Of rows that repeat an id, one stays.
+    """
+    place, row = unused(docs, "_place"), unused(docs, "_row")
+    # Written, because numbers given to rows change when a lost executor's work is repeated.
+    numbered = written(spark, docs.withColumn(row, F.monotonically_increasing_id()), "numbered-documents")
+    ranked = numbered.select(F.struct(F.col("doc_id").isNull(), "doc_id", row).alias(place), "text")
+    groups = near_duplicate_groups(spark, ranked, place)
+    others = groups.where(F.col(place) != F.col("component_id")).select(F.col(place)[row].alias(row))
+    return numbered.join(others, row, "left_anti").select(docs.columns)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that hold ten words in a row of a benchmark item."""
-    hit = contamination(spark, docs, table(spark, sf_dir, "benchmark")).where("n_hit > 0").select("doc_id")
-    return docs.join(hit, "doc_id", "left_anti").select(docs.columns)
+    """Drop documents that hold ten words in a row of a benchmark item, with or without an id."""
+    # Equal texts are hit alike, so the text's digest can stand for the document.
+    digest, hit = F.md5(F.col("text").cast("binary")), unused(docs, "_hit")
+    found = contamination(spark, docs.select(digest.alias(hit), "text"), table(spark, sf_dir, "benchmark"), hit)
+    return docs.join(found.where("n_hit > 0").select(hit), digest == F.col(hit), "left_anti")
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
