@@ -84,3 +84,16 @@ def engineer_features(df: DataFrame, create_age: bool = True, create_size: bool
         if present:
             new["amenity_score"] = X.count_true(present)
     return df.withColumns(new) if new else df
+
+
+def select_features(df: DataFrame, lists: dict[str, Sequence[str]] | None = None) -> tuple[DataFrame, dict[str, list[str]]]:
+    """The listed feature columns that ``df`` has, list by list, and their names per list.
+
+    Values, types and repeated rows stay as they are. A column that ``df`` lacks is
+    left out; one that stands on several lists appears at its first place.
+    """
+    chosen: dict[str, list[str]] = {}
+    for kind, names in (lists if lists is not None else P.FEATURE_LISTS).items():
+        taken = {c for own in chosen.values() for c in own}
+        chosen[kind] = [c for c in dict.fromkeys(names) if c in df.columns and c not in taken]
+    return df.select(*[F.col(f"`{c}`") for own in chosen.values() for c in own]), chosen

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from datetime import datetime, timezone
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,13 +12,17 @@ from rentforge import presets as P
 from rentforge.functions.expressions import utc_day
 from rentforge.functions.quantiles import exact_quantiles
 from rentforge.operators import evaluation as E
+from rentforge.operators import mapping
 from rentforge.operators.evaluation import join_on_groups
 from rentforge.operators.intervals import with_interval
+from rentforge.operators.models import ModelSpec, fit_bundle, predict
 from rentforge.plans import common as C
+from rentforge.session import scratch_path
 from rentforge.sources import tables
 
 AGREED_RENT_RANGE = (100, 10_000)
 DEGRADED_FACTOR = 1.1
+AGREED_CUTOFF = datetime(2026, 6, 1, tzinfo=timezone.utc)
 
 
 def valid_reports(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -59,6 +66,30 @@ def served_accuracy(spark: SparkSession, base_dir: str) -> DataFrame:
         (F.col("mae") > DEGRADED_FACTOR * F.lit(usual)).alias("degraded"))
 
 
+def learn_from_agreed_rents(spark: SparkSession, base_dir: str, cutoff: datetime = AGREED_CUTOFF,
+                            out_dir: str | None = None) -> DataFrame:
+    """A ridge model of agreed rents against the served model, on requests from ``cutoff`` on.
+
+    It learns from earlier requests and from reports received before ``cutoff`` only.
+    The model is saved with its preprocessing as ``agreed_model`` below ``out_dir``.
+    """
+    requests, reports = mapping.engineer_features(C.accepted_requests(spark, base_dir)), valid_reports(spark, base_dir)
+    start = F.lit(cutoff).cast("timestamp")
+    train = C.materialise(requests.where(F.col("ts") < start).join(
+        latest_report(reports.where(F.col("reported_at") < start), "request_id"), "request_id"))
+    test = C.materialise(requests.where(F.col("ts") >= start).join(latest_report(reports, "request_id"), "request_id"))
+    n_train = train.count()
+    contenders = {"served": (0, C.score_with(spark, base_dir, test, P.SERVED_MODEL_ID, keep=["actual"]))}
+    if n_train:
+        model = fit_bundle(train, ModelSpec("ridge", {"alpha": 1.0}, label="actual"))
+        model.write().save(f"{out_dir or scratch_path(spark, 'agreed-rents')}/agreed_model")
+        contenders["agreed"] = (n_train, predict(model, test, ["actual"]).withColumnRenamed("prediction", "estimate"))
+    return reduce(DataFrame.unionByName, [
+        E.regression_metrics(scored).select(F.lit(name).alias("model"), F.lit(n).cast("long").alias("n_train"),
+                                            F.col("n").alias("n_test"), *E.METRIC_COLUMNS)
+        for name, (n, scored) in contenders.items()])
+
+
 def adjust_to_market(spark: SparkSession, base_dir: str) -> DataFrame:
     """Error per month of requests with and without lifting estimates to the market.
 

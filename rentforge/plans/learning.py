@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,6 +11,7 @@ from pyspark.sql import functions as F
 from rentforge import presets as P
 from rentforge.operators import evaluation as E
 from rentforge.operators import mapping, splits
+from rentforge.operators.leakage import leakage_counts
 from rentforge.operators.models import (ModelSpec, boosted_trees_spec, fit_bundle, fitted_constant, predict,
                                         random_forest_spec)
 from rentforge.operators.preprocess import fit_preprocessor, infer_feature_roles
@@ -105,6 +107,21 @@ def group_kfold(spark: SparkSession, base_dir: str) -> DataFrame:
     return splits.group_kfold(C.modelling_rows(spark, base_dir)).select(*IDS, "postal_code", "fold")
 
 
+def audit_split_leakage(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Test rows of each split strategy that training has already seen, as re-scrapes, reposts or neighbours."""
+    rows = C.modelling_rows(spark, base_dir)
+    content = [c for c in rows.columns if c not in IDS]
+    strategies = {
+        "split_random": splits.split_random(rows),
+        "split_grouped": splits.split_grouped(rows, "postal_code"),
+        "split_region_holdout": splits.split_region_holdout(rows, "district"),
+        "split_temporal": splits.split_temporal(rows),
+    }
+    return reduce(DataFrame.unionByName, [
+        leakage_counts(split, ["scout_id"], content, ["postal_code"]).select(F.lit(name).alias("split"), "*")
+        for name, split in strategies.items()])
+
+
 # ----- model fits on a split -----
 
 def split_frames(split_df: DataFrame, split_col: str = "split"):

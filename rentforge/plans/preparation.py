@@ -149,6 +149,12 @@ def engineer_features(spark: SparkSession, base_dir: str) -> DataFrame:
     return feats.select(*IDS, "building_age", "age_bin", "size_bin", "log_size", "rooms_per_m2", "amenity_score")
 
 
+def select_features(spark: SparkSession, base_dir: str, lists: dict | None = None) -> DataFrame:
+    """The configured model features of the cleaned metro offers; absent ones are skipped."""
+    cleaned = cleaning.cleaning_recipe(C.mapped_offers(spark, base_dir))
+    return mapping.select_features(mapping.engineer_features(cleaned), lists)[0]
+
+
 def import_offers_csv(spark: SparkSession, csv_path: str, out_dir: str | None = None) -> DataFrame:
     """Load the portal's CSV export into a typed offers table and return it.
 

@@ -57,6 +57,13 @@ NUMERIC_FEATURES = ["living_space", "rooms", "floor", "building_age", "log_size"
 CATEGORICAL_FEATURES = ["postal_code", "district", "heating_type", "condition",
                         "age_bin", "size_bin"]
 
+# Feature columns that models may use, by kind.
+FEATURE_LISTS = {
+    "numeric": NUMERIC_FEATURES,
+    "categorical": CATEGORICAL_FEATURES,
+    "boolean": AMENITY_COLS,
+}
+
 # Columns of the modelling table, in order.
 MODELLING_COLUMNS = [
     "scout_id", "scraped_at", "living_space", "rooms", "floor", "year_constructed",
