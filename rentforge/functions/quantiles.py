@@ -18,7 +18,7 @@ NaN and null values are ignored.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -96,12 +96,16 @@ def _narrowed(data: DataFrame, known: list, schema, group_cols: Sequence[str], p
 def exact_quantiles(df: DataFrame, value: str | Column, probs: Sequence[float],
                     group_cols: Sequence[str] = (), accuracy: int = 10000,
                     small_group: int = 20000, names: Sequence[str] | None = None,
-                    max_inside: int = 1_000_000) -> DataFrame:
+                    max_inside: int = 1_000_000,
+                    level: Callable[[Column], Column] | None = None) -> DataFrame:
     """Exact interpolated quantiles per group.
 
     Returns one row per group (or one row overall) with the group columns,
     ``n`` (count of non-null, non-NaN values) and one column per probability,
     named by ``names`` or ``q0``, ``q1``, ... Groups with no value are absent.
+
+    ``level`` turns a group's ``n`` into its own probability, for quantiles that
+    depend on the number of values. It may differ from ``probs`` by up to ``2 / n``.
     """
     group_cols = list(group_cols)
     names = list(names) if names is not None else [f"q{i}" for i in range(len(probs))]
@@ -152,7 +156,7 @@ def exact_quantiles(df: DataFrame, value: str | Column, probs: Sequence[float],
     n = F.col("__n")
     outs = []
     for i, p in enumerate(probs):
-        pos = F.lit(float(p)) * (n - 1).cast("double")
+        pos = (F.lit(float(p)) if level is None else level(n)) * (n - 1).cast("double")
         k0 = F.floor(pos).cast("long")
         k1 = F.least(k0 + 1, n - 1)
         args = [F.col(f"__clt{i}"), F.col(f"__ceqlo{i}"), F.col(f"__mid{i}"),

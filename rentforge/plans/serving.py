@@ -7,12 +7,12 @@ earlier ones.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rentforge import presets as P
 from rentforge.functions import expressions as X
-from rentforge.functions.quantiles import exact_median
+from rentforge.functions.quantiles import exact_median, exact_quantiles
 from rentforge.operators import evaluation as E
 from rentforge.operators import intervals as I
 from rentforge.operators.splits import MAX_BROADCAST_GROUPS
@@ -67,6 +67,45 @@ def interval_coverage(spark: SparkSession, base_dir: str) -> DataFrame:
     return I.interval_coverage(_intervals(spark, base_dir), segment_col="district")
 
 
+def calibrate_by_district(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Coverage and median width per district, with the common radius and with the district's own.
+
+    The radii are written to ``district_radii`` below ``out_dir``; the row without a
+    district holds the common radius, for districts that are absent.
+    """
+    common = C.served_radius(spark, base_dir).q
+    calibration = C.calibration_scores(spark, base_dir)
+    path = f"{out_dir or scratch_path(spark, 'district-intervals')}/district_radii"
+    sinks.write_table(I.radius_per_group(calibration, "district").unionByName(
+        spark.createDataFrame([(None, common)], "district string, q double")), path)
+    radii = spark.read.parquet(path).where(F.col("district").isNotNull())
+
+    rows = C.evaluation_scores(spark, base_dir).where(F.col("district").isNotNull()).join(radii, "district", "left")
+    actual, middle = F.col("actual"), F.log1p("estimate")
+
+    def interval(kind: str, q: Column) -> Column:
+        low, high = F.expm1(middle - q), F.expm1(middle + q)
+        return F.struct(F.lit(kind).alias("kind"), actual.between(low, high).cast("double").alias("covered"),
+                        (high - low).alias("width"))
+
+    # Read by the averages and by both passes of the exact median.
+    long = C.materialise(rows.select("district", "q", F.inline(F.array(
+        interval("before", F.lit(common)), interval("after", F.coalesce("q", F.lit(common)))))))
+    before, after = F.col("kind") == "before", F.col("kind") == "after"
+    coverage = long.groupBy("district").agg(
+        F.count_if(before).alias("n_test"), F.first("q").alias("own_q"),
+        F.avg(F.when(before, F.col("covered"))).alias("coverage_before"),
+        F.avg(F.when(after, F.col("covered"))).alias("coverage_after"))
+    widths = exact_quantiles(long, "width", [0.5], ["district", "kind"], names=["median"]).groupBy("district").agg(
+        F.max(F.when(before, F.col("median"))).alias("width_before"),
+        F.max(F.when(after, F.col("median"))).alias("width_after"))
+    known = calibration.groupBy("district").agg(F.count("*").alias("n_calibration"))
+    return coverage.join(widths, "district", "left").join(known, "district", "left").select(
+        "district", F.coalesce("n_calibration", F.lit(0)).cast("long").alias("n_calibration"), "n_test",
+        F.col("own_q").isNotNull().alias("own"), F.coalesce("own_q", F.lit(common)).alias("q"),
+        "coverage_before", "coverage_after", "width_before", "width_after")
+
+
 def batch_score(spark: SparkSession, base_dir: str) -> DataFrame:
     """All current metro offers scored with the served model, interval and price per m2."""
     mapped = C.mapped_offers(spark, base_dir)
@@ -178,6 +217,22 @@ SELECT segment, count(*) AS n, avg((interval_low <= actual AND actual <= interva
        quantile_cont(interval_high - interval_low, 0.5) AS median_width
 FROM seg GROUP BY segment"""
 
+DISTRICT_CALIBRATION_SQL = f"""{_SERVED}, {Q.radius_cte('cal')},
+known AS (SELECT district, count(*) AS n, list_sort(list(abs(ln(1 + actual) - ln(1 + estimate)))) AS s
+          FROM cal WHERE district IS NOT NULL GROUP BY district),
+place AS (SELECT *, least(1.0, ceil((n + 1) * 0.9) / n) * (n - 1) AS p FROM known),
+own AS (SELECT district, n, n >= 9 AS own,
+               s[floor(p)::INT + 1] + (p - floor(p)) * (s[ceil(p)::INT + 1] - s[floor(p)::INT + 1]) AS q FROM place),
+rows AS (SELECT ev.*, coalesce(own.n, 0) AS n, coalesce(own, false) AS own, radius.q AS q1,
+                CASE WHEN own THEN own.q ELSE radius.q END AS q2
+         FROM ev LEFT JOIN own USING (district), radius WHERE district IS NOT NULL),
+iv AS (SELECT *, exp(ln(1 + estimate) - q1) - 1 AS l1, exp(ln(1 + estimate) + q1) - 1 AS h1,
+              exp(ln(1 + estimate) - q2) - 1 AS l2, exp(ln(1 + estimate) + q2) - 1 AS h2 FROM rows)
+SELECT district, n, count(*), own, q2, avg((actual BETWEEN l1 AND h1)::DOUBLE), avg((actual BETWEEN l2 AND h2)::DOUBLE),
+       quantile_cont(h1 - l1, 0.5), quantile_cont(h2 - l2, 0.5)
+FROM iv GROUP BY district, n, own, q2"""
+
+
 def r2(x: str) -> str:
     """Half-up rounding to cents of the shortest decimal form of a double, as Spark's ``round``."""
     return f"round(({x})::DOUBLE::VARCHAR::DECIMAL(38, 17), 2)::DOUBLE"

@@ -32,6 +32,7 @@ CASES = {
     "conformal_calibrate": (serving.conformal_calibrate, serving.CONFORMAL_RADIUS_SQL),
     "conformal_interval": (serving.conformal_interval, serving.EVALUATION_INTERVALS_SQL),
     "interval_coverage": (serving.interval_coverage, serving.INTERVAL_COVERAGE_SQL),
+    "calibrate_by_district": (serving.calibrate_by_district, serving.DISTRICT_CALIBRATION_SQL),
     "batch_score": (serving.batch_score, serving.BATCH_SCORES_SQL),
     "errors_by_segment": (serving.errors_by_segment, serving.DISTRICT_ERRORS_SQL),
     "residual_profile": (serving.residual_profile, serving.RESIDUAL_MOMENTS_SQL),
