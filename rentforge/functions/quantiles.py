@@ -20,7 +20,9 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame
+import numpy as np
+from pyspark.ml.feature import Bucketizer
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 _INF = float("inf")
@@ -181,6 +183,42 @@ def exact_median(df: DataFrame, value: str | Column, **kwargs) -> float | None:
     return exact_quantile_values(df, value, [0.5], **kwargs)[1][0]
 
 
+def exact_running_medians(changes: DataFrame, times: Sequence[int], bins: int = 1000) -> DataFrame:
+    """Exact medians of a changing collection of numbers at several ``times``.
+
+    ``changes`` has ``(time, value, change)``: how many copies of ``value`` join
+    (positive) or leave (negative) at ``time``. Returns ``(time, n, median)`` for
+    each of ``times`` at which the collection isn't empty; a change counts from its
+    own time on. Values are counted once per bin and time of change; only the bins
+    that hold a median are then read value by value, so rows aren't repeated for
+    every later time.
+    """
+    spark = changes.sparkSession
+    net = changes.groupBy("time", "value").agg(F.sum("change").alias("change")).where(F.col("change") != 0)
+    edges = net.agg(F.percentile_approx("value", [i / bins for i in range(1, bins)], 10 * bins)).first()[0] or []
+    binned = Bucketizer(splits=[-_INF, *sorted(set(edges) or {0.0}), _INF], inputCol="value", outputCol="bin").transform(net)
+    counts = binned.groupBy("time", "bin").agg(F.sum("change").alias("change")).collect()
+    changed = np.array([r["time"] for r in counts], np.int64)
+    place = np.array([r["bin"] for r in counts], np.int64)
+    change = np.array([r["change"] for r in counts], np.int64)
+    wanted = set()
+    for time in times:
+        known = changed <= time
+        upto = np.cumsum(np.bincount(place[known], change[known], len(edges) + 2).round().astype(np.int64))
+        n = int(upto[-1])
+        for rank in {(n - 1) // 2, n // 2} if n else ():
+            at = int(np.searchsorted(upto, rank, side="right"))
+            wanted.add((time, n, rank - int(upto[at - 1] if at else 0), float(at)))
+    # At most two rows for each time.
+    ranks = F.broadcast(spark.createDataFrame(sorted(wanted), "at long, n long, rank long, bin double"))
+    inside = binned.join(ranks, "bin").where(F.col("time") <= F.col("at")).groupBy("at", "n", "bin", "rank", "value").agg(
+        F.sum("change").alias("copies"))
+    upto = F.sum("copies").over(Window.partitionBy("at", "bin", "rank").orderBy("value"))
+    middle = inside.withColumn("upto", upto).where(F.col("upto") > F.col("rank")).groupBy("at", "n", "bin", "rank").agg(
+        F.min("value").alias("value"))
+    return middle.groupBy(F.col("at").alias("time"), "n").agg(F.avg("value").alias("median"))
+
+
 def approx_quantiles(df: DataFrame, value: str | Column, probs: Sequence[float],
                      group_cols: Sequence[str] = (), accuracy: int = 10000,
                      names: Sequence[str] | None = None) -> DataFrame:

@@ -5,12 +5,12 @@ from __future__ import annotations
 from datetime import datetime, timezone
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rentforge import presets as P
 from rentforge.functions.expressions import utc_day
-from rentforge.functions.quantiles import exact_quantiles
+from rentforge.functions.quantiles import exact_quantiles, exact_running_medians
 from rentforge.operators import evaluation as E
 from rentforge.operators import mapping
 from rentforge.operators.evaluation import join_on_groups
@@ -101,13 +101,18 @@ def adjust_to_market(spark: SparkSession, base_dir: str) -> DataFrame:
                              keep=["request_id", "ts"]).select("request_id", month.alias("month"), "estimate")
     reports = C.materialise(valid_reports(spark, base_dir).join(estimates, "request_id"))
     own = latest_report(reports, "month", "request_id", "estimate")
-    # One row per calendar month of the log.
-    months = reports.select(F.col("month").alias("at"), (F.unix_date("month") * 86_400_000_000).alias("start")).distinct()
-    known = latest_report(
-        reports.join(F.broadcast(months), F.unix_micros("reported_at") < F.col("start")), "at", "request_id", "estimate")
-    factors = exact_quantiles(known, F.col("actual") / F.col("estimate"), [0.5], ["at"], names=["median"])
+    # A report is known from the month after it until the month after the request's next one.
+    known_from = F.add_months(F.trunc(utc_day("reported_at"), "month"), 1)
+    known = latest_report(reports.withColumn("known_from", known_from), "request_id", "estimate", "known_from")
+    replaced = F.lead("known_from").over(Window.partitionBy("request_id").orderBy("known_from"))
+    changes = C.materialise(known.withColumn("replaced", replaced).select(
+        (F.col("actual") / F.col("estimate")).alias("value"), F.inline(F.array(
+            F.struct(F.unix_date("known_from").alias("time"), F.lit(1).alias("change")),
+            F.struct(F.unix_date("replaced").alias("time"), F.lit(-1).alias("change"))))).where("time IS NOT NULL"))
+    months = [r["day"] for r in own.select(F.unix_date("month").alias("day")).distinct().collect()]
+    factors = exact_running_medians(changes, months)
     factor = F.coalesce("median", F.lit(1.0))
-    return (own.join(factors.withColumnRenamed("n", "n_known"), F.col("month") == F.col("at"), "left")
+    return (own.join(factors.withColumnRenamed("n", "n_known"), F.unix_date("month") == F.col("time"), "left")
             .withColumn("factor", factor).groupBy("month", "n_known", "factor")
             .agg(F.count("*").alias("n"), F.avg(F.abs(F.col("actual") - F.col("estimate"))).alias("mae_raw"),
                  F.avg(F.abs(F.col("actual") - F.col("factor") * F.col("estimate"))).alias("mae_adjusted"))

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from rentforge.functions import expressions as X
-from rentforge.functions.quantiles import exact_quantile_values, exact_quantiles
+from rentforge.functions.quantiles import exact_quantile_values, exact_quantiles, exact_running_medians
 from rentforge.operators import cleaning, drift, intervals, mapping, quality, splits
 from rentforge.operators.preprocess import fit_preprocessor, infer_feature_roles
 
@@ -24,6 +24,20 @@ def test_exact_median_interpolates(spark):
     assert exact_quantile_values(df, "x", [0.5])[1] == [2.5]
 
 
+@pytest.mark.parametrize("bins", [2, 7, 1000])
+def test_running_medians_equal_a_median_of_all_members(spark, bins):
+    rng = np.random.default_rng(5)
+    joined = rng.integers(0, 20, 400)
+    members = [(int(a), int(a + rng.integers(1, 9)), float(v)) for a, v in zip(joined, rng.normal(size=400).round(1))]
+    changes = spark.createDataFrame([(t, v, c) for a, b, v in members for t, c in ((a, 1), (b, -1))],
+                                    "time long, value double, change int")
+    times = [-1, 0, 3, 11, 19, 24, 40]
+    got = {r["time"]: (r["n"], r["median"]) for r in exact_running_medians(changes, times, bins).collect()}
+    alive = {t: [v for a, b, v in members if a <= t < b] for t in times}
+    assert got == {t: (len(v), pytest.approx(np.median(v))) for t, v in alive.items() if v}
+    assert exact_running_medians(changes.limit(0), times).count() == 0
+
+
 @pytest.mark.parametrize("small_group", [0, 10 ** 9])
 def test_exact_quantiles_match_numpy_with_ties_and_nulls(spark, small_group):
     rng = np.random.default_rng(3)
