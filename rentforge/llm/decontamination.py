@@ -12,6 +12,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -129,31 +130,40 @@ class Segment:
             found = found[postings[near] == found + at]
         return found
 
-    def near(self, words: Sequence[bytes], within: int) -> np.ndarray:
-        """Positions of the rarest word with every other word at most ``within`` words away,
-        in the same document."""
-        lists = [self.where(w) for w in words]
-        if not lists or any(p is None for p in lists):
-            return np.zeros(0, np.int64)
-        lists.sort(key=len)
-        found = lists[0].astype(np.int64)
-        for postings in lists[1:]:
+    def near(self, words: Sequence[bytes], within: int, missing: int = 0) -> np.ndarray:
+        """Where the words stand in one document, each at most ``within`` words from its place
+        in the phrase, all but ``missing`` of them. A match is given by the position of a rare word."""
+        nowhere = np.zeros(0, "<u4")
+        lists = sorted(((nowhere if (p := self.where(w)) is None else p, at) for at, w in enumerate(words)),
+                       key=lambda entry: len(entry[0]))
+        # At least one of the rarest words is there, as only ``missing`` may be absent.
+        rarest = lists[:missing + 1]
+        found = np.concatenate([nowhere, *(p for p, _ in rarest)]).astype(np.int64)
+        start = found - np.repeat([at for _, at in rarest], [len(p) for p, _ in rarest]).astype(np.int64)
+        absent = np.zeros(len(found), np.int64)
+        for postings, at in lists:
+            if not len(found):
+                break
             doc = np.searchsorted(self.starts, found, side="right")
-            low = np.maximum(found - within, self.starts[doc - 1])
-            high = np.minimum(found + within, self.starts[doc] - 1)
-            found = found[np.searchsorted(postings, low) < np.searchsorted(postings, high, side="right")]
-        return found
+            low = np.maximum(start + at - within, self.starts[doc - 1]).astype("<u4")
+            high = np.minimum(start + at + within, self.starts[doc] - 1).clip(0).astype("<u4")
+            absent += np.searchsorted(postings, low) >= np.searchsorted(postings, high, side="right")
+            left = absent <= missing
+            found, start, absent = found[left], start[left], absent[left]
+        return np.unique(found)
 
 
-def search(index: DataFrame, queries: Sequence[tuple[str, list[bytes]]], within: int | None = None) -> DataFrame:
-    """Find word sequences in an index: exact phrases, or words near each other.
+def search(index: DataFrame, queries: Sequence[tuple[str, list[bytes]]], within: int | None = None,
+           missing: int = 0) -> DataFrame:
+    """Find word sequences in an index: exact phrases, or words near their places in the phrase.
 
     ``queries`` pairs a name with words; they are sent to every task, so callers
     pass large sets in blocks (see :func:`query_blocks`). Returns a row per
     document and name with a match: ``segment``, ``row`` (the document's place in
     it), the id as ``id``, ``query`` and ``spans``, the matched stretches of the
     document as disjoint (start, end) word positions in ascending order. With
-    ``within``, a span is the position of the rarest word.
+    ``within``, each word may stand that far from its place and ``missing`` words may
+    be absent; a span is then the position of a rare word.
     """
     wanted = {w for _, words in queries for w in words}
     # The windows of an item stay together, so that their matches merge.
@@ -180,10 +190,10 @@ def search(index: DataFrame, queries: Sequence[tuple[str, list[bytes]]], within:
     def matches(segment: Segment) -> Iterator[tuple[int, int, list[dict]]]:
         starts, ends, owners = [], [], []
         present = np.fromiter((w in segment.words for w in vocabulary), bool, len(vocabulary))
-        complete = np.logical_and.reduceat(present[flat], first) if windows else []
-        for i in np.flatnonzero(complete):
+        absent = np.add.reduceat(~present[flat], first, dtype=np.int64) if windows else np.zeros(0)
+        for i in np.flatnonzero(absent <= missing):
             words, own = windows[i]
-            found = segment.phrase(words) if within is None else segment.near(words, within)
+            found = segment.phrase(words) if within is None else segment.near(words, within, missing)
             if len(found):
                 for name in own:
                     starts.append(found)
@@ -222,16 +232,19 @@ def search(index: DataFrame, queries: Sequence[tuple[str, list[bytes]]], within:
     return index.mapInArrow(run, schema)
 
 
-def query_blocks(items: DataFrame, id_col: str, text_col: str, window: int) -> Iterator[list[tuple[str, list[bytes]]]]:
+def query_blocks(items: DataFrame, id_col: str, text_col: str, window: int,
+                 step: int = 1) -> Iterator[list[tuple[str, list[bytes]]]]:
     """The windows of all items, in blocks of about QUERY_WORDS words, so that no task gets more at once.
 
-    An item with fewer words than a window is one window; one without words has none.
+    A window starts every ``step`` words; the last one ends with the item. An item with
+    fewer words than a window is one window; one without words has none.
     """
     block: list[tuple[str, list[bytes]]] = []
     size = 0
     for item in items.select(F.col(id_col).cast("string"), text_col).toLocalIterator():
         words = index_words((item[1] or "").encode())
-        windows = [words[i:i + window] for i in range(max(1, len(words) - window + 1))] if words else []
+        last = max(0, len(words) - window)
+        windows = [words[i:i + window] for i in (*range(0, last, step), last)] if words else []
         block += [(item[0] or "", w) for w in windows]
         size += len(words)
         if size >= QUERY_WORDS:
@@ -243,7 +256,7 @@ def query_blocks(items: DataFrame, id_col: str, text_col: str, window: int) -> I
 
 def contamination(spark: SparkSession, docs: DataFrame, items: DataFrame, id_col: str = "doc_id",
                   text_col: str = "text", item_col: str = "item_id", item_text_col: str = "text",
-                  window: int = 10) -> DataFrame:
+                  window: int = 10, within: int | None = None) -> DataFrame:
     """How much of each document occurs in benchmark items.
 
     Returns a row per input row: the id, ``n_words``, ``n_hit`` (words inside any
@@ -251,19 +264,33 @@ def contamination(spark: SparkSession, docs: DataFrame, items: DataFrame, id_col
     as text, of the items that occur) and ``spans`` (the disjoint word ranges
     hit). An item without an id goes by the empty name. Repeated items and rows
     change nothing but their own rows.
+
+    With ``within``, ``near_items`` also names items that occur with small changes:
+    the item is read in passages of ``window`` words, and in one of them every word
+    but one stands at most ``within`` words from its place. Passages shorter than a
+    window must be complete.
     """
     index = written(spark, build_index(docs, id_col, text_col), "positional-index")
     documents = index.select("segment", F.posexplode(F.arrays_zip("ids", "lengths")).alias("row", "doc")).select(
         "segment", F.col("row").cast("long").alias("row"), F.col("doc.ids").alias("id"),
         F.col("doc.lengths").alias("n_words"))
-    hits = None
-    for block in query_blocks(items, item_col, item_text_col, window):
-        found = search(index, block).select("segment", "row", "query", "spans")
-        hits = found if hits is None else hits.union(found)
-    if hits is None:
+    found = [search(index, block).select("segment", "row", "query", "spans")
+             for block in query_blocks(items, item_col, item_text_col, window)]
+    if within is not None:
+        for block in query_blocks(items, item_col, item_text_col, window, step=window):
+            for missing, passages in ((1, [q for q in block if len(q[1]) == window]),
+                                      (0, [q for q in block if len(q[1]) < window])):
+                if passages:
+                    found.append(search(index, passages, within, missing).select(
+                        "segment", "row", F.col("query").alias("near")))
+    near = [] if within is None else ["near_items"]
+    no_items = F.array().cast("array<string>")
+    if not found:
         return documents.select(F.col("id").alias(id_col), "n_words", F.lit(0).cast("long").alias("n_hit"),
-                                F.array().cast("array<string>").alias("items"),
-                                F.array().cast("array<struct<start:bigint,end:bigint>>").alias("spans"))
+                                no_items.alias("items"),
+                                F.array().cast("array<struct<start:bigint,end:bigint>>").alias("spans"),
+                                *[no_items.alias(c) for c in near])
+    hits = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), found)
     merged = F.expr("""aggregate(array_sort(flatten(collect_list(spans))),
         cast(array() as array<struct<start:bigint,end:bigint>>),
         (done, s) -> if(size(done) > 0 and element_at(done, -1).end >= s.start,
@@ -271,9 +298,11 @@ def contamination(spark: SparkSession, docs: DataFrame, items: DataFrame, id_col
                 'end', greatest(element_at(done, -1).end, s.end)))),
             concat(done, array(s))))""")
     by_doc = hits.groupBy("segment", "row").agg(
-        F.array_sort(F.collect_set("query")).alias("items"), merged.alias("spans"))
+        F.array_sort(F.collect_set("query")).alias("items"), merged.alias("spans"),
+        *[F.array_sort(F.collect_set("near")).alias(c) for c in near])
     n_hit = F.aggregate("spans", F.lit(0).cast("long"), lambda n, s: n + s["end"] - s["start"])
     return documents.join(by_doc, ["segment", "row"], "left").select(
         F.col("id").alias(id_col), "n_words", F.coalesce(n_hit, F.lit(0).cast("long")).alias("n_hit"),
-        F.coalesce("items", F.array().cast("array<string>")).alias("items"),
-        F.coalesce("spans", F.array().cast("array<struct<start:bigint,end:bigint>>")).alias("spans"))
+        F.coalesce("items", no_items).alias("items"),
+        F.coalesce("spans", F.array().cast("array<struct<start:bigint,end:bigint>>")).alias("spans"),
+        *[F.coalesce(c, no_items).alias(c) for c in near])

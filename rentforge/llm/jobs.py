@@ -18,12 +18,16 @@ def table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
 
 
 def benchmark_contamination(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Words of each document that repeat ten words in a row of a benchmark item."""
-    found = decontamination.contamination(spark, table(spark, base_dir, "documents"), table(spark, base_dir, "benchmark"))
+    """Words of each document that repeat ten words in a row of a benchmark item.
+
+    ``n_near_items`` counts the items that occur exactly or with single words changed, added or left out.
+    """
+    found = decontamination.contamination(spark, table(spark, base_dir, "documents"), table(spark, base_dir, "benchmark"),
+                                          within=1)
     return found.select(
         "doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
         F.sha2(F.array_join("items", ",").cast("binary"), 256).alias("items_sha256"),
-        (F.col("n_hit") > 0).alias("contaminated"))
+        (F.col("n_hit") > 0).alias("contaminated"), F.size("near_items").cast("long").alias("n_near_items"))
 
 
 def packed_sequences(spark: SparkSession, base_dir: str) -> DataFrame:

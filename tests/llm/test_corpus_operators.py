@@ -46,6 +46,22 @@ def test_words_near_each_other(spark, documents):
     assert sorted(r["id"] for r in found.collect()) == [0, 3]
 
 
+def test_passages_with_changed_words_are_near(spark, documents):
+    item = [f"t{i}" for i in range(40)]
+    replaced = ["new" if i % 10 == 4 else w for i, w in enumerate(item)]
+    added, left_out = [*item[:14], "new", *item[14:20]], [w for i, w in enumerate(item[:20]) if i != 13]
+    twice = ["new" if i % 10 in (2, 6) else w for i, w in enumerate(item)]
+    texts = [" ".join(["before", *words, "after"]) for words in (replaced, added[10:], left_out[10:], twice, item[::-1], item)]
+    texts += [" ".join(item[10:15]), " ".join(item[15:20]), "x y", "y", None]
+    items = spark.createDataFrame([("long", " ".join(item)), ("short", "x y"), ("none", None)], "item_id string, text string")
+    found = {r["doc_id"]: (r["items"], r["near_items"])
+             for r in decontamination.contamination(spark, documents(texts), items, within=1).collect()}
+    near = {0: ["long"], 1: ["long"], 2: ["long"], 5: ["long"], 8: ["short"]}
+    exact = {5: ["long"], 8: ["short"]}
+    assert found == {i: (exact.get(i, []), near.get(i, [])) for i in range(len(texts))}
+    assert decontamination.contamination(spark, documents(texts), items.limit(0), within=1).where("size(near_items) = 0").count() == 11
+
+
 # ----- packing -----
 
 def test_packed_pieces_restore_every_document(spark, odd_documents, documents):
