@@ -26,7 +26,7 @@ from pyspark.ml.feature import SQLTransformer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rentforge.operators.preprocess import FittedPreprocessor, cat_col, num_col, sql_double, sql_string
+from rentforge.operators.preprocess import FittedPreprocessor, cat_col, num_col, sql_double, sql_lookup
 
 
 @dataclass
@@ -160,8 +160,8 @@ class LinearFit:
         for f in self.prep.categorical:
             slots = self.prep.slots(f)
             if slots:
-                pairs = ", ".join(f"{sql_string(v)}, {sql_double(self.weights[pos + i])}" for i, v in enumerate(slots))
-                terms.append(f"coalesce(element_at(map({pairs}), `{cat_col(f)}`), 0D)")
+                weights = {v: sql_double(self.weights[pos + i]) for i, v in enumerate(slots)}
+                terms.append(f"coalesce({sql_lookup(weights, cat_col(f))}, 0D)")
             pos += len(slots)
         return " + ".join(terms)
 

@@ -14,6 +14,7 @@ its preprocessing save and load as one ``PipelineModel``.
 from __future__ import annotations
 
 import json
+import zlib
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass, field
 
@@ -38,6 +39,23 @@ def sql_double(value: float) -> str:
     return repr(float(value)) + "D"
 
 
+def sql_lookup(literals: dict[str, str], column: str) -> str:
+    """SQL for the literal that belongs to the text in ``column``, or null if it has none.
+
+    Spark searches a map literal entry by entry. Texts are therefore dealt to as many
+    small maps as there are entries by their checksum, so a row reads about one entry
+    however many there are.
+    """
+    if not literals:
+        return "NULL"
+    small: list[dict[str, str]] = [{} for _ in literals]
+    for text, literal in literals.items():
+        small[zlib.crc32(text.encode()) % len(small)][text] = literal
+    # A map without entries gets one that is null, so that it has a type.
+    maps = ", ".join("map(" + ", ".join(f"{sql_string(t)}, {v}" for t, v in (m or {"": "NULL"}).items()) + ")" for m in small)
+    return f"element_at(array({maps}), CAST(crc32(CAST(`{column}` AS BINARY)) % {len(small)} AS INT) + 1)[`{column}`]"
+
+
 def num_col(f: str) -> str:
     return f"num__{f}"
 
@@ -147,8 +165,8 @@ class FittedPreprocessor:
         for f in self.categorical:
             slots = self.slots(f)
             if slots:
-                index = F.create_map(*[v for i, s in enumerate(slots) for v in (F.lit(s), F.lit(pos + i))])
-                entries.append(F.struct(index[F.col(cat_col(f))].alias("position"), F.lit(1.0).alias("value")))
+                index = F.expr(sql_lookup({s: str(pos + i) for i, s in enumerate(slots)}, cat_col(f)))
+                entries.append(F.struct(index.alias("position"), F.lit(1.0).alias("value")))
             pos += len(slots)
         out = prepared.select(*id_cols, F.inline(F.array(*entries)))
         return out.where(F.col("position").isNotNull()).withColumn("position", F.col("position").cast("int"))

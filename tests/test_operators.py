@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from rentforge.functions import expressions as X
 from rentforge.functions.quantiles import exact_quantile_values, exact_quantiles, exact_running_medians
 from rentforge.operators import cleaning, drift, intervals, mapping, quality, splits
-from rentforge.operators.preprocess import fit_preprocessor, infer_feature_roles
+from rentforge.operators.preprocess import fit_preprocessor, infer_feature_roles, sql_lookup
 
 
 def rows(df, *cols):
@@ -236,6 +236,14 @@ def test_cleaning_recipe_audit_adds_up(spark):
     assert 10 - removed == cleaned.count() == 5
 
 
+@pytest.mark.parametrize("texts", [[], ["a"], ["", "a", "it's", "back\\slash", "Köln", "\n"], [str(i) for i in range(500)]])
+def test_lookup_finds_each_text_and_nothing_else(spark, texts):
+    numbers = {t: float(i) for i, t in enumerate(texts)}
+    asked = spark.createDataFrame([(t,) for t in [*texts, "b", "", None]], "text string")
+    found = asked.select("text", F.expr(sql_lookup({t: f"{v}D" for t, v in numbers.items()}, "text")).alias("v")).collect()
+    assert [r["v"] for r in found] == [numbers.get(r["text"]) for r in found]
+
+
 # ----- preprocessing -----
 
 def test_scaling_divides_by_the_population_deviation_of_training_rows(spark):
