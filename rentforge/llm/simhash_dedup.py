@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from rentforge.llm.components import connected_components
-from rentforge.llm.text import ASCII_LOWER, with_text_columns, written
+from rentforge.llm.text import ASCII_LOWER, shuffled, with_text_columns, written
 
 HASH_SEED = 42
 SHINGLES_AT_ONCE = 1 << 16
@@ -77,7 +77,7 @@ def near_fingerprints(fingerprints: DataFrame, max_bits: int = MAX_BITS) -> Data
     own = near.select(F.col("fingerprint").alias("a"), F.col("around")[0].alias("anchor"))
     copies = near.select(F.col("fingerprint").alias("b"), F.explode(F.array_distinct("around")).alias("anchor"))
     differing = F.bit_count(F.col("a").bitwiseXOR(F.col("b")))
-    return own.join(copies, "anchor").where((F.col("a") < F.col("b")) & (differing <= max_bits)).select("a", "b")
+    return own.join(shuffled(copies), "anchor").where((F.col("a") < F.col("b")) & (differing <= max_bits)).select("a", "b")
 
 
 def near_duplicate_groups(spark: SparkSession, docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
@@ -99,10 +99,11 @@ def near_duplicate_groups(spark: SparkSession, docs: DataFrame, id_col: str = "d
     roots = connected_components(spark, near_fingerprints(dealt, max_bits))
     # A component's root fingerprint has no row of its own among the roots.
     members = roots.union(roots.select("root", "root").distinct()).toDF("fingerprint", "root")
-    named = members.join(classes, "fingerprint")
+    named = members.join(shuffled(classes), "fingerprint")
     least = named.groupBy("root").agg(F.min("first_id").alias("group_id"))
-    linked = members.join(least, "root").select("fingerprint", "group_id")
-    groups = classes.join(linked, "fingerprint", "left").select(
+    linked = members.join(shuffled(least), "root").select("fingerprint", "group_id")
+    groups = classes.join(shuffled(linked), "fingerprint", "left").select(
         "fingerprint", F.coalesce("group_id", "first_id").alias("component_id"))
     # Joins with a written table can be split where one text has very many copies.
-    return marked.join(written(spark, groups, "groups"), "fingerprint").select(F.col("id").alias(id_col), "fingerprint", "component_id")
+    return marked.join(shuffled(written(spark, groups, "groups")), "fingerprint").select(
+        F.col("id").alias(id_col), "fingerprint", "component_id")

@@ -95,6 +95,15 @@ def id_remainder(id_col: str, modulus: int) -> Column:
     return F.crc32(F.col(id_col).cast("string")) % modulus
 
 
+def shuffled(df: DataFrame) -> DataFrame:
+    """``df``, to be joined by shuffling both sides.
+
+    Spark sends a join side of up to 10 compressed MB through the driver. Narrow rows
+    pack so well that this can be half a million of them, which then fill its memory.
+    """
+    return df.hint("merge")
+
+
 def written(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
     """Write a step to the shared folder and read it back, so that it is computed once
     and a lost executor costs no earlier work."""

@@ -226,3 +226,11 @@ def test_components_of_chains_and_hubs(spark):
     links = [(i, i + 1) for i in range(60)] + [(200, k) for k in range(100, 150)] + [(7, 7), (None, 3), (501, 500), (500, 501)]
     roots = components.connected_components(spark, spark.createDataFrame(links, "x long, y long")).collect()
     assert Counter(r["root"] for r in roots) == {0: 60, 100: 50, 500: 1}
+
+
+def test_joins_of_all_documents_bypass_the_driver(spark, documents):
+    links = spark.range(9).selectExpr("id + 1 AS a", "id AS b")
+    for joined in (simhash_dedup.near_fingerprints(spark.range(9).toDF("fingerprint")), components.large_star(links),
+                   components.small_star(links), simhash_dedup.near_duplicate_groups(spark, documents(["a b c d", "a b c"]))):
+        plan = joined._jdf.queryExecution().executedPlan().toString()
+        assert "SortMergeJoin" in plan and "Broadcast" not in plan
