@@ -17,7 +17,7 @@ from rentforge.llm.line_dedup import drop_boilerplate
 from rentforge.llm.packing import pack_documents
 from rentforge.llm.quality_gam import fit_quality_model, score_quality
 from rentforge.llm.simhash_dedup import near_duplicate_groups
-from rentforge.llm.text import unused, written
+from rentforge.llm.text import shuffled, unused, written
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -43,7 +43,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     ranked = numbered.select(F.struct(F.col("doc_id").isNull(), "doc_id", row).alias(place), "text")
     groups = near_duplicate_groups(spark, ranked, place)
     others = groups.where(F.col(place) != F.col("component_id")).select(F.col(place)[row].alias(row))
-    return numbered.join(others, row, "left_anti").select(docs.columns)
+    return numbered.join(shuffled(others), row, "left_anti").select(docs.columns)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -51,7 +51,7 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
     # Equal texts are hit alike, so the text's digest can stand for the document.
     digest, hit = F.md5(F.col("text").cast("binary")), unused(docs, "_hit")
     found = contamination(spark, docs.select(digest.alias(hit), "text"), table(spark, sf_dir, "benchmark"), hit)
-    return docs.join(found.where("n_hit > 0").select(hit), digest == F.col(hit), "left_anti")
+    return docs.join(shuffled(found.where("n_hit > 0").select(hit)), digest == F.col(hit), "left_anti")
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rentforge.llm.simhash_dedup import near_duplicate_groups
-from rentforge.llm.text import unused, written
+from rentforge.llm.text import shuffled, unused, written
 
 MAX_SHARE = 0.05
 MIN_PAGES = 3  # fewer don't show that a site repeats a line
@@ -76,7 +76,7 @@ def boilerplate_lines(pages: DataFrame, site: Column, text: Column, max_share: f
 
     groups = (near_duplicate_groups(spark, texts, "_text").groupBy("_text")
               .agg(F.first("component_id").alias("_page")))
-    distinct = written(spark, distinct.join(groups, "_text").drop("_text"), "page-lines")
+    distinct = written(spark, distinct.join(shuffled(groups), "_text").drop("_text"), "page-lines")
     # A smaller share, as a site counts fewer pages once its copies are merged.
     often = repeated_lines(spark, distinct.drop("_page"), max_share / 4, min_pages)
     marked = distinct.join(often, "_site", "left").withColumn(

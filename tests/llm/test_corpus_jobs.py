@@ -128,3 +128,9 @@ def test_columns_named_like_those_in_use(spark):
     assert out.columns == pages.columns
     assert sorted(r["text"] for r in out.collect()) == [f"story number {i}" for i in range(8)]
     assert {tuple(r)[2:] for r in out.collect()} == {("x", "y", "z")}
+
+
+def test_removing_near_duplicates_bypasses_the_driver(spark, base):
+    docs = spark.createDataFrame([(1, "a b c d"), (2, "a b c d")], "doc_id long, text string")
+    left = corpus_pipeline.drop_near_duplicates(spark, docs, base[0])
+    assert "Broadcast" not in left._jdf.queryExecution().executedPlan().toString() and left.count() == 1
