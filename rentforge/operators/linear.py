@@ -9,7 +9,9 @@ result is bounded by the vocabularies. The small ``d x d`` problem is then
 solved on the driver:
 
 * ordinary least squares: minimum-norm solution (``lstsq``),
-* ridge: ``(C + alpha I) w = c`` with an unpenalised intercept,
+* ridge: ``(C + alpha I) w = c`` with an unpenalised intercept. The feature with
+  most categories is eliminated first: a row has one of them at most, so their block
+  is diagonal, and only the other features' ``d x d`` problem is left,
 * lasso / elastic net: coordinate descent on the covariance form
   (Friedman, Hastie and Tibshirani, 2010).
 
@@ -18,15 +20,17 @@ The fitted model is a single SQL expression, so scoring stays in generated code.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from collections.abc import Iterator
+from dataclasses import dataclass, replace
 from itertools import combinations
 
 import numpy as np
+import pandas as pd
 from pyspark.ml.feature import SQLTransformer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rentforge.operators.preprocess import FittedPreprocessor, cat_col, num_col, sql_double, sql_lookup
+from rentforge.operators.preprocess import FittedPreprocessor, cat_col, num_col, sql_double, sql_weights
 
 
 @dataclass
@@ -106,10 +110,70 @@ def solve_ols(stats: GramStats) -> tuple[float, np.ndarray]:
     return float(ybar - zbar @ w), w
 
 
-def solve_ridge(stats: GramStats, alpha: float) -> tuple[float, np.ndarray]:
-    zbar, ybar, C, c, _ = stats.centered()
-    w = np.linalg.solve(C + alpha * np.eye(len(c)), c)
-    return float(ybar - zbar @ w), w
+def sums_by_category(df: DataFrame, prep: FittedPreprocessor, others: FittedPreprocessor, feature: str,
+                     label: str) -> DataFrame:
+    """Per category of ``feature`` that has a slot: sums over its rows of one, of the other slots and of the label.
+
+    Only sums that are not zero are kept: ``at`` has their positions, ``total`` the sums.
+    """
+    size = len(others.feature_names())
+    rows = df.withColumns({"__category": prep.category(feature), "__label": F.col(label).cast("double")})
+    ends = rows.select("__category", F.inline(F.array(
+        F.struct(F.lit(0).alias("position"), F.lit(1.0).alias("value")),
+        F.struct(F.lit(size + 1).alias("position"), F.col("__label").alias("value")))))
+    if size:
+        ends = ends.union(others.long_form(rows, ["__category"]).withColumn("position", F.col("position") + 1))
+    totals = ends.groupBy("__category", "position").agg(F.sum("value").alias("value"))
+    entries = F.collect_list(F.struct("position", "value"))
+    return (totals.where(F.col("__category") != prep.categories[feature][0]).groupBy("__category").agg(entries.alias("e"))
+            .select(F.col("__category").alias("category"), F.col("e.position").alias("at"), F.col("e.value").alias("total")))
+
+
+def fit_ridge(df: DataFrame, prep: FittedPreprocessor, label: str, alpha: float) -> tuple[float, np.ndarray]:
+    """Intercept and weights of ridge regression, for any number of categories in one of the features."""
+    largest = max(prep.categorical, key=lambda f: len(prep.slots(f)), default=None)
+    others = replace(prep, categorical=[f for f in prep.categorical if f != largest])
+    stats = gram_statistics(df, others, label)
+    size = len(stats.z_sum)
+    # Rows and columns: intercept, slots of the other features, label.
+    system = np.zeros((size + 1, size + 2))
+    system[0] = [stats.n, *stats.z_sum, stats.y_sum]
+    system[1:, 0], system[1:, 1:-1], system[1:, -1] = stats.z_sum, stats.zz + alpha * np.eye(size), stats.zy
+    if largest is None or not prep.slots(largest):
+        solved = np.linalg.solve(system[:, :-1], system[:, -1])
+        return float(solved[0]), solved[1:]
+    sums = sums_by_category(df, prep, others, largest, label).checkpoint()
+
+    def eliminated(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        taken = np.zeros((size + 1, size + 2))
+        for pdf in batches:
+            for at, total in zip(pdf["at"], pdf["total"]):
+                row = np.zeros(size + 2)
+                row[at] = total
+                held = np.flatnonzero(row)
+                inner = held[held <= size]
+                taken[np.ix_(inner, held)] += np.outer(row[inner], row[held]) / (row[0] + alpha)
+        yield pd.DataFrame({"row": np.arange(size + 1), "sums": list(taken)})
+
+    parts = sums.mapInPandas(eliminated, "row int, sums array<double>").select("row", F.posexplode("sums").alias("column", "x"))
+    taken = parts.groupBy("row", "column").agg(F.sum("x").alias("x")).toPandas()
+    system[taken["row"], taken["column"]] -= taken["x"]
+    solved = np.linalg.solve(system[:, :-1], system[:, -1])
+
+    def weigh(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        # The label's sum less what the other slots explain.
+        signs = np.append(-solved, 1.0)
+        for pdf in batches:
+            count = np.array([total[at == 0][0] for at, total in zip(pdf["at"], pdf["total"])])
+            rest = np.array([signs[at] @ total for at, total in zip(pdf["at"], pdf["total"])])
+            yield pd.DataFrame({"category": pdf["category"], "weight": rest / (count + alpha)})
+
+    own = sums.mapInPandas(weigh, "category string, weight double").toPandas().set_index("category")["weight"]
+    inner = dict(zip(others.feature_names(), solved[1:]))
+    weights = [inner[f"num__{f}"] for f in prep.numeric]
+    for f in prep.categorical:
+        weights += own[prep.slots(f)].tolist() if f == largest else [inner[f"cat__{f}_{v}"] for v in prep.slots(f)]
+    return float(solved[0]), np.array(weights)
 
 
 def solve_elastic_net(stats: GramStats, alpha: float, l1_ratio: float, tol: float = 1e-12,
@@ -160,8 +224,8 @@ class LinearFit:
         for f in self.prep.categorical:
             slots = self.prep.slots(f)
             if slots:
-                weights = {v: sql_double(self.weights[pos + i]) for i, v in enumerate(slots)}
-                terms.append(f"coalesce({sql_lookup(weights, cat_col(f))}, 0D)")
+                weights = dict(zip(slots, self.weights[pos:pos + len(slots)].tolist()))
+                terms.append(f"coalesce({sql_weights(weights, cat_col(f))}, 0D)")
             pos += len(slots)
         return " + ".join(terms)
 
@@ -175,11 +239,11 @@ class LinearFit:
 def fit_linear(df: DataFrame, prep: FittedPreprocessor, label: str, kind: str = "ols",
                alpha: float = 1.0, l1_ratio: float = 0.5) -> LinearFit:
     """Fit ``ols``, ``ridge``, ``lasso`` or ``elasticnet`` on the preprocessed design matrix."""
+    if kind == "ridge":
+        return LinearFit(prep, *fit_ridge(df, prep, label, alpha))
     stats = gram_statistics(df, prep, label)
     if kind == "ols":
         b, w = solve_ols(stats)
-    elif kind == "ridge":
-        b, w = solve_ridge(stats, alpha)
     elif kind == "lasso":
         b, w = solve_elastic_net(stats, alpha, 1.0)
     elif kind == "elasticnet":

@@ -56,6 +56,19 @@ def sql_lookup(literals: dict[str, str], column: str) -> str:
     return f"element_at(array({maps}), CAST(crc32(CAST(`{column}` AS BINARY)) % {len(small)} AS INT) + 1)[`{column}`]"
 
 
+def sql_weights(weights: dict[str, float], column: str) -> str:
+    """SQL for the weight of the text in ``column``, or null if it has none.
+
+    Dealt to small maps like :func:`sql_lookup`, but written as one JSON text: parsing an
+    expression for each of very many weights would take gigabytes.
+    """
+    small: list[dict[str, float]] = [{} for _ in weights]
+    for text, weight in weights.items():
+        small[zlib.crc32(text.encode()) % len(small)][text] = weight
+    maps = f"from_json({sql_string(json.dumps(small))}, 'array<map<string,double>>')"
+    return f"element_at({maps}, CAST(crc32(CAST(`{column}` AS BINARY)) % {len(small)} AS INT) + 1)[`{column}`]"
+
+
 def num_col(f: str) -> str:
     return f"num__{f}"
 

@@ -163,3 +163,14 @@ def test_tune_and_calibrate_machinery_on_a_small_budget(spark, sf0001, scratch):
     assert {r[0] for r in runs.select("variant").distinct().collect()} == {*out.variant, "settings"}
     model, radius, notes = ModelStore(spark, f"{scratch}/tuned").load(runs.first()["run_id"])
     assert radius.q > 0 and len(tree_model_of(model).leaves_per_tree()) == notes["settings"]["n_trees"]
+
+
+def test_ridge_takes_a_hundred_thousand_categories(spark):
+    rows = spark.range(200_000).selectExpr("CAST(id % 100000 AS STRING) AS code", "CAST(id % 100000 % 7 AS DOUBLE) AS y")
+    prep = fit_preprocessor(rows, [], ["code"])
+    fit = linear.fit_linear(rows, prep, "y", "ridge", alpha=1.0)
+    y = np.array([int(code) % 7 for code in prep.slots("code")])
+    # Two rows a category, so a third of its distance from the intercept is kept back.
+    assert fit.weights == pytest.approx(2 / 3 * (y - fit.intercept))
+    scored = prep.prepared(rows.where("id % 100000 = 12345")).select(fit.predict_column().alias("p")).collect()
+    assert [r["p"] for r in scored] == pytest.approx([fit.intercept + 2 / 3 * (12345 % 7 - fit.intercept)] * 2)
