@@ -11,7 +11,7 @@ few dozen vectorised gathers regardless of the row count.
 from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from itertools import combinations
 from math import factorial
 
@@ -80,8 +80,8 @@ class TreeEnsemble:
         raw = self.raw_sum(X)
         return np.expm1(raw) if self.expm1 else raw
 
-    def subset_values(self, X: np.ndarray) -> np.ndarray:
-        """``v(S)`` for every feature subset ``S`` (bit ``i`` = feature ``i``), shape ``(2^M, n)``.
+    def subset_values(self, X: np.ndarray, trees: Sequence[int] | None = None) -> np.ndarray:
+        """``v(S)`` of all or the given ``trees`` for every feature subset ``S`` (bit ``i`` = feature ``i``), shape ``(2^M, n)``.
 
         ``v(S)`` is the expected raw sum when features in ``S`` take the row's
         values and the others are unknown: at a split on a feature outside
@@ -91,7 +91,7 @@ class TreeEnsemble:
         n_sets = 1 << m
         in_set = np.array([[(s >> f) & 1 for f in range(m)] for s in range(n_sets)], dtype=bool)
         values = np.zeros((n_sets, n))
-        for tree_order in self.order:
+        for tree_order in self.order if trees is None else [self.order[k] for k in trees]:
             # Only the current tree's open nodes hold weights at any time.
             weight = {int(tree_order[0]): np.ones((n_sets, n))}
             for j in tree_order:
@@ -137,8 +137,10 @@ class CompiledTrees:
     values: np.ndarray
     trees: np.ndarray     # tree positions held as tables
     walked: np.ndarray    # tree positions left to walking
+    contributions: np.ndarray | None = None  # per feature, its Shapley value in every cell of ``values``
 
-    def raw_sum(self, X: np.ndarray, chunk_cells: int = 4_000_000) -> np.ndarray:
+    def cells(self, X: np.ndarray, chunk_cells: int = 4_000_000) -> Iterator[tuple[slice, np.ndarray]]:
+        """Stretches of rows with the place in ``values`` that each tree reaches for them."""
         n = X.shape[0]
         bins = []
         for f, u in enumerate(self.thresholds):
@@ -146,23 +148,36 @@ class CompiledTrees:
             b = np.searchsorted(u, x, side="left")
             b[np.isnan(x)] = len(u) + 1
             bins.append(b)
-        total = np.zeros(n)
         step = max(1, chunk_cells // max(1, len(self.trees)))
         for start in range(0, n, step):
             sl = slice(start, start + step)
             cell = np.zeros((len(self.trees), min(step, n - start)), dtype=np.int64)
             for f in range(len(self.thresholds)):
                 cell += self.maps[f][:, bins[f][sl]] * self.strides[f][:, None]
-            total[sl] = self.values[self.offsets[:, None] + cell].sum(axis=0)
+            yield sl, self.offsets[:, None] + cell
+
+    def raw_sum(self, X: np.ndarray) -> np.ndarray:
+        total = np.zeros(X.shape[0])
+        for rows, cell in self.cells(X):
+            total[rows] = self.values[cell].sum(axis=0)
         return total
 
+    def shapley(self, X: np.ndarray) -> np.ndarray:
+        """Shapley values of the tabulated trees, shape ``(features, rows)``."""
+        phi = np.zeros((X.shape[1], X.shape[0]))
+        for rows, cell in self.cells(X):
+            for i, table in enumerate(self.contributions):
+                phi[i, rows] = table[cell].sum(axis=0)
+        return phi
+
 
 # Models with more inputs than this are walked: one gather per input and tree would cost more.
 MAX_TABLE_FEATURES = 16
 
 
 def compile_trees(ens: "TreeEnsemble", max_cells: int = MAX_TABLE_CELLS,
-                  max_features: int = MAX_TABLE_FEATURES) -> CompiledTrees:
+                  max_features: int = MAX_TABLE_FEATURES, with_contributions: bool = False) -> CompiledTrees:
+    """Lookup tables of the trees, on request with the Shapley values of every cell."""
     m = len(ens.features)
     if m > max_features:
         empty = np.zeros(0, dtype=np.int64)
@@ -188,6 +203,7 @@ def compile_trees(ens: "TreeEnsemble", max_cells: int = MAX_TABLE_CELLS,
     maps = [np.zeros((len(tab), len(uniq[f]) + 2), dtype=np.int64) for f in range(m)]
     strides = [np.zeros(len(tab), dtype=np.int64) for _ in range(m)]
     offsets, values, pos = np.zeros(len(tab), dtype=np.int64), [], 0
+    contributions = [np.zeros((m, 0))]
     for i, (k, _, local, sizes) in enumerate(tab):
         reps = []
         stride = 1
@@ -211,10 +227,13 @@ def compile_trees(ens: "TreeEnsemble", max_cells: int = MAX_TABLE_CELLS,
         leaves = ens._walk(grid, ens.roots[k])
         offsets[i] = pos
         values.append(ens.leaf_value[leaves])
+        if with_contributions:
+            contributions.append(shapley_from_subsets(ens.subset_values(grid, [k]), m))
         pos += len(leaves)
     return CompiledTrees(uniq, maps, strides, offsets,
                          np.concatenate(values) if values else np.zeros(0),
-                         np.array([t[0] for t in tab], dtype=np.int64), walked)
+                         np.array([t[0] for t in tab], dtype=np.int64), walked,
+                         np.concatenate(contributions, axis=1) if with_contributions else None)
 
 
 def shapley_from_subsets(values: np.ndarray, m: int) -> np.ndarray:
@@ -392,8 +411,13 @@ def tree_shap(df: DataFrame, ensemble: TreeEnsemble, id_cols: Sequence[str],
     Output: ``id_cols``, ``feature``, ``contribution``, ``expected_value``
     (``v`` of the empty set), ``raw_sum`` (the model's raw-scale sum) and
     ``rank`` (1 = largest absolute contribution of the row, ties by name).
+
+    Contributions add up over trees, and a tree gives all rows in the same threshold
+    bins the same ones. They are worked out once per cell of its lookup table.
     """
     spark = df.sparkSession
+    ensemble = replace(ensemble, compiled=compile_trees(ensemble, with_contributions=True))
+    expected = float(ensemble.subset_values(np.zeros((1, len(ensemble.features))))[0, 0])
     feature_cols = feature_cols or {f: f for f in ensemble.features}
     sources = [feature_cols.get(f, f) for f in ensemble.features]
     inp = spread(df.select(*list(dict.fromkeys(list(id_cols) + sources))))
@@ -413,9 +437,11 @@ def tree_shap(df: DataFrame, ensemble: TreeEnsemble, id_cols: Sequence[str],
             if pdf.empty:
                 continue
             X = feature_matrix(pdf, sources)
-            v = ens.subset_values(X)
-            phi = shapley_from_subsets(v, m)
-            full = v[(1 << m) - 1]
+            phi, full = np.zeros((m, len(pdf))), ens.raw_sum(X)
+            if ens.compiled.trees.size:
+                phi += ens.compiled.shapley(X)
+            if ens.compiled.walked.size:
+                phi += shapley_from_subsets(ens.subset_values(X, ens.compiled.walked), m)
             # Rank 1 is the largest absolute contribution; ties by feature name.
             order = sorted(range(m), key=lambda i: names[i])
             keys = np.stack([-np.abs(phi[i]) for i in order], axis=1)
@@ -425,7 +451,7 @@ def tree_shap(df: DataFrame, ensemble: TreeEnsemble, id_cols: Sequence[str],
                 out = pdf[ids].copy()
                 out["feature"] = names[i]
                 out["contribution"] = phi[i]
-                out["expected_value"] = v[0]
+                out["expected_value"] = expected
                 out["raw_sum"] = full
                 out["rank"] = ranks[:, pos]
                 yield out

@@ -179,3 +179,13 @@ def test_encoded_slot_contributions_add_up(spark, sf0001):
     assert len(per_row) > 0
     assert np.allclose(per_row.c + per_row.b, per_row.v, rtol=1e-9, atol=1e-6)
     assert out.feature.str.startswith(("num__", "cat__")).all()
+
+
+def test_tabulated_contributions_equal_those_of_single_rows(spark, sf0001):
+    ensemble = C.ensembles(spark, sf0001, [501])[501]
+    rng = np.random.default_rng(8)
+    X = np.column_stack([rng.uniform(10, 200, 300), rng.integers(1, 7, 300), rng.integers(0, 9, 300), rng.integers(1880, 2020, 300)])
+    X[rng.random(X.shape) < 0.1] = np.nan
+    tables = trees.compile_trees(ensemble, with_contributions=True)
+    want = trees.shapley_from_subsets(ensemble.subset_values(X, tables.trees), 4)
+    assert tables.trees.size and tables.shapley(X) == pytest.approx(want, abs=1e-9)
