@@ -37,7 +37,9 @@ from rentforge.functions.quantiles import approx_quantiles
 MAX_BINS = 64
 # Coded rows that one task may hold: about 100 bytes each.
 MAX_LOCAL_ROWS = 1_000_000
-# Trees after which the rows' estimates are written anew when rows stay distributed.
+# Coded rows that stay together when rows stay distributed.
+BLOCK_ROWS = 50_000
+# Trees after which the blocks are written anew, so that lost ones are found again quickly.
 TREES_PER_CHECKPOINT = 10
 
 
@@ -96,6 +98,7 @@ class Layout:
         sizes = [len(e) + 2 for e in codes.edges.values()] + [len(k) + 1 for k in codes.categories.values()]
         self.start = np.concatenate([[0], np.cumsum(sizes)[:-1]]).astype(np.int64)
         self.size = int(sum(sizes))
+        self.sizes = sizes
         self.column = np.repeat(np.arange(len(sizes)), sizes)
         self.code = np.arange(self.size) - self.start[self.column]
         self.by_value = self.column >= len(codes.edges)
@@ -170,10 +173,12 @@ class Tree:
 
 def sums_per_leaf(codes: np.ndarray, layout: Layout, leaf: np.ndarray, n_leaves: int, residual: np.ndarray) -> np.ndarray:
     """Residual sums and row counts by leaf and code, shape ``(2, leaves, codes)``."""
-    cell = (leaf[:, None] * layout.size + layout.start + codes).ravel()
-    size = n_leaves * layout.size
-    sums = np.bincount(cell, np.repeat(residual, codes.shape[1]), size)
-    return np.stack([sums, np.bincount(cell, minlength=size)]).reshape(2, n_leaves, layout.size)
+    sums = np.empty((2, n_leaves, layout.size))
+    for c, (start, size) in enumerate(zip(layout.start, layout.sizes)):
+        cell, column = leaf * size + codes[:, c], slice(start, start + size)
+        sums[0, :, column] = np.bincount(cell, residual, n_leaves * size).reshape(n_leaves, size)
+        sums[1, :, column] = np.bincount(cell, minlength=n_leaves * size).reshape(n_leaves, size)
+    return sums
 
 
 def best_splits(sums: np.ndarray, layout: Layout, allowed: np.ndarray, min_rows: int) -> list[tuple]:
@@ -230,6 +235,12 @@ class Rows:
     def learning(self, settings: TreeSettings, tree: int) -> np.ndarray:
         return self.train & in_bag(self.key, settings, tree)
 
+    @classmethod
+    def of_block(cls, block) -> Rows:
+        y = np.frombuffer(block.y)
+        return cls(np.frombuffer(block.codes, dtype=np.int32).reshape(len(y), -1), y,
+                   np.frombuffer(block.key, dtype=np.int64), np.frombuffer(block.train, dtype=bool))
+
 
 @dataclass
 class DataSet:
@@ -246,6 +257,7 @@ class DataSet:
 CODED = "dataset int, key long, y double, train boolean, codes binary"
 SPLIT = ("model int, leaf int, gain double, feature int, cut int, missing_left boolean, total double, n long, "
          "left_sum double, left_n long")
+BLOCK = "dataset int, codes binary, y binary, key binary, train binary, estimates binary"
 FITTED = "model int, n_held_out long, mean_abs_error double, forest string"
 
 
@@ -262,6 +274,29 @@ def coded_rows(df: DataFrame, dataset: int, codes: Codes, label: str, train: str
     return picked.mapInPandas(encode, CODED)
 
 
+def blocks_of(coded: DataFrame, first: dict[int, np.ndarray]) -> DataFrame:
+    """Coded rows packed into blocks of one data set each, with the ``first`` estimates of its models."""
+    def pack(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        waiting: dict[int, list[Rows]] = {}
+
+        def block(dataset: int) -> pd.DataFrame:
+            parts = waiting.pop(dataset)
+            columns = {c: np.concatenate([getattr(p, c) for p in parts]) for c in ("codes", "y", "key", "train")}
+            estimates = np.tile(first[dataset], (len(columns["y"]), 1))
+            return pd.DataFrame({"dataset": [dataset], **{c: [v.tobytes()] for c, v in columns.items()},
+                                 "estimates": [estimates.tobytes()]})
+
+        for pdf in batches:
+            for dataset, part in pdf.groupby("dataset"):
+                waiting.setdefault(dataset, []).append(Rows.of(part))
+                if sum(len(p.y) for p in waiting[dataset]) >= BLOCK_ROWS:
+                    yield block(dataset)
+        for dataset in list(waiting):
+            yield block(dataset)
+
+    return coded.mapInPandas(pack, BLOCK)
+
+
 def _forest_json(base: float, trees: list[Tree], rate: float) -> str:
     """All trees as flat lists; leaf values include the learning rate."""
     roots = np.concatenate([[0], np.cumsum([len(t.feature) for t in trees])]).tolist()
@@ -327,35 +362,33 @@ def _fit_across_partitions(coded: DataFrame, data: dict[int, DataSet], models: l
     layouts = {d: Layout(s.codes) for d, s in data.items()}
     of_dataset = {d: [m for m, (own, _) in enumerate(models) if own == d] for d in data}
     done: list[list[Tree]] = [[] for _ in models]
-    pending: list[list[Tree]] = [[] for _ in models]
-    state = coded.withColumn("estimates", F.lit(None).cast("binary"))
-
-    def estimates(rows: Rows, kept, dataset: int, pending) -> np.ndarray:
-        own = of_dataset[dataset]
-        out = (np.frombuffer(b"".join(kept), dtype=float).reshape(-1, len(own)).copy() if kept.iloc[0] is not None
-               else np.full((len(rows.y), len(own)), data[dataset].base))
-        for j, m in enumerate(own):
-            for tree in pending[m]:
-                leaf = tree.settle(rows.codes, np.zeros(len(rows.y), dtype=np.int64), layouts[dataset])
-                out[:, j] += tree.settings.learning_rate * np.array(tree.value)[leaf]
-        return out
+    state = blocks_of(coded, {d: np.full(len(own), data[d].base) for d, own in of_dataset.items()}).persist()
 
-    def advance(state: DataFrame, pending) -> DataFrame:
+    def estimates(block) -> np.ndarray:
+        return np.frombuffer(block.estimates).reshape(-1, len(of_dataset[block.dataset]))
+
+    def advance(state: DataFrame, trees: dict[int, Tree]) -> DataFrame:
+        """Blocks whose estimates take the new trees in."""
         def update(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             for pdf in batches:
-                for dataset, part in pdf.groupby("dataset"):
-                    new = estimates(Rows.of(part), part["estimates"], dataset, pending)
-                    yield part.assign(estimates=[r.tobytes() for r in new])
-        return state.mapInPandas(update, state.schema)
-
-    def splits_of(growing: dict[int, Tree], number: int, pending) -> DataFrame:
+                new = []
+                for block in pdf.itertuples():
+                    codes, now = Rows.of_block(block).codes, estimates(block).copy()
+                    for j, m in enumerate(of_dataset[block.dataset]):
+                        if m in trees:
+                            leaf = trees[m].settle(codes, np.zeros(len(codes), dtype=np.int64), layouts[block.dataset])
+                            now[:, j] += trees[m].settings.learning_rate * np.array(trees[m].value)[leaf]
+                    new.append(now.tobytes())
+                yield pdf.assign(estimates=new)
+        return state.mapInPandas(update, BLOCK)
+
+    def splits_of(state: DataFrame, growing: dict[int, Tree], number: int) -> DataFrame:
         def add_up(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             sums: dict[int, np.ndarray] = {}
             for pdf in batches:
-                for dataset, part in pdf.groupby("dataset"):
-                    rows, layout = Rows.of(part), layouts[dataset]
-                    now = estimates(rows, part["estimates"], dataset, pending)
-                    for j, m in enumerate(of_dataset[dataset]):
+                for block in pdf.itertuples():
+                    rows, now, layout = Rows.of_block(block), estimates(block), layouts[block.dataset]
+                    for j, m in enumerate(of_dataset[block.dataset]):
                         if m not in growing:
                             continue
                         tree = growing[m]
@@ -363,54 +396,60 @@ def _fit_across_partitions(coded: DataFrame, data: dict[int, DataSet], models: l
                         place[tree.fresh] = np.arange(len(tree.fresh))
                         leaf = place[tree.settle(rows.codes, np.zeros(len(rows.y), dtype=np.int64), layout)]
                         at = np.flatnonzero((leaf >= 0) & rows.learning(tree.settings, number))
-                        residual = data[dataset].residual(rows.y[at], now[at, j])
+                        residual = data[block.dataset].residual(rows.y[at], now[at, j])
                         sums[m] = sums.get(m, 0) + sums_per_leaf(rows.codes[at], layout, leaf[at], len(tree.fresh), residual)
             for m, total in sums.items():
-                leaf, code = np.nonzero(total[1])
-                yield pd.DataFrame({"model": m, "leaf": np.array(growing[m].fresh)[leaf], "code": code,
-                                    "total": total[0, leaf, code], "n": total[1, leaf, code]})
+                found = [np.flatnonzero(n) for n in total[1]]
+                yield pd.DataFrame({"model": m, "leaf": growing[m].fresh, "codes": [c.tobytes() for c in found],
+                                    "sums": [total[:, i, c].tobytes() for i, c in enumerate(found)]})
 
         def choose(pdf: pd.DataFrame) -> pd.DataFrame:
             m, leaf = int(pdf["model"].iloc[0]), int(pdf["leaf"].iloc[0])
             dataset, settings = models[m]
             sums = np.zeros((2, 1, layouts[dataset].size))
-            sums[:, 0, pdf["code"]] = pdf["total"], pdf["n"]
+            for codes, part in zip(pdf["codes"], pdf["sums"]):
+                sums[:, 0, np.frombuffer(codes, dtype=np.int64)] += np.frombuffer(part).reshape(2, -1)
             split = best_splits(sums, layouts[dataset], layouts[dataset].allowed(settings, number), settings.min_rows_per_leaf)
             return pd.DataFrame([(m, leaf, *split[0])])
 
-        cells = state.mapInPandas(add_up, "model int, leaf int, code int, total double, n double")
-        cells = cells.groupBy("model", "leaf", "code").agg(F.sum("total").alias("total"), F.sum("n").alias("n"))
-        return cells.groupBy("model", "leaf").applyInPandas(choose, SPLIT)
+        parts = state.mapInPandas(add_up, "model int, leaf int, codes binary, sums binary")
+        return parts.groupBy("model", "leaf").applyInPandas(choose, SPLIT)
 
+    before = None
     for t in range(max(s.n_trees for _, s in models)):
-        growing = {m: Tree(s) for m, (_, s) in enumerate(models) if t < s.n_trees}
-        trees = dict(growing)
+        trees = {m: Tree(s) for m, (_, s) in enumerate(models) if t < s.n_trees}
+        growing = trees
         while growing:
             found: dict[int, dict] = {m: {} for m in growing}
-            for r in splits_of(growing, t, pending).collect():
+            for r in splits_of(state, growing, t).collect():
                 found[r["model"]][r["leaf"]] = tuple(r)[2:]
+            if before is not None:
+                # The first pass has kept the new blocks.
+                before.unpersist()
+                before = None
             for m, splits in found.items():
                 growing[m].extend(splits)
             growing = {m: tree for m, tree in growing.items() if tree.fresh}
         for m, tree in trees.items():
             done[m].append(tree)
-            pending[m].append(tree)
+        before, state = state, advance(state, trees)
         if (t + 1) % TREES_PER_CHECKPOINT == 0:
-            state = advance(state, pending).checkpoint()
-            pending = [[] for _ in models]
+            state = state.checkpoint()
+        state = state.persist()
 
     def errors(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for pdf in batches:
-            for dataset, part in pdf.groupby("dataset"):
-                rows = Rows.of(part)
-                now = estimates(rows, part["estimates"], dataset, pending)[~rows.train]
-                for j, m in enumerate(of_dataset[dataset]):
-                    error = _abs_error(rows.y[~rows.train], now[:, j], log_scale)
+            for block in pdf.itertuples():
+                rows, now = Rows.of_block(block), estimates(block)
+                for j, m in enumerate(of_dataset[block.dataset]):
+                    error = _abs_error(rows.y[~rows.train], now[~rows.train, j], log_scale)
                     yield pd.DataFrame({"model": [m], "total": [error.sum()], "n": [len(error)]})
 
     held_out = {r["model"]: (r["n"], r["total"] / r["n"] if r["n"] else None) for r in
                 state.mapInPandas(errors, "model int, total double, n long").groupBy("model")
                 .agg(F.sum("total").alias("total"), F.sum("n").alias("n")).collect()}
+    state.unpersist()
+    before.unpersist()
     return spark.createDataFrame(
         [(m, *held_out[m], _forest_json(data[d].base, done[m], s.learning_rate) if keep_trees else None)
          for m, (d, s) in enumerate(models)], FITTED)
