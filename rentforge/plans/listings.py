@@ -35,7 +35,8 @@ def nearest_offers(requests: DataFrame, offers: DataFrame, k: int = 5) -> DataFr
     Closeness is the difference in living space, then in rooms; ties go to the
     latest scrape, then to the smallest id. Requests and offers of equal size
     behave alike, so each size of a postal code is matched once, and only with
-    the sizes that can hold one of its ``k`` nearest offers.
+    the sizes that can hold one of its ``k`` nearest offers: those are found among
+    the ``k`` living spaces below and above, whatever the postal code offers in all.
     """
     size = ["code", "living_space", "rooms"]
     code = F.trim("postal_code").alias("code")
@@ -43,25 +44,45 @@ def nearest_offers(requests: DataFrame, offers: DataFrame, k: int = 5) -> DataFr
     newest = Window.partitionBy(*size).orderBy(F.col("scraped_at").desc(), "scout_id")
     shortlist = (offers.select(code, "living_space", "rooms", "scout_id", "base_rent", "scraped_at")
                  .withColumn("place", F.row_number().over(newest)).where(F.col("place") <= k).drop("place"))
-    # One row per postal code, with its distinct living spaces.
-    spaces = shortlist.groupBy("code").agg(F.collect_set("living_space").alias("spaces"))
-    away = F.array_sort(F.transform("spaces", lambda s: F.abs(s - F.col("living_space"))))
-    reach = F.coalesce(F.get(away, F.lit(k - 1)), F.lit(float("inf")))
     sizes = wanted.select(*size).distinct()
-    near = (sizes.join(spaces, "code").withColumn("reach", reach)
-            .select(*size, F.explode(F.filter("spaces", lambda s: F.abs(s - F.col("living_space")) <= F.col("reach")))
-                    .alias("space")))
+    near = sizes.join(_spaces_around(sizes, shortlist, k), ["code", "living_space"]).withColumn(
+        "around", F.sort_array(F.transform("around", lambda o: F.struct(
+            F.struct(F.abs(o["space"] - F.col("living_space")).alias("space"),
+                     F.abs(o["rooms"] - F.col("rooms")).alias("rooms")).alias("away"), o["n"], o["space"], o["rooms"]))))
+    # The distance within which there are k offers, or all of them.
+    start = F.struct(F.lit(0).cast("long").alias("n"), F.get("around", F.lit(0))["away"].alias("away"))
+    near = near.withColumn("reach", F.aggregate("around", start, lambda r, o: F.when(
+        r["n"] < k, F.struct((r["n"] + o["n"]).alias("n"), o["away"].alias("away"))).otherwise(r))["away"])
+    near = near.select(*size, F.explode(F.filter("around", lambda o: o["away"] <= F.col("reach"))).alias("o")).select(
+        *size, F.col("o.space").alias("space"), F.col("o.rooms").alias("near_rooms"))
     found = shortlist.select("code", F.col("living_space").alias("space"), F.col("rooms").alias("offer_rooms"),
                              "scout_id", "base_rent", "scraped_at")
     closest = Window.partitionBy(*size).orderBy(
         F.abs(F.col("space") - F.col("living_space")), F.abs(F.col("offer_rooms") - F.col("rooms")),
         F.col("scraped_at").desc(), "scout_id")
-    ranked = near.join(found, ["code", "space"]).withColumn("rank", F.row_number().over(closest))
+    ranked = (near.join(found, ["code", "space"]).where(F.col("near_rooms").eqNullSafe(F.col("offer_rooms")))
+              .withColumn("rank", F.row_number().over(closest)))
     return wanted.join(ranked.where(F.col("rank") <= k), size).select(
         "request_id", "rank", "scout_id", F.col("space").alias("living_space"), F.col("offer_rooms").alias("rooms"),
         "base_rent", "scraped_at")
 
 
+def _spaces_around(sizes: DataFrame, offers: DataFrame, k: int) -> DataFrame:
+    """For each living space of ``sizes``, the sizes on offer with the ``k`` living spaces below and above it."""
+    kinds = (offers.where("living_space IS NOT NULL").groupBy("code", "living_space", "rooms").agg(F.count(F.lit(1)).alias("n"))
+             .groupBy("code", "living_space")
+             .agg(F.collect_list(F.struct(F.col("living_space").alias("space"), "rooms", "n")).alias("kinds")))
+    # An empty place below all others serves the requests for less than the smallest offer.
+    lowest = kinds.select("code", F.lit(None).cast("double").alias("living_space"), F.slice("kinds", 1, 0).alias("kinds")).distinct()
+    by_space = Window.partitionBy("code").orderBy("living_space")
+    offered = kinds.unionByName(lowest).select("code", "living_space", F.lit(False).alias("asked"), F.flatten(
+        F.collect_list("kinds").over(by_space.rowsBetween(1 - k, k))).alias("around"))
+    asked = sizes.where("living_space IS NOT NULL").select("code", "living_space", F.lit(True).alias("asked")).distinct()
+    upwards = Window.partitionBy("code").orderBy("living_space", "asked").rowsBetween(Window.unboundedPreceding, 0)
+    return (offered.unionByName(asked, allowMissingColumns=True)
+            .withColumn("around", F.last("around", ignorenulls=True).over(upwards)).where("asked").drop("asked"))
+
+
 def comparable_offers(spark: SparkSession, base_dir: str) -> DataFrame:
     """The five offers closest in size for each accepted request, to check its estimate against."""
     offers = latest_scrape(C.modelling_rows(spark, base_dir), [P.TARGET, "living_space", "rooms", "postal_code"])
