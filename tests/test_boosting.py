@@ -5,6 +5,7 @@ import pytest
 from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
+from rentforge.operators import boosting
 from rentforge.operators.boosting import (BoostedTreesModel, Codes, Layout, TreeSettings, best_splits, coded_rows, fit_codes,
                                           fit_forests, sums_per_leaf)
 from rentforge.operators.models import boosted_trees_spec, fit_bundle, tree_model_of
@@ -69,3 +70,18 @@ def test_trees_grow_leaf_by_leaf_up_to_31(spark, sf001, scratch):
     bundle.write().save(f"{scratch}/bundle")
     again = PipelineModel.load(f"{scratch}/bundle").transform(rows.limit(50)).select("prediction").collect()
     assert again == bundle.transform(rows.limit(50)).select("prediction").collect()
+
+
+def test_only_the_smaller_half_of_a_split_leaf_is_added_up(monkeypatch):
+    rng = np.random.default_rng(5)
+    layout = Layout(Codes({"a": [float(i) for i in range(40)]}, {"k": ["p", "q", "r"]}))
+    codes = np.stack([rng.integers(0, 41, 3000), rng.integers(1, 4, 3000)]).astype(np.int32)
+    learning = rng.random(3000) < 0.8
+    added = []
+    monkeypatch.setattr(boosting, "sums_per_leaf", lambda c, *rest: added.append(len(c)) or sums_per_leaf(c, *rest))
+    y = np.rint(codes[0] * (codes[1] + 1) + rng.normal(0, 9, 3000))
+    tree, members = boosting.grow_tree(codes, layout, layout.cuttable, TreeSettings(num_leaves=20), y, learning)
+    assert added[0] == learning.sum() and all(n <= added[0] / 2 for n in added[1:])
+    assert sorted(np.concatenate(list(members.values()))) == list(range(3000))
+    for leaf, rows in members.items():
+        assert tree.value[leaf] == pytest.approx(y[rows[learning[rows]]].mean())
