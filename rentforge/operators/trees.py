@@ -468,6 +468,24 @@ def _distinct_rows(a: np.ndarray):
     return a[first], inverse.ravel()
 
 
+# Rows explained together, and composite inputs scored at once.
+ROWS_TOGETHER = 500_000
+INPUTS_AT_ONCE = 500_000
+
+
+def gathered(batches: Iterator[pd.DataFrame], rows: int) -> Iterator[pd.DataFrame]:
+    """The same rows in batches of at least ``rows``, but for the last one."""
+    waiting, n = [], 0
+    for pdf in batches:
+        waiting.append(pdf)
+        n += len(pdf)
+        if n >= rows:
+            yield pd.concat(waiting, ignore_index=True)
+            waiting, n = [], 0
+    if n:
+        yield pd.concat(waiting, ignore_index=True)
+
+
 def background_shapley(df: DataFrame, predict, background: np.ndarray, feature_cols: Sequence[str],
                        id_cols: Sequence[str]) -> DataFrame:
     """Exact Shapley values of any model against a fixed background sample.
@@ -475,7 +493,7 @@ def background_shapley(df: DataFrame, predict, background: np.ndarray, feature_c
     ``v(S)`` is the mean model output over background rows with the features
     outside ``S`` replaced by the background's values. ``predict`` maps a float
     matrix (columns in ``feature_cols`` order, NaN = missing) to outputs and is
-    treated as a black box; each distinct composite input is scored once.
+    treated as a black box; each distinct composite input of many rows is scored once.
     Output: ``id_cols``, ``feature``, ``contribution``, ``base_value``, ``value``.
     """
     spark = df.sparkSession
@@ -491,9 +509,7 @@ def background_shapley(df: DataFrame, predict, background: np.ndarray, feature_c
         f, B = cloudpickle.loads(shared.value)
         m, nb = len(names), B.shape[0]
         base = float(np.mean(f(B))) if nb else float("nan")
-        for pdf in batches:
-            if pdf.empty:
-                continue
+        for pdf in gathered(batches, ROWS_TOGETHER):
             X = feature_matrix(pdf, names)
             n = X.shape[0]
             values = np.empty((1 << m, n))
@@ -506,10 +522,13 @@ def background_shapley(df: DataFrame, predict, background: np.ndarray, feature_c
                 xs, x_inv = _distinct_rows(X[:, inside])
                 bs, b_inv = _distinct_rows(B[:, outside])
                 b_weight = np.bincount(b_inv, minlength=len(bs)) / nb
-                comp = np.empty((len(xs) * len(bs), m))
-                comp[:, inside] = np.repeat(xs, len(bs), axis=0)
-                comp[:, outside] = np.tile(bs, (len(xs), 1))
-                outs = f(comp).reshape(len(xs), len(bs)) @ b_weight
+                outs, step = np.empty(len(xs)), max(1, INPUTS_AT_ONCE // max(1, len(bs)))
+                for start in range(0, len(xs), step):
+                    part = xs[start:start + step]
+                    comp = np.empty((len(part) * len(bs), m))
+                    comp[:, inside] = np.repeat(part, len(bs), axis=0)
+                    comp[:, outside] = np.tile(bs, (len(part), 1))
+                    outs[start:start + step] = f(comp).reshape(len(part), len(bs)) @ b_weight
                 values[s] = outs[x_inv]
             phi = shapley_from_subsets(values, m)
             for i, name in enumerate(names):
