@@ -8,6 +8,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
+from rentforge import presets as P
 from rentforge.operators import trees
 from rentforge.plans import common as C
 from rentforge.plans import explaining
@@ -189,3 +190,25 @@ def test_tabulated_contributions_equal_those_of_single_rows(spark, sf0001):
     tables = trees.compile_trees(ensemble, with_contributions=True)
     want = trees.shapley_from_subsets(ensemble.subset_values(X, tables.trees), 4)
     assert tables.trees.size and tables.shapley(X) == pytest.approx(want, abs=1e-9)
+
+
+def test_sampled_shapley_follows_an_ensemble_like_any_function(spark, sf001):
+    ens = C.ensembles(spark, sf001, [P.SERVED_MODEL_ID])[P.SERVED_MODEL_ID]
+    assert trees.SwitchedTrees.fits(ens)
+    rng = np.random.default_rng(4)
+    values = np.column_stack([rng.integers(20, 150, 40) / 2 + 20, rng.integers(1, 6, 40), rng.integers(0, 6, 40), rng.integers(1900, 2020, 40)])
+    values[::7, 2:] = np.nan
+    rows = spark.createDataFrame([(i, v) for i, v in enumerate(values.tolist())], "scout_id long, v array<double>").coalesce(1)
+    background = np.array([[50.0, 2.0, 1.0, 1960.0], [81.5, np.nan, 3.0, np.nan], [120.0, 4.0, np.nan, 2015.0]])
+    by = ["scout_id", "feature"]
+    fast, plain = (trees.sampled_shapley(rows, model, background, ens.features, "v", ["scout_id"]).toPandas()
+                   .sort_values(by, ignore_index=True) for model in (ens, ens.estimate))
+    assert len(fast) and fast[by].equals(plain[by])
+    assert np.allclose(fast["contribution"], plain["contribution"], rtol=1e-9)
+
+
+def test_rows_are_gathered_across_batches():
+    frame = pd.DataFrame({"a": range(10)})
+    parts = list(trees.gathered((frame.iloc[i:i + 2] for i in range(0, 10, 2)), 4))
+    assert [len(p) for p in parts] == [4, 4, 2]
+    assert pd.concat(parts, ignore_index=True).equals(frame)
