@@ -36,6 +36,17 @@ def test_distributed_rows_give_the_same_trees(halls):
         assert [r["mean_abs_error"] for r in far] == pytest.approx([r["mean_abs_error"] for r in near])
 
 
+def test_each_model_is_grown_once(spark, halls):
+    context, tracker = spark.sparkContext, spark.sparkContext.statusTracker()
+    context.setJobGroup("grown-once", "seven models, one task each")
+    try:
+        fitted(halls, [(0, TreeSettings(n_trees=1))] * 7)
+        jobs = [tracker.getJobInfo(j) for j in tracker.getJobIdsForGroup("grown-once")]
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    assert [tracker.getStageInfo(s).numTasks for job in jobs for s in job.stageIds].count(7) == 1
+
+
 def test_best_split_equals_trying_every_cut():
     rng = np.random.default_rng(1)
     layout = Layout(Codes({"a": [1.0, 2.0, 3.0]}, {"k": ["p", "q", "r"]}))
