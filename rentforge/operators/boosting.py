@@ -20,12 +20,13 @@ from __future__ import annotations
 
 import json
 import math
+import pickle
 from collections.abc import Iterator, Sequence
 from dataclasses import asdict, dataclass, field
 
 import numpy as np
 import pandas as pd
-from pyspark import keyword_only
+from pyspark import RDD, StorageLevel, keyword_only
 from pyspark.ml import Model
 from pyspark.ml.param import Param, Params, TypeConverters
 from pyspark.ml.util import DefaultParamsReadable, DefaultParamsWritable
@@ -39,8 +40,10 @@ MAX_BINS = 64
 MAX_LOCAL_ROWS = 1_000_000
 # Coded rows that stay together when rows stay distributed.
 BLOCK_ROWS = 50_000
-# Trees after which the blocks are written anew, so that lost ones are found again quickly.
-TREES_PER_CHECKPOINT = 10
+# Trees after which estimates are worked out from the first blocks again, so that lost ones are found again quickly.
+TREES_PER_RESTART = 20
+# Leaves whose sums one task compares.
+LEAVES_PER_TASK = 32
 
 
 @dataclass(frozen=True)
@@ -147,6 +150,28 @@ class Tree:
             moving = moving[feature[node[moving]] >= 0]
         return node
 
+    def divide(self, node: int, rows: np.ndarray, columns: np.ndarray, layout: Layout) -> tuple[np.ndarray, np.ndarray]:
+        """The rows of a split node that go left and right; codes are given column by column."""
+        f, cut = self.feature[node], self.cut[node]
+        code = columns[f][rows]
+        goes_left = code != cut if layout.value_column[f] else code <= cut
+        if not layout.value_column[f] and not self.missing_left[node]:
+            goes_left &= code > 0
+        return rows[goes_left], rows[~goes_left]
+
+    def members(self, leaves: list[int], rows: np.ndarray, columns: np.ndarray, layout: Layout) -> dict[int, np.ndarray]:
+        """Which of ``rows`` are in each of ``leaves``; other branches are left aside."""
+        leading = set(leaves)
+        for node in reversed(range(len(self.feature))):
+            if self.feature[node] >= 0 and leading & {self.left[node], self.left[node] + 1}:
+                leading.add(node)
+        found = {0: rows}
+        for node in sorted(leading):
+            if self.feature[node] >= 0:
+                halves = self.divide(node, found.pop(node), columns, layout)
+                found |= {child: half for child, half in enumerate(halves, self.left[node]) if child in leading}
+        return found
+
     def extend(self, found: dict[int, tuple]) -> None:
         """Take the best splits of the fresh leaves and split the better half of all open leaves."""
         self.splits.update({leaf: s for leaf, s in found.items() if s[0] > 0})
@@ -235,11 +260,14 @@ class Rows:
     def learning(self, settings: TreeSettings, tree: int) -> np.ndarray:
         return self.train & in_bag(self.key, settings, tree)
 
-    @classmethod
-    def of_block(cls, block) -> Rows:
-        y = np.frombuffer(block.y)
-        return cls(np.frombuffer(block.codes, dtype=np.int32).reshape(len(y), -1), y,
-                   np.frombuffer(block.key, dtype=np.int64), np.frombuffer(block.train, dtype=bool))
+
+@dataclass
+class Block:
+    """Coded rows of one data set that stay together, their codes column by column, and each model's estimates."""
+
+    dataset: int
+    rows: Rows
+    estimates: np.ndarray
 
 
 @dataclass
@@ -255,9 +283,6 @@ class DataSet:
 
 
 CODED = "dataset int, key long, y double, train boolean, codes binary"
-SPLIT = ("model int, leaf int, gain double, feature int, cut int, missing_left boolean, total double, n long, "
-         "left_sum double, left_n long")
-BLOCK = "dataset int, codes binary, y binary, key binary, train binary, estimates binary"
 FITTED = "model int, n_held_out long, mean_abs_error double, forest string"
 
 
@@ -274,17 +299,18 @@ def coded_rows(df: DataFrame, dataset: int, codes: Codes, label: str, train: str
     return picked.mapInPandas(encode, CODED)
 
 
-def blocks_of(coded: DataFrame, first: dict[int, np.ndarray]) -> DataFrame:
+def blocks_of(coded: DataFrame, layouts: dict[int, Layout], first: dict[int, np.ndarray]) -> RDD:
     """Coded rows packed into blocks of one data set each, with the ``first`` estimates of its models."""
     def pack(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         waiting: dict[int, list[Rows]] = {}
 
         def block(dataset: int) -> pd.DataFrame:
-            parts = waiting.pop(dataset)
-            columns = {c: np.concatenate([getattr(p, c) for p in parts]) for c in ("codes", "y", "key", "train")}
-            estimates = np.tile(first[dataset], (len(columns["y"]), 1))
-            return pd.DataFrame({"dataset": [dataset], **{c: [v.tobytes()] for c, v in columns.items()},
-                                 "estimates": [estimates.tobytes()]})
+            codes, y, key, train = (np.concatenate([getattr(p, c) for p in waiting[dataset]])
+                                    for c in ("codes", "y", "key", "train"))
+            del waiting[dataset]
+            columns = np.ascontiguousarray(codes.T, dtype=np.min_scalar_type(max(layouts[dataset].sizes)))
+            made = Block(dataset, Rows(columns, y, key, train), np.repeat(first[dataset][:, None], len(y), axis=1))
+            return pd.DataFrame({"block": [pickle.dumps(made, pickle.HIGHEST_PROTOCOL)]})
 
         for pdf in batches:
             for dataset, part in pdf.groupby("dataset"):
@@ -294,7 +320,7 @@ def blocks_of(coded: DataFrame, first: dict[int, np.ndarray]) -> DataFrame:
         for dataset in list(waiting):
             yield block(dataset)
 
-    return coded.mapInPandas(pack, BLOCK)
+    return coded.mapInPandas(pack, "block binary").rdd.map(lambda r: pickle.loads(r["block"]))
 
 
 def _forest_json(base: float, trees: list[Tree], rate: float) -> str:
@@ -327,12 +353,8 @@ def grow_tree(columns: np.ndarray, layout: Layout, allowed: np.ndarray, settings
         # A leaf may be split again at once, so its children are looked at as well.
         parents = [leaf for leaf in [*open_leaves, *range(first_new, len(tree.feature))] if tree.feature[leaf] >= 0]
         for leaf in parents:
-            rows, f, cut, left = members.pop(leaf), tree.feature[leaf], tree.cut[leaf], tree.left[leaf]
-            code = columns[f][rows]
-            goes_left = code != cut if layout.value_column[f] else code <= cut
-            if not layout.value_column[f] and not tree.missing_left[leaf]:
-                goes_left &= code > 0
-            members[left], members[left + 1] = rows[goes_left], rows[~goes_left]
+            left = tree.left[leaf]
+            members[left], members[left + 1] = tree.divide(leaf, members.pop(leaf), columns, layout)
         fresh = set(tree.fresh)
         wanted = [leaf for leaf in parents if fresh & {tree.left[leaf], tree.left[leaf] + 1}]
         smaller = [tree.left[leaf] + int(tree.cover[tree.left[leaf]] > tree.cover[tree.left[leaf] + 1]) for leaf in wanted]
@@ -400,68 +422,65 @@ def _fit_across_partitions(coded: DataFrame, data: dict[int, DataSet], models: l
     spark = coded.sparkSession
     layouts = {d: Layout(s.codes) for d, s in data.items()}
     of_dataset = {d: [m for m, (own, _) in enumerate(models) if own == d] for d in data}
+    shared = spark.sparkContext.broadcast((data, layouts, of_dataset, models))
     done: list[list[Tree]] = [[] for _ in models]
-    state = blocks_of(coded, {d: np.full(len(own), data[d].base) for d, own in of_dataset.items()}).persist()
-
-    def estimates(block) -> np.ndarray:
-        return np.frombuffer(block.estimates).reshape(-1, len(of_dataset[block.dataset]))
-
-    def advance(state: DataFrame, trees: dict[int, Tree]) -> DataFrame:
-        """Blocks whose estimates take the new trees in."""
-        def update(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-            for pdf in batches:
-                new = []
-                for block in pdf.itertuples():
-                    codes, now = Rows.of_block(block).codes, estimates(block).copy()
-                    for j, m in enumerate(of_dataset[block.dataset]):
-                        if m in trees:
-                            leaf = trees[m].settle(codes, np.zeros(len(codes), dtype=np.int64), layouts[block.dataset])
-                            now[:, j] += trees[m].settings.learning_rate * np.array(trees[m].value)[leaf]
-                    new.append(now.tobytes())
-                yield pdf.assign(estimates=new)
-        return state.mapInPandas(update, BLOCK)
-
-    def splits_of(state: DataFrame, growing: dict[int, Tree], number: int) -> DataFrame:
-        def add_up(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    first = blocks_of(coded, layouts, {d: np.full(len(own), data[d].base) for d, own in of_dataset.items()})
+    first.persist(StorageLevel.MEMORY_AND_DISK)
+
+    def advance(state: RDD, trees: dict[int, list[Tree]]) -> RDD:
+        """Blocks whose estimates take the given trees in."""
+        def update(block: Block) -> Block:
+            _, layouts, of_dataset, _ = shared.value
+            now, every = block.estimates.copy(), np.arange(len(block.rows.y))
+            for j, m in enumerate(of_dataset[block.dataset]):
+                for tree in trees.get(m, ()):
+                    leaves = [leaf for leaf, f in enumerate(tree.feature) if f < 0]
+                    for leaf, own in tree.members(leaves, every, block.rows.codes, layouts[block.dataset]).items():
+                        now[j, own] += tree.settings.learning_rate * tree.value[leaf]
+            return Block(block.dataset, block.rows, now)
+        return state.map(update).persist(StorageLevel.MEMORY_AND_DISK)
+
+    def splits_of(state: RDD, growing: dict[int, Tree], number: int) -> RDD:
+        """The best split of every fresh leaf by model and leaf."""
+        def add_up(blocks: Iterator[Block]) -> Iterator[tuple]:
+            data, layouts, of_dataset, _ = shared.value
             sums: dict[int, np.ndarray] = {}
-            for pdf in batches:
-                for block in pdf.itertuples():
-                    rows, now, layout = Rows.of_block(block), estimates(block), layouts[block.dataset]
-                    for j, m in enumerate(of_dataset[block.dataset]):
-                        if m not in growing:
-                            continue
+            for block in blocks:
+                rows, layout = block.rows, layouts[block.dataset]
+                for j, m in enumerate(of_dataset[block.dataset]):
+                    if m in growing:
                         tree = growing[m]
-                        place = np.full(len(tree.feature), -1)
-                        place[tree.fresh] = np.arange(len(tree.fresh))
-                        leaf = place[tree.settle(rows.codes, np.zeros(len(rows.y), dtype=np.int64), layout)]
-                        at = np.flatnonzero((leaf >= 0) & rows.learning(tree.settings, number))
-                        residual = data[block.dataset].residual(rows.y[at], now[at, j])
-                        sums[m] = sums.get(m, 0) + sums_per_leaf(rows.codes[at], layout, leaf[at], len(tree.fresh), residual)
+                        learning = np.flatnonzero(rows.learning(tree.settings, number))
+                        members = tree.members(tree.fresh, learning, rows.codes, layout)
+                        residual = data[block.dataset].residual(rows.y, block.estimates[j])
+                        sums[m] = sums.get(m, 0) + _sums_of([members[leaf] for leaf in tree.fresh], rows.codes, layout, residual)
             for m, total in sums.items():
-                found = [np.flatnonzero(n) for n in total[1]]
-                yield pd.DataFrame({"model": m, "leaf": growing[m].fresh, "codes": [c.tobytes() for c in found],
-                                    "sums": [total[:, i, c].tobytes() for i, c in enumerate(found)]})
+                for i, leaf in enumerate(growing[m].fresh):
+                    found = np.flatnonzero(total[1, i])
+                    yield (m, leaf), (found, total[:, i, found])
 
-        def choose(pdf: pd.DataFrame) -> pd.DataFrame:
-            m, leaf = int(pdf["model"].iloc[0]), int(pdf["leaf"].iloc[0])
+        def choose(group: tuple) -> tuple:
+            (m, leaf), parts = group
+            data, layouts, _, models = shared.value
             dataset, settings = models[m]
             sums = np.zeros((2, 1, layouts[dataset].size))
-            for codes, part in zip(pdf["codes"], pdf["sums"]):
-                sums[:, 0, np.frombuffer(codes, dtype=np.int64)] += np.frombuffer(part).reshape(2, -1)
-            split = best_splits(sums, layouts[dataset], layouts[dataset].allowed(settings, number), settings.min_rows_per_leaf)
-            return pd.DataFrame([(m, leaf, *split[0])])
+            for codes, part in parts:
+                sums[:, 0, codes] += part
+            allowed = layouts[dataset].allowed(settings, number)
+            return m, leaf, best_splits(sums, layouts[dataset], allowed, settings.min_rows_per_leaf)[0]
 
-        parts = state.mapInPandas(add_up, "model int, leaf int, codes binary, sums binary")
-        return parts.groupBy("model", "leaf").applyInPandas(choose, SPLIT)
+        leaves = sum(len(tree.fresh) for tree in growing.values())
+        tasks = min(math.ceil(leaves / LEAVES_PER_TASK), spark.sparkContext.defaultParallelism)
+        return state.mapPartitions(add_up).groupByKey(tasks).map(choose)
 
-    before = None
+    state, before = first, None
     for t in range(max(s.n_trees for _, s in models)):
         trees = {m: Tree(s) for m, (_, s) in enumerate(models) if t < s.n_trees}
         growing = trees
         while growing:
             found: dict[int, dict] = {m: {} for m in growing}
-            for r in splits_of(state, growing, t).collect():
-                found[r["model"]][r["leaf"]] = tuple(r)[2:]
+            for m, leaf, split in splits_of(state, growing, t).collect():
+                found[m][leaf] = split
             if before is not None:
                 # The first pass has kept the new blocks.
                 before.unpersist()
@@ -471,26 +490,25 @@ def _fit_across_partitions(coded: DataFrame, data: dict[int, DataSet], models: l
             growing = {m: tree for m, tree in growing.items() if tree.fresh}
         for m, tree in trees.items():
             done[m].append(tree)
-        before, state = state, advance(state, trees)
-        if (t + 1) % TREES_PER_CHECKPOINT == 0:
-            state = state.checkpoint()
-        state = state.persist()
-
-    def errors(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for pdf in batches:
-            for block in pdf.itertuples():
-                rows, now = Rows.of_block(block), estimates(block)
-                for j, m in enumerate(of_dataset[block.dataset]):
-                    error = _abs_error(rows.y[~rows.train], now[~rows.train, j], log_scale)
-                    yield pd.DataFrame({"model": [m], "total": [error.sum()], "n": [len(error)]})
-
-    held_out = {r["model"]: (r["n"], r["total"] / r["n"] if r["n"] else None) for r in
-                state.mapInPandas(errors, "model int, total double, n long").groupBy("model")
-                .agg(F.sum("total").alias("total"), F.sum("n").alias("n")).collect()}
-    state.unpersist()
-    before.unpersist()
+        before = state if state is not first else None
+        if (t + 1) % TREES_PER_RESTART == 0:
+            state = advance(first, dict(enumerate(done)))
+        else:
+            state = advance(state, {m: [tree] for m, tree in trees.items()})
+
+    def errors(block: Block) -> Iterator[tuple]:
+        rows = block.rows
+        for j, m in enumerate(shared.value[2][block.dataset]):
+            error = _abs_error(rows.y[~rows.train], block.estimates[j, ~rows.train], log_scale)
+            yield m, (float(error.sum()), len(error))
+
+    totals = state.flatMap(errors).reduceByKey(lambda a, b: (a[0] + b[0], a[1] + b[1])).collectAsMap()
+    for kept in (state, before, first):
+        if kept is not None:
+            kept.unpersist()
     return spark.createDataFrame(
-        [(m, *held_out[m], _forest_json(data[d].base, done[m], s.learning_rate) if keep_trees else None)
+        [(m, totals[m][1], totals[m][0] / totals[m][1] if totals[m][1] else None,
+          _forest_json(data[d].base, done[m], s.learning_rate) if keep_trees else None)
          for m, (d, s) in enumerate(models)], FITTED)
 
 

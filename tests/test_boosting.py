@@ -83,6 +83,22 @@ def test_trees_grow_leaf_by_leaf_up_to_31(spark, sf001, scratch):
     assert again == bundle.transform(rows.limit(50)).select("prediction").collect()
 
 
+def test_only_branches_with_wanted_leaves_are_walked(monkeypatch):
+    rng = np.random.default_rng(6)
+    layout = Layout(Codes({"a": [float(i) for i in range(40)]}, {"k": ["p", "q", "r"]}))
+    columns = np.stack([rng.integers(0, 41, 2000), rng.integers(1, 4, 2000)]).astype(np.uint8)
+    tree, members = boosting.grow_tree(columns, layout, layout.cuttable, TreeSettings(num_leaves=12),
+                                       np.rint(columns[0] * 3.0 + 40 * (columns[1] == 2)), np.ones(2000, dtype=bool))
+    every, walked = np.arange(2000), []
+    found = tree.members(list(members), every, columns, layout)
+    assert {leaf: sorted(rows) for leaf, rows in found.items()} == {leaf: sorted(rows) for leaf, rows in members.items()}
+    divide = boosting.Tree.divide
+    monkeypatch.setattr(boosting.Tree, "divide", lambda self, node, *rest: walked.append(node) or divide(self, node, *rest))
+    only = max(members)
+    assert sorted(tree.members([only], every, columns, layout)[only]) == sorted(members[only])
+    assert len(walked) == tree.depth[only] < len(members) - 1
+
+
 def test_only_the_smaller_half_of_a_split_leaf_is_added_up(monkeypatch):
     rng = np.random.default_rng(5)
     layout = Layout(Codes({"a": [float(i) for i in range(40)]}, {"k": ["p", "q", "r"]}))
